@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civic_analytics.functions.lots import land_use_name
+from civic_analytics.functions.numbers import rounded_mean
 
 
 def requests_per_borough(demand: DataFrame) -> DataFrame:
@@ -62,8 +63,8 @@ def borough_resolution_summary(by_borough_month: DataFrame) -> DataFrame:
         .groupBy("borough")
         .agg(
             F.count("*").alias("months"),
-            F.round(F.avg("median_hours"), 1).alias("avg_monthly_median_hours"),
-            F.round(F.avg("cv_hours"), 2).alias("avg_monthly_cv"),
+            rounded_mean(F.col("median_hours"), 2, 1).alias("avg_monthly_median_hours"),
+            rounded_mean(F.col("cv_hours"), 2, 2).alias("avg_monthly_cv"),
         )
     )
 

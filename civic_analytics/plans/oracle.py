@@ -1,22 +1,420 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, for tests.
+"""Reference SQL (DuckDB dialect) stating what queries return, for tests.
 
 Each statement reads the raw tables registered as views under their own names
-(``service_requests``, ``tax_lots``) and is kept in a .sql file beside this module, named for
-what it computes.
+(``service_requests``, ``tax_lots``). The statements restate the cleaning rules independently of
+the Spark code: a shared set of common table expressions cleans, deduplicates and joins the raw
+rows, and each query adds its own final SELECT.
 """
 
 from __future__ import annotations
 
-import os
+AS_OF = "TIMESTAMP '2026-10-12 23:59:59'"
 
-SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+
+def _title(x: str) -> str:
+    return (
+        f"NULLIF(array_to_string(list_transform(string_split(lower(TRIM({x}, ' ')), ' '), "
+        f"lambda w: upper(left(w, 1)) || substr(w, 2)), ' '), '')"
+    )
+
+
+def _parse(t: str) -> str:
+    """First of the four request time formats that fits the whole (trimmed) text."""
+    return f"""COALESCE(
+      CASE WHEN regexp_full_match({t}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [AaPp][Mm]')
+           THEN try_strptime({t}, '%m/%d/%Y %I:%M:%S %p') END,
+      CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}} [AaPp][Mm]')
+           THEN try_strptime({t}, '%m/%d/%Y %I:%M:%S %p') END,
+      CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+           THEN try_strptime({t}, '%Y-%m-%d %H:%M:%S') END,
+      CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+           THEN try_strptime({t}, '%Y-%m-%dT%H:%M:%S') END)"""
+
+
+REQUEST_COLUMNS = (
+    "additional_details, address_type, agency, agency_name, bbl, borough, city, closed_date, "
+    "community_board, created_date, cross_street_1, cross_street_2, due_date, incident_address, "
+    "incident_zip, landmark, latitude, location, location_type, longitude, open_data_channel_type, "
+    "police_precinct, council_district, problem, problem_detail, resolution_action_updated_date, "
+    "resolution_description, status, street_name, unique_key, x_coordinate, y_coordinate"
+)
+
+
+def _fingerprint() -> str:
+    cols = sorted(c.strip() for c in REQUEST_COLUMNS.split(","))
+    parts = ", ".join(f"COALESCE({c}, chr(30))" for c in cols)
+    return f"sha256(concat_ws(chr(31), {parts}))"
+
+
+STATUS_CASE = """CASE lower(regexp_replace(status_raw, '\\s+', ' ', 'g'))
+      WHEN 'closed' THEN 'Closed' WHEN 'open' THEN 'Open' WHEN 'in progress' THEN 'In Progress'
+      WHEN 'pending' THEN 'Pending' WHEN 'assigned' THEN 'Assigned' WHEN 'unspecified' THEN 'Unspecified'
+      WHEN 'cancel' THEN 'Cancel' WHEN 'email sent' THEN 'Email Sent' WHEN 'started' THEN 'Started'
+      WHEN 'completed' THEN 'Completed' ELSE regexp_replace(status_raw, '\\s+', ' ', 'g') END"""
+
+FIELDS_CTE = f"""
+fields0 AS (
+  SELECT r.*,
+    unique_key AS request_id_raw,
+    NULLIF(TRIM(unique_key, ' '), '') AS request_id,
+    NULLIF(TRIM(bbl, ' '), '') AS bbl_t,
+    NULLIF(UPPER(TRIM(borough, ' ')), '') AS borough_c,
+    UPPER(TRIM(community_board, ' ')) AS cb_u,
+    NULLIF(TRIM(incident_zip, ' '), '') AS zip_t,
+    {_title('problem')} AS complaint_type,
+    CASE WHEN UPPER(TRIM(problem_detail, ' ')) = 'N/A' THEN NULL ELSE {_title('problem_detail')} END AS complaint_detail,
+    NULLIF(UPPER(TRIM(agency, ' ')), '') AS agency_c,
+    {_fingerprint()} AS fp
+  FROM service_requests r
+),
+fields1 AS (
+  SELECT *,
+    CASE WHEN request_id IS NULL THEN 'missing' WHEN regexp_full_match(request_id, '[0-9]+') THEN 'valid' ELSE 'invalid' END AS request_id_status,
+    CASE WHEN bbl_t IS NULL THEN 'missing' WHEN regexp_full_match(bbl_t, '[1-5][0-9]{{9}}') THEN 'valid' ELSE 'invalid' END AS bbl_status,
+    CASE WHEN borough_c IS NULL THEN 'missing' WHEN borough_c = 'UNSPECIFIED' THEN 'unspecified'
+         WHEN borough_c IN ('MANHATTAN', 'BRONX', 'BROOKLYN', 'QUEENS', 'STATEN ISLAND') THEN 'valid' ELSE 'unexpected' END AS borough_status,
+    regexp_full_match(cb_u, '[0-9]{{2}} (BRONX|BROOKLYN|MANHATTAN|QUEENS|STATEN ISLAND)') AS cb_wf,
+    TRY_CAST(substr(cb_u, 1, 2) AS INTEGER) AS cb_n,
+    substr(cb_u, 4) AS cb_name,
+    CASE WHEN zip_t IS NULL THEN 'missing' WHEN regexp_full_match(zip_t, '[0-9]{{5}}') THEN 'valid' ELSE 'invalid_format' END AS incident_zip_status
+  FROM fields0
+),
+fields AS (
+  SELECT *,
+    CASE WHEN bbl_status = 'valid' THEN bbl_t END AS bbl_c,
+    CASE WHEN cb_wf THEN cb_u END AS community_board_c,
+    CASE WHEN cb_u IS NULL OR cb_u = '' THEN 'missing'
+         WHEN cb_u LIKE '%UNSPECIFIED%' THEN 'unspecified'
+         WHEN cb_wf AND ((cb_name = 'MANHATTAN' AND cb_n = 64) OR (cb_name = 'BROOKLYN' AND cb_n IN (55, 56))
+              OR (cb_name = 'BRONX' AND cb_n BETWEEN 26 AND 28) OR (cb_name = 'QUEENS' AND cb_n BETWEEN 80 AND 84)
+              OR (cb_name = 'STATEN ISLAND' AND cb_n = 95)) THEN 'special_area'
+         WHEN cb_wf AND cb_n >= 1 AND cb_n <= CASE cb_name WHEN 'BRONX' THEN 12 WHEN 'BROOKLYN' THEN 18
+              WHEN 'MANHATTAN' THEN 12 WHEN 'QUEENS' THEN 14 WHEN 'STATEN ISLAND' THEN 3 END THEN 'valid'
+         WHEN cb_wf THEN 'invalid_number' ELSE 'unexpected' END AS community_board_status,
+    CASE WHEN incident_zip_status = 'valid' THEN zip_t END AS incident_zip_c
+  FROM fields1
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY fp) AS copy_rank
+  FROM fields WHERE request_id_status = 'valid'
+),
+accepted_ids AS (SELECT * FROM ranked WHERE copy_rank = 1),
+lc0 AS (
+  SELECT *,
+    NULLIF(TRIM(created_date, ' '), '') AS created_at_raw,
+    NULLIF(TRIM(closed_date, ' '), '') AS closed_at_raw,
+    NULLIF(TRIM(status, ' '), '') AS status_raw
+  FROM accepted_ids
+),
+lc1 AS (
+  SELECT *, {_parse('created_at_raw')} AS p_created, {_parse('closed_at_raw')} AS p_closed,
+    {STATUS_CASE} AS status_c
+  FROM lc0
+),
+lc2 AS (
+  SELECT *,
+    created_at_raw IS NULL AS created_at_missing,
+    created_at_raw IS NOT NULL AND p_created IS NULL AS created_at_parse_failed,
+    COALESCE(p_created < TIMESTAMP '1900-01-01 00:00:00', FALSE) AS created_at_before_1900,
+    COALESCE(p_created > {AS_OF}, FALSE) AS created_at_is_future,
+    closed_at_raw IS NULL AS closed_at_missing,
+    closed_at_raw IS NOT NULL AND p_closed IS NULL AS closed_at_parse_failed,
+    COALESCE(p_closed < TIMESTAMP '1900-01-01 00:00:00', FALSE) AS closed_at_before_1900,
+    COALESCE(p_closed > {AS_OF}, FALSE) AS closed_at_is_future,
+    CASE WHEN NOT COALESCE(p_created < TIMESTAMP '1900-01-01 00:00:00', FALSE) THEN p_created END AS created_at,
+    CASE WHEN NOT COALESCE(p_closed < TIMESTAMP '1900-01-01 00:00:00', FALSE) THEN p_closed END AS closed_at
+  FROM lc1
+),
+lc3 AS (
+  SELECT *,
+    COALESCE(closed_at < created_at, FALSE) AS closed_before_created,
+    COALESCE(status_c = 'Closed' AND closed_at_raw IS NULL, FALSE) AS closed_status_missing_closed_date,
+    COALESCE(status_c IS NOT NULL AND status_c <> 'Closed' AND closed_at IS NOT NULL
+             AND NOT created_at_before_1900 AND NOT closed_at_before_1900, FALSE) AS non_closed_status_has_closed_date
+  FROM lc2
+),
+lifecycle AS (
+  SELECT *,
+    CAST(year(created_at) AS INTEGER) AS request_year,
+    CAST(month(created_at) AS INTEGER) AS request_month,
+    CASE WHEN status_c = 'Closed' AND created_at IS NOT NULL AND closed_at IS NOT NULL
+              AND NOT created_at_is_future AND NOT closed_at_is_future AND closed_at > created_at
+         THEN ((epoch(closed_at)::BIGINT - epoch(created_at)::BIGINT) * 100 + 1800) // 3600 / 100.0 END AS resolution_hours,
+    CASE WHEN created_at_missing THEN 'missing_created_at'
+         WHEN created_at_parse_failed THEN 'invalid_created_at'
+         WHEN created_at_before_1900 THEN 'created_at_before_1900'
+         WHEN created_at_is_future THEN 'future_created_at'
+         WHEN closed_at_before_1900 THEN 'closed_at_before_1900'
+         WHEN closed_at_parse_failed THEN 'invalid_closed_at'
+         WHEN closed_at_is_future THEN 'future_closed_at'
+         WHEN closed_before_created THEN 'closed_before_created'
+         WHEN status_c IS NULL THEN 'missing_status'
+         WHEN closed_status_missing_closed_date THEN 'closed_status_missing_closed_date'
+         WHEN non_closed_status_has_closed_date THEN 'non_closed_status_has_closed_date'
+         ELSE 'ok' END AS lifecycle_quality_status
+  FROM lc3
+),
+accepted AS (
+  SELECT * FROM lifecycle
+  WHERE lifecycle_quality_status NOT IN ('missing_created_at', 'invalid_created_at', 'created_at_before_1900', 'future_created_at')
+),
+lots0 AS (
+  SELECT *,
+    NULLIF(TRIM(bbl, ' '), '') AS lot_bbl_t,
+    NULLIF(TRIM(landuse, ' '), '') AS lu_t,
+    TRIM(replace(unitsres, ',', ''), ' ') AS units_s,
+    NULLIF(TRIM(yearbuilt, ' '), '') AS year_t
+  FROM tax_lots
+),
+lots1 AS (
+  SELECT
+    CASE WHEN regexp_full_match(lot_bbl_t, '[1-5][0-9]{{9}}') THEN lot_bbl_t END AS lot_bbl,
+    CASE WHEN lu_t IN ('1','2','3','4','5','6','7','8','9','10','11') THEN lu_t END AS land_use,
+    NULLIF(UPPER(TRIM(bldgclass, ' ')), '') AS building_class,
+    CASE WHEN regexp_full_match(units_s, '-?[0-9]+') THEN TRY_CAST(units_s AS BIGINT) END AS residential_units,
+    CASE WHEN regexp_full_match(year_t, '[0-9]{{4}}') AND NOT regexp_full_match(year_t, '0+')
+         THEN CAST(year_t AS BIGINT) END AS yearbuilt
+  FROM lots0
+),
+lookup AS (
+  SELECT * FROM lots1 WHERE lot_bbl IS NOT NULL
+  AND lot_bbl IN (SELECT lot_bbl FROM lots1 WHERE lot_bbl IS NOT NULL GROUP BY lot_bbl HAVING count(*) = 1)
+),
+silver AS (
+  SELECT a.request_id, a.created_at, a.closed_at, a.request_year, a.request_month,
+    a.status_c AS status, a.resolution_hours, a.lifecycle_quality_status,
+    a.complaint_type, a.agency_c AS agency, a.borough_c AS borough, a.community_board_c AS community_board,
+    a.incident_zip_c AS incident_zip, a.bbl_c AS bbl,
+    CASE WHEN l.lot_bbl IS NOT NULL THEN 'matched' ELSE 'unmatched' END AS lot_match_status,
+    l.land_use AS lot_land_use, l.building_class AS lot_building_class,
+    l.residential_units AS lot_residential_units, l.yearbuilt AS lot_yearbuilt
+  FROM accepted a LEFT JOIN lookup l ON a.bbl_c = l.lot_bbl
+),
+matched AS (SELECT * FROM silver WHERE lot_match_status = 'matched')"""
+
+
+def _with(select: str) -> str:
+    return "WITH " + FIELDS_CTE.strip() + "\n" + select
+
+
+def _mean(col: str, scale: int = 0, places: int = 2) -> str:
+    """Exact half-up rounded mean of non-negative values with ``scale`` decimals."""
+    ints = f"CAST(round({col} * {10**scale}) AS BIGINT)"
+    if places >= scale:
+        num, den = f"sum({ints}) * {10 ** (places - scale)}", f"count({col})"
+    else:
+        num, den = f"sum({ints})", f"count({col}) * {10 ** (scale - places)}"
+    return f"CASE WHEN count({col}) > 0 THEN ((2 * ({num}) + ({den})) // (2 * ({den}))) / {float(10**places)} END"
+
+
+def _r(expr: str, places: int = 2) -> str:
+    """Round the decimal value a double prints as, halves away from zero."""
+    return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 20)), {places}) AS DOUBLE)"
+
+
+def _pct(col: str, q: str) -> str:
+    return f"round(quantile_disc({col}, {q}), 2)"
+
+
+RESOLUTION_MEASURES = f"""
+    count(*) AS total_requests,
+    count(resolution_hours) AS closed_with_valid_time,
+    count(*) FILTER (WHERE status IS NOT NULL AND status <> 'Closed') AS num_unresolved,
+    {_pct('resolution_hours', '0.5')} AS median_hours,
+    {_pct('resolution_hours', '0.9')} AS p90_hours,
+    {_mean('resolution_hours', 2)} AS avg_hours,
+    round(stddev_samp(resolution_hours), 2) AS stddev_hours"""
+
+RESOLUTION_RATIOS = f"""
+    {_r('num_unresolved * 100.0 / total_requests')} AS pct_unresolved,
+    CASE WHEN avg_hours > 0 THEN {_r('stddev_hours / avg_hours')} END AS cv_hours,
+    closed_with_valid_time >= 30 AS enough_data"""
+
+PROFILE_CTE = f""",
+profile AS (
+  SELECT bbl, count(*) AS total_requests,
+    count(DISTINCT complaint_type) AS unique_complaint_types,
+    count(DISTINCT agency) AS unique_agencies,
+    count(DISTINCT request_year * 100 + request_month) AS active_months,
+    min(created_at) AS first_request, max(created_at) AS last_request,
+    {_mean('resolution_hours', 2)} AS avg_resolution_hours,
+    arg_min(borough, (created_at, request_id)) FILTER (WHERE borough IS NOT NULL) AS borough,
+    any_value(lot_land_use) AS land_use, any_value(lot_building_class) AS building_class,
+    any_value(lot_residential_units) AS residential_units, any_value(lot_yearbuilt) AS year_built
+  FROM matched GROUP BY bbl
+),
+profile_full AS (
+  SELECT *,
+    CASE WHEN residential_units IS NULL THEN 'unknown' WHEN residential_units = 0 THEN '0 (non-res)'
+         WHEN residential_units <= 2 THEN '1-2' WHEN residential_units <= 10 THEN '3-10'
+         WHEN residential_units <= 50 THEN '11-50' ELSE '51+' END AS unit_band,
+    CASE WHEN residential_units > 0 THEN {_r('total_requests / residential_units')} END AS requests_per_res_unit,
+    CASE WHEN year_built > 0 THEN 2026 - year_built END AS building_age
+  FROM profile
+),
+repeats AS (
+  SELECT bbl, complaint_type, count(*) AS request_count,
+    count(DISTINCT request_year * 100 + request_month) AS active_months,
+    min(created_at) AS first_request, max(created_at) AS last_request,
+    CAST(datediff('day', CAST(min(created_at) AS DATE), CAST(max(created_at) AS DATE)) AS INTEGER) AS span_days
+  FROM matched WHERE complaint_type IS NOT NULL GROUP BY bbl, complaint_type
+  HAVING count(*) >= 3 AND count(DISTINCT request_year * 100 + request_month) >= 2
+)"""
+
+DEMAND_BY_AREA_MONTH = _with(
+    """SELECT borough, community_board, request_year, request_month, count(*) AS total_requests,
+  count(DISTINCT complaint_type) AS unique_complaint_types, count(DISTINCT bbl) AS unique_properties
+FROM silver GROUP BY ALL"""
+)
+
+DEMAND_BY_COMPLAINT_BOROUGH = _with(
+    f""", counts AS (
+  SELECT borough, complaint_type, count(*) AS total_requests
+  FROM silver WHERE complaint_type IS NOT NULL GROUP BY ALL
+)
+SELECT borough, complaint_type, total_requests,
+  CAST(row_number() OVER (PARTITION BY borough ORDER BY total_requests DESC, complaint_type) AS INTEGER) AS rank_in_borough,
+  {_r('total_requests * 100.0 / sum(total_requests) OVER (PARTITION BY borough)')} AS share_of_borough_pct
+FROM counts"""
+)
+
+RESOLUTION_BY_AGENCY_COMPLAINT = _with(
+    f""", agg AS (SELECT agency, complaint_type, {RESOLUTION_MEASURES} FROM silver GROUP BY agency, complaint_type)
+SELECT agency, complaint_type, total_requests, closed_with_valid_time, num_unresolved, median_hours, p90_hours,
+  avg_hours, stddev_hours, {RESOLUTION_RATIOS} FROM agg"""
+)
+
+RESOLUTION_BY_BOROUGH_MONTH = _with(
+    f""", agg AS (SELECT borough, request_year, request_month, {RESOLUTION_MEASURES} FROM silver
+  GROUP BY borough, request_year, request_month)
+SELECT borough, request_year, request_month, total_requests, closed_with_valid_time, num_unresolved, median_hours,
+  p90_hours, avg_hours, stddev_hours, {RESOLUTION_RATIOS} FROM agg"""
+)
+
+MATCHED_REQUESTS = _with(
+    """SELECT request_id, bbl, created_at, request_year, request_month, status, resolution_hours, complaint_type,
+  agency, borough, lot_land_use, lot_building_class, lot_residential_units, lot_yearbuilt FROM matched"""
+)
+
+PROPERTY_PROFILE = _with(
+    PROFILE_CTE
+    + """
+SELECT bbl, total_requests, unique_complaint_types, unique_agencies, active_months, first_request, last_request,
+  avg_resolution_hours, borough, land_use, building_class, residential_units, year_built, unit_band,
+  requests_per_res_unit, building_age FROM profile_full"""
+)
+
+PROPERTY_REPEAT_PROBLEMS = _with(PROFILE_CTE + "\nSELECT * FROM repeats")
+
+PROPERTY_REPEAT_SUMMARY = _with(
+    PROFILE_CTE
+    + f""",
+per_lot AS (
+  SELECT bbl, count(*) AS repeated_problem_types, sum(request_count)::BIGINT AS repeated_requests,
+    max(span_days) AS longest_span_days,
+    arg_min(complaint_type, (-request_count, complaint_type)) AS top_repeated_type,
+    max(request_count) AS top_repeated_count
+  FROM repeats GROUP BY bbl
+)
+SELECT p.bbl, repeated_problem_types, repeated_requests, longest_span_days, top_repeated_type, top_repeated_count,
+  f.total_requests, f.borough, f.land_use, f.building_class, f.residential_units,
+  {_r('repeated_requests * 100.0 / f.total_requests')} AS repeat_share
+FROM per_lot p JOIN profile_full f ON p.bbl = f.bbl"""
+)
+
+PROPERTY_PEER_COMPARISON = _with(
+    PROFILE_CTE
+    + f""",
+lots AS (
+  SELECT bbl, COALESCE(borough, 'UNKNOWN') AS peer_borough, COALESCE(land_use, 'UNKNOWN') AS peer_land_use,
+    unit_band, building_class, residential_units, total_requests FROM profile_full
+),
+groups AS (
+  SELECT peer_borough, peer_land_use, unit_band, count(*) AS peer_properties,
+    quantile_disc(total_requests, 0.5) AS peer_median_requests,
+    quantile_disc(total_requests, 0.9) AS peer_p90_requests,
+    {_mean('total_requests')} AS peer_avg_requests
+  FROM lots GROUP BY ALL
+),
+peer_ranked AS (
+  SELECT l.*, g.peer_properties, g.peer_median_requests, g.peer_p90_requests, g.peer_avg_requests,
+    CASE WHEN g.peer_properties > 1 THEN {_r('100.0 * (rank() OVER (PARTITION BY l.peer_borough, l.peer_land_use, l.unit_band ORDER BY l.total_requests) - 1) / (g.peer_properties - 1)')} ELSE 0.0 END AS peer_percentile,
+    CASE WHEN g.peer_median_requests > 0 THEN {_r('l.total_requests / g.peer_median_requests')} END AS activity_ratio
+  FROM lots l JOIN groups g USING (peer_borough, peer_land_use, unit_band)
+)
+SELECT bbl, peer_borough, peer_land_use, unit_band, building_class, residential_units, total_requests,
+  peer_properties, peer_median_requests, peer_p90_requests, peer_avg_requests, peer_percentile, activity_ratio,
+  COALESCE(peer_properties >= 10 AND total_requests > peer_p90_requests AND activity_ratio >= 3.0, FALSE) AS is_unusually_high
+FROM peer_ranked"""
+)
+
+PROPERTY_TYPE_VARIETY = _with(
+    PROFILE_CTE
+    + f""",
+per_type AS (
+  SELECT land_use, building_class, count(*) AS properties, sum(total_requests)::BIGINT AS total_requests,
+    {_mean('unique_complaint_types')} AS avg_types_per_property,
+    {_mean('unique_agencies')} AS avg_agencies_per_property
+  FROM profile_full GROUP BY ALL
+),
+dist AS (
+  SELECT lot_land_use, lot_building_class, count(DISTINCT complaint_type) AS distinct_complaint_types,
+    count(DISTINCT agency) AS distinct_agencies
+  FROM matched GROUP BY ALL
+)
+SELECT t.land_use, t.building_class, properties, total_requests, avg_types_per_property, avg_agencies_per_property,
+  distinct_complaint_types, distinct_agencies, properties >= 30 AS enough_properties
+FROM per_type t LEFT JOIN dist d ON t.land_use = d.lot_land_use AND t.building_class = d.lot_building_class"""
+)
+
+QUARANTINE_REQUEST_IDS = _with(
+    """SELECT request_id, request_id_status,
+  CASE WHEN request_id_status = 'missing' THEN 'missing_request_id'
+       WHEN request_id_status = 'invalid' THEN 'invalid_request_id'
+       WHEN row_number() OVER (PARTITION BY request_id ORDER BY fp) > 1 THEN 'duplicate_request_id' END AS quality_reason
+FROM fields"""
+)
+
+DEDUPE_REQUESTS = _with(
+    """, copies AS (SELECT request_id, count(*) AS copies FROM fields WHERE request_id_status = 'valid' GROUP BY 1)
+SELECT a.request_id, c.copies, a.created_date, a.closed_date, a.status
+FROM accepted_ids a JOIN copies c USING (request_id)"""
+)
+
+CLEAN_REQUEST_FIELDS_SUBSET = _with(
+    """SELECT request_id_raw, request_id, request_id_status, bbl AS bbl_raw, bbl_c AS bbl, bbl_status,
+  borough AS borough_raw, borough_c AS borough, borough_status,
+  community_board AS community_board_raw, community_board_c AS community_board, community_board_status,
+  incident_zip AS incident_zip_raw, incident_zip_c AS incident_zip, incident_zip_status,
+  problem AS complaint_type_raw, complaint_type, problem_detail AS complaint_detail_raw, complaint_detail,
+  agency AS agency_raw, agency_c AS agency,
+  bbl_status = 'valid' AS bbl_join_eligible,
+  (request_id_status = 'invalid' OR bbl_status = 'invalid' OR borough_status = 'unexpected'
+   OR community_board_status IN ('invalid_number', 'unexpected') OR incident_zip_status = 'invalid_format') AS has_invalid_field
+FROM fields"""
+)
+
+REQUESTS_PER_BOROUGH = _with("SELECT borough, count(*) AS requests FROM silver GROUP BY borough")
+
+MATCH_COVERAGE = _with("SELECT lot_match_status, count(*) AS requests FROM silver GROUP BY 1")
+
+REFERENCE_SQL = {
+    "demand_by_area_month": DEMAND_BY_AREA_MONTH,
+    "demand_by_complaint_borough": DEMAND_BY_COMPLAINT_BOROUGH,
+    "resolution_by_agency_complaint": RESOLUTION_BY_AGENCY_COMPLAINT,
+    "resolution_by_borough_month": RESOLUTION_BY_BOROUGH_MONTH,
+    "matched_requests": MATCHED_REQUESTS,
+    "property_profile": PROPERTY_PROFILE,
+    "property_repeat_problems": PROPERTY_REPEAT_PROBLEMS,
+    "property_repeat_summary": PROPERTY_REPEAT_SUMMARY,
+    "property_peer_comparison": PROPERTY_PEER_COMPARISON,
+    "property_type_variety": PROPERTY_TYPE_VARIETY,
+    "quarantine_request_ids": QUARANTINE_REQUEST_IDS,
+    "dedupe_requests": DEDUPE_REQUESTS,
+    "requests_per_borough": REQUESTS_PER_BOROUGH,
+    "match_coverage": MATCH_COVERAGE,
+}
 
 
 def reference_sql() -> dict[str, str]:
-    out = {}
-    if os.path.isdir(SQL_DIR):
-        for name in sorted(os.listdir(SQL_DIR)):
-            if name.endswith(".sql"):
-                with open(os.path.join(SQL_DIR, name)) as f:
-                    out[name[:-4]] = f.read()
-    return out
+    return dict(REFERENCE_SQL)
