@@ -142,11 +142,7 @@ def lookup_join(
         F.when(F.coalesce(F.col(HOT), F.lit(False)) | any_null, F.pmod(row_hash, F.lit(buckets))).otherwise(0),
     )
     salts: Column = F.when(
-        F.coalesce(F.col(HOT), F.lit(False)), F.sequence(F.lit(0), F.lit(buckets - 1))
-    ).otherwise(F.array(F.lit(0)))
-    salted_lookup = (
-        lookup.join(F.broadcast(hot), keys, "left")
-        .withColumn(SALT, F.explode(salts).cast("long"))
-        .drop(HOT)
-    )
+        F.coalesce(F.col(HOT), F.lit(False)), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
+    ).otherwise(F.array(F.lit(0).cast("long")))
+    salted_lookup = lookup.join(F.broadcast(hot), keys, "left").withColumn(SALT, F.explode(salts)).drop(HOT)
     return salted_fact.join(salted_lookup, [*keys, SALT], how).drop(SALT, HOT)
