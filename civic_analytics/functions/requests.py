@@ -51,8 +51,8 @@ def borough(raw: ColumnLike) -> Column:
     return upper_trimmed(raw)
 
 
-def borough_status(raw: ColumnLike) -> Column:
-    b = borough(raw)
+def borough_status_from(b: Column) -> Column:
+    """Status of an already trimmed, upper-cased borough value."""
     return when_chain(
         (b.isNull(), "missing"),
         (b == "UNSPECIFIED", "unspecified"),
@@ -61,6 +61,10 @@ def borough_status(raw: ColumnLike) -> Column:
     )
 
 
+def borough_status(raw: ColumnLike) -> Column:
+    return borough_status_from(borough(raw))
+
+
 def _board_parts(raw: ColumnLike) -> tuple[Column, Column, Column, Column]:
     u = F.upper(F.trim(col(raw)))
     well_formed = full_match(u, BOARD_PATTERN)
@@ -74,8 +78,10 @@ def community_board(raw: ColumnLike) -> Column:
     return F.when(well_formed, u)
 
 
-def community_board_status(raw: ColumnLike) -> Column:
-    u, well_formed, number, name = _board_parts(raw)
+def community_board_status_from(u: Column, well_formed: Column) -> Column:
+    """Status of a trimmed, upper-cased board value given whether it is well-formed."""
+    number = F.substring(u, 1, 2).try_cast("int")
+    name = F.substring(u, 4, 64)
     special = F.lit(False)
     for b, numbers in BOARD_SPECIAL_AREAS.items():
         special = special | ((name == b) & number.isin(*numbers))
@@ -92,6 +98,11 @@ def community_board_status(raw: ColumnLike) -> Column:
     )
 
 
+def community_board_status(raw: ColumnLike) -> Column:
+    u, well_formed, _, _ = _board_parts(raw)
+    return community_board_status_from(u, well_formed)
+
+
 def incident_zip(raw: ColumnLike) -> Column:
     t = trimmed(raw)
     return F.when(full_match(t, ZIP_PATTERN), t)

@@ -51,25 +51,59 @@ REQUEST_FIELD_SOURCES = {
 
 
 def clean_request_fields(df: DataFrame) -> DataFrame:
-    """Apply every request field rule; originals are kept verbatim in ``*_raw``."""
+    """Apply every request field rule; originals are kept verbatim in ``*_raw``.
+
+    Three projections: each raw field is trimmed / upper-cased once and each pattern is matched
+    once into a helper column; statuses and cleaned values read those helpers; the row flags read
+    the statuses. Spark keeps the stages apart (it does not inline non-trivial expressions that
+    are read more than once), so no regex runs twice per row.
+    """
+    from civic_analytics.functions.text import full_match, upper_trimmed
+
     df = _with_raw(df, REQUEST_FIELD_SOURCES)
-    cleaned = {
-        "request_id": R.request_id("request_id_raw"),
-        "request_id_status": R.request_id_status("request_id_raw"),
-        "bbl": R.lot_key("bbl_raw"),
-        "bbl_status": R.lot_key_status("bbl_raw"),
-        "borough": R.borough("borough_raw"),
-        "borough_status": R.borough_status("borough_raw"),
-        "community_board": R.community_board("community_board_raw"),
-        "community_board_status": R.community_board_status("community_board_raw"),
-        "incident_zip": R.incident_zip("incident_zip_raw"),
-        "incident_zip_status": R.incident_zip_status("incident_zip_raw"),
-        "complaint_type": R.complaint_type("complaint_type_raw"),
-        "complaint_detail": R.complaint_detail("complaint_detail_raw"),
-        "agency": R.agency("agency_raw"),
-    }
-    df = df.withColumns(cleaned)
-    return df.withColumns(
+    board_u = F.upper(F.trim(F.col("community_board_raw")))
+    df = df.withColumns(
+        {
+            "_rid": trimmed("request_id_raw"),
+            "_bbl_t": trimmed("bbl_raw"),
+            "_boro": upper_trimmed("borough_raw"),
+            "_cb_u": board_u,
+            "_zip_t": trimmed("incident_zip_raw"),
+        }
+    )
+    df = df.withColumns(
+        {
+            "_rid_digits": full_match("_rid", "[0-9]+"),
+            "_bbl_ok": full_match("_bbl_t", R.BBL_PATTERN),
+            "_cb_wf": full_match("_cb_u", R.BOARD_PATTERN),
+            "_zip_ok": full_match("_zip_t", R.ZIP_PATTERN),
+        }
+    )
+    status_of = R.community_board_status_from
+    df = df.withColumns(
+        {
+            "request_id": F.col("_rid"),
+            "request_id_status": F.when(F.col("_rid").isNull(), F.lit("missing"))
+            .when(F.col("_rid_digits"), F.lit("valid"))
+            .otherwise(F.lit("invalid")),
+            "bbl": F.when(F.col("_bbl_ok"), F.col("_bbl_t")),
+            "bbl_status": F.when(F.col("_bbl_t").isNull(), F.lit("missing"))
+            .when(F.col("_bbl_ok"), F.lit("valid"))
+            .otherwise(F.lit("invalid")),
+            "borough": F.col("_boro"),
+            "borough_status": R.borough_status_from(F.col("_boro")),
+            "community_board": F.when(F.col("_cb_wf"), F.col("_cb_u")),
+            "community_board_status": status_of(F.col("_cb_u"), F.col("_cb_wf")),
+            "incident_zip": F.when(F.col("_zip_ok"), F.col("_zip_t")),
+            "incident_zip_status": F.when(F.col("_zip_t").isNull(), F.lit("missing"))
+            .when(F.col("_zip_ok"), F.lit("valid"))
+            .otherwise(F.lit("invalid_format")),
+            "complaint_type": R.complaint_type("complaint_type_raw"),
+            "complaint_detail": R.complaint_detail("complaint_detail_raw"),
+            "agency": R.agency("agency_raw"),
+        }
+    )
+    df = df.withColumns(
         {
             "bbl_join_eligible": R.bbl_join_eligible("bbl_status"),
             "has_invalid_field": R.has_invalid_field(
@@ -77,6 +111,7 @@ def clean_request_fields(df: DataFrame) -> DataFrame:
             ),
         }
     )
+    return df.drop("_rid", "_bbl_t", "_boro", "_cb_u", "_zip_t", "_rid_digits", "_bbl_ok", "_cb_wf", "_zip_ok")
 
 
 # ---------------------------------------------------------------- lifecycle
