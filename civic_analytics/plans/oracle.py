@@ -94,17 +94,13 @@ fields AS (
     CASE WHEN incident_zip_status = 'valid' THEN zip_t END AS incident_zip_c
   FROM fields1
 ),
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY fp) AS copy_rank
-  FROM fields WHERE request_id_status = 'valid'
-),
-accepted_ids AS (SELECT * FROM ranked WHERE copy_rank = 1),
 lc0 AS (
   SELECT *,
+    CASE WHEN request_id_status = 'valid' THEN row_number() OVER (PARTITION BY request_id ORDER BY fp) END AS copy_rank,
     NULLIF(TRIM(created_date, ' '), '') AS created_at_raw,
     NULLIF(TRIM(closed_date, ' '), '') AS closed_at_raw,
     NULLIF(TRIM(status, ' '), '') AS status_raw
-  FROM accepted_ids
+  FROM fields
 ),
 lc1 AS (
   SELECT *, {_parse('created_at_raw')} AS p_created, {_parse('closed_at_raw')} AS p_closed,
@@ -140,6 +136,13 @@ lifecycle AS (
     CASE WHEN status_c = 'Closed' AND created_at IS NOT NULL AND closed_at IS NOT NULL
               AND NOT created_at_is_future AND NOT closed_at_is_future AND closed_at > created_at
          THEN ((epoch(closed_at)::BIGINT - epoch(created_at)::BIGINT) * 100 + 1800) // 3600 / 100.0 END AS resolution_hours,
+    CASE WHEN status_c IS NULL THEN 'missing_status'
+         WHEN closed_at_before_1900 THEN 'closed_at_before_1900'
+         WHEN closed_at_parse_failed THEN 'invalid_closed_date'
+         WHEN closed_at_is_future THEN 'future_closed_at'
+         WHEN closed_status_missing_closed_date THEN 'closed_status_missing_closed_date'
+         WHEN non_closed_status_has_closed_date THEN 'non_closed_status_has_closed_date'
+         ELSE 'consistent' END AS status_date_consistency,
     CASE WHEN created_at_missing THEN 'missing_created_at'
          WHEN created_at_parse_failed THEN 'invalid_created_at'
          WHEN created_at_before_1900 THEN 'created_at_before_1900'
@@ -154,31 +157,62 @@ lifecycle AS (
          ELSE 'ok' END AS lifecycle_quality_status
   FROM lc3
 ),
+accepted_ids AS (SELECT * FROM lifecycle WHERE copy_rank = 1),
 accepted AS (
-  SELECT * FROM lifecycle
+  SELECT * FROM accepted_ids
   WHERE lifecycle_quality_status NOT IN ('missing_created_at', 'invalid_created_at', 'created_at_before_1900', 'future_created_at')
 ),
 lots0 AS (
   SELECT *,
+    bbl AS bbl_raw,
     NULLIF(TRIM(bbl, ' '), '') AS lot_bbl_t,
     NULLIF(TRIM(landuse, ' '), '') AS lu_t,
     TRIM(replace(unitsres, ',', ''), ' ') AS units_s,
+    TRIM(replace(unitstotal, ',', ''), ' ') AS total_s,
+    TRIM(replace(numbldgs, ',', ''), ' ') AS bldgs_s,
+    TRIM(replace(lotarea, ',', ''), ' ') AS lotarea_s,
+    TRIM(replace(bldgarea, ',', ''), ' ') AS bldgarea_s,
     NULLIF(TRIM(yearbuilt, ' '), '') AS year_t
   FROM tax_lots
 ),
 lots1 AS (
-  SELECT
+  SELECT *,
+    CASE WHEN lot_bbl_t IS NULL THEN 'missing' WHEN regexp_full_match(lot_bbl_t, '[1-5][0-9]{{9}}') THEN 'valid' ELSE 'invalid' END AS lot_bbl_status,
     CASE WHEN regexp_full_match(lot_bbl_t, '[1-5][0-9]{{9}}') THEN lot_bbl_t END AS lot_bbl,
+    CASE UPPER(TRIM(borough, ' ')) WHEN 'MN' THEN 'MANHATTAN' WHEN 'BX' THEN 'BRONX' WHEN 'BK' THEN 'BROOKLYN'
+         WHEN 'QN' THEN 'QUEENS' WHEN 'SI' THEN 'STATEN ISLAND' END AS lot_borough,
     CASE WHEN lu_t IN ('1','2','3','4','5','6','7','8','9','10','11') THEN lu_t END AS land_use,
+    CASE WHEN lu_t IS NULL THEN 'missing' WHEN lu_t IN ('1','2','3','4','5','6','7','8','9','10','11') THEN 'valid'
+         ELSE 'invalid' END AS land_use_status,
     NULLIF(UPPER(TRIM(bldgclass, ' ')), '') AS building_class,
+    CASE WHEN NULLIF(UPPER(TRIM(bldgclass, ' ')), '') IS NULL THEN 'missing' ELSE 'present' END AS building_class_status,
     CASE WHEN regexp_full_match(units_s, '-?[0-9]+') THEN TRY_CAST(units_s AS BIGINT) END AS residential_units,
+    CASE WHEN regexp_full_match(total_s, '-?[0-9]+') THEN TRY_CAST(total_s AS BIGINT) END AS total_units,
+    CASE WHEN regexp_full_match(bldgs_s, '-?[0-9]+') THEN TRY_CAST(bldgs_s AS BIGINT) END AS number_of_buildings,
+    CASE WHEN regexp_full_match(lotarea_s, '[0-9]+') THEN TRY_CAST(lotarea_s AS BIGINT) END AS lotarea_c,
+    CASE WHEN lotarea_s IS NULL OR lotarea_s = '' THEN 'missing'
+         WHEN regexp_full_match(lotarea_s, '[0-9]+') AND TRY_CAST(lotarea_s AS BIGINT) IS NOT NULL THEN 'valid'
+         ELSE 'invalid' END AS lotarea_status,
+    CASE WHEN regexp_full_match(bldgarea_s, '[0-9]+') THEN TRY_CAST(bldgarea_s AS BIGINT) END AS bldgarea_c,
+    CASE WHEN bldgarea_s IS NULL OR bldgarea_s = '' THEN 'missing'
+         WHEN regexp_full_match(bldgarea_s, '[0-9]+') AND TRY_CAST(bldgarea_s AS BIGINT) IS NOT NULL THEN 'valid'
+         ELSE 'invalid' END AS bldgarea_status,
     CASE WHEN regexp_full_match(year_t, '[0-9]{{4}}') AND NOT regexp_full_match(year_t, '0+')
-         THEN CAST(year_t AS BIGINT) END AS yearbuilt
+         THEN CAST(year_t AS BIGINT) END AS yearbuilt_c,
+    CASE WHEN year_t IS NULL OR regexp_full_match(year_t, '0+') THEN 'missing'
+         WHEN regexp_full_match(year_t, '[0-9]{{4}}') THEN 'valid' ELSE 'invalid' END AS yearbuilt_status
   FROM lots0
 ),
+lots_tagged AS (
+  SELECT *,
+    CASE WHEN lot_bbl_status <> 'valid' THEN lot_bbl_status
+         WHEN count(*) OVER (PARTITION BY lot_bbl) > 1 THEN 'duplicate_bbl' END AS quality_reason
+  FROM lots1
+),
 lookup AS (
-  SELECT * FROM lots1 WHERE lot_bbl IS NOT NULL
-  AND lot_bbl IN (SELECT lot_bbl FROM lots1 WHERE lot_bbl IS NOT NULL GROUP BY lot_bbl HAVING count(*) = 1)
+  SELECT lot_bbl, lot_borough, land_use, building_class, residential_units, total_units, number_of_buildings,
+    lotarea_c AS lotarea, bldgarea_c AS bldgarea, yearbuilt_c AS yearbuilt
+  FROM lots_tagged WHERE quality_reason IS NULL
 ),
 silver AS (
   SELECT a.request_id, a.created_at, a.closed_at, a.request_year, a.request_month,
@@ -187,7 +221,9 @@ silver AS (
     a.incident_zip_c AS incident_zip, a.bbl_c AS bbl,
     CASE WHEN l.lot_bbl IS NOT NULL THEN 'matched' ELSE 'unmatched' END AS lot_match_status,
     l.land_use AS lot_land_use, l.building_class AS lot_building_class,
-    l.residential_units AS lot_residential_units, l.yearbuilt AS lot_yearbuilt
+    l.residential_units AS lot_residential_units, l.yearbuilt AS lot_yearbuilt,
+    l.lot_borough AS lot_borough, l.total_units AS lot_total_units, l.number_of_buildings AS lot_number_of_buildings,
+    l.lotarea AS lot_lotarea, l.bldgarea AS lot_bldgarea
   FROM accepted a LEFT JOIN lookup l ON a.bbl_c = l.lot_bbl
 ),
 matched AS (SELECT * FROM silver WHERE lot_match_status = 'matched')"""
@@ -398,7 +434,135 @@ REQUESTS_PER_BOROUGH = _with("SELECT borough, count(*) AS requests FROM silver G
 
 MATCH_COVERAGE = _with("SELECT lot_match_status, count(*) AS requests FROM silver GROUP BY 1")
 
+
+# ------------------------------------------------------------------ single rules over all raw rows
+
+
+def _fields_select(cols: str) -> str:
+    return _with(f"SELECT {cols} FROM fields")
+
+
+def _lifecycle_select(cols: str) -> str:
+    return _with(f"SELECT {cols} FROM lifecycle")
+
+
+def _lots_select(cols: str) -> str:
+    return _with(f"SELECT {cols} FROM lots_tagged")
+
+
+RULE_SQL = {
+    "clean_request_id": _fields_select("request_id_raw, request_id, request_id_status"),
+    "clean_request_bbl": _fields_select("bbl AS bbl_raw, bbl_c AS bbl, bbl_status"),
+    "clean_request_borough": _fields_select("borough AS borough_raw, borough_c AS borough, borough_status"),
+    "clean_community_board": _fields_select(
+        "community_board AS community_board_raw, community_board_c AS community_board, community_board_status"
+    ),
+    "clean_incident_zip": _fields_select("incident_zip AS incident_zip_raw, incident_zip_c AS incident_zip, incident_zip_status"),
+    "clean_complaint_type": _fields_select("problem AS complaint_type_raw, complaint_type"),
+    "clean_complaint_detail": _fields_select("problem_detail AS complaint_detail_raw, complaint_detail"),
+    "clean_agency": _fields_select("agency AS agency_raw, agency_c AS agency"),
+    "request_field_flags": _fields_select(
+        "request_id_raw, bbl_status = 'valid' AS bbl_join_eligible, "
+        "(request_id_status = 'invalid' OR bbl_status = 'invalid' OR borough_status = 'unexpected' "
+        "OR community_board_status IN ('invalid_number', 'unexpected') OR incident_zip_status = 'invalid_format') "
+        "AS has_invalid_field"
+    ),
+    "parse_request_timestamps": _with(
+        f"""SELECT NULLIF(TRIM(created_date, ' '), '') AS created_at_raw, {_parse("NULLIF(TRIM(created_date, ' '), '')")} AS created_at,
+  NULLIF(TRIM(closed_date, ' '), '') AS closed_at_raw, {_parse("NULLIF(TRIM(closed_date, ' '), '')")} AS closed_at,
+  NULLIF(TRIM(due_date, ' '), '') AS due_at_raw, {_parse("NULLIF(TRIM(due_date, ' '), '')")} AS due_at,
+  NULLIF(TRIM(resolution_action_updated_date, ' '), '') AS resolution_updated_at_raw,
+  {_parse("NULLIF(TRIM(resolution_action_updated_date, ' '), '')")} AS resolution_updated_at
+FROM service_requests"""
+    ),
+    "normalize_status": _lifecycle_select("status_raw, status_c AS status"),
+    "lifecycle_date_flags": _lifecycle_select(
+        "created_at_raw, created_at, closed_at_raw, closed_at, created_at_missing, created_at_parse_failed, "
+        "created_at_before_1900, created_at_is_future, closed_at_missing, closed_at_parse_failed, "
+        "closed_at_before_1900, closed_at_is_future, closed_before_created"
+    ),
+    "status_date_consistency": _lifecycle_select(
+        "status_raw, closed_at_raw, status_c AS status, closed_status_missing_closed_date, "
+        "non_closed_status_has_closed_date, status_date_consistency"
+    ),
+    "resolution_hours": _lifecycle_select(
+        "request_id_raw, created_at, closed_at, status_c AS status, request_year, request_month, resolution_hours"
+    ),
+    "lifecycle_quality_label": _lifecycle_select("request_id_raw, lifecycle_quality_status"),
+    "clean_request_lifecycle": _lifecycle_select(
+        "request_id_raw, created_at_raw, closed_at_raw, status_raw, status_c AS status, created_at, closed_at, "
+        "request_year, request_month, resolution_hours, status_date_consistency, lifecycle_quality_status"
+    ),
+    "clean_request_fields": CLEAN_REQUEST_FIELDS_SUBSET,
+    "clean_property_bbl": _lots_select("bbl_raw, lot_bbl AS bbl, lot_bbl_status AS bbl_status"),
+    "clean_property_borough": _lots_select("borough AS borough_raw, lot_borough AS borough"),
+    "clean_land_use": _lots_select("landuse AS land_use_raw, land_use, land_use_status"),
+    "clean_building_class": _lots_select("bldgclass AS building_class_raw, building_class, building_class_status"),
+    "clean_property_counts": _lots_select(
+        "unitsres AS unitsres_raw, unitstotal AS unitstotal_raw, numbldgs AS numbldgs_raw, residential_units, "
+        "total_units, number_of_buildings"
+    ),
+    "clean_property_areas": _lots_select(
+        "lotarea AS lotarea_raw, lotarea_c AS lotarea, lotarea_status, bldgarea AS bldgarea_raw, "
+        "bldgarea_c AS bldgarea, bldgarea_status"
+    ),
+    "clean_year_built": _lots_select("yearbuilt AS yearbuilt_raw, yearbuilt_c AS yearbuilt, yearbuilt_status"),
+    "clean_properties": _lots_select(
+        "bbl_raw, lot_bbl AS bbl, lot_bbl_status AS bbl_status, lot_borough AS borough, land_use, land_use_status, "
+        "building_class, building_class_status, residential_units, total_units, number_of_buildings, "
+        "lotarea_c AS lotarea, lotarea_status, bldgarea_c AS bldgarea, bldgarea_status, yearbuilt_c AS yearbuilt, "
+        "yearbuilt_status"
+    ),
+    "label_land_use": """SELECT NULLIF(TRIM(landuse, ' '), '') AS land_use,
+  CASE NULLIF(TRIM(landuse, ' '), '') WHEN '1' THEN 'One & two family' WHEN '2' THEN 'Multi-family walk-up'
+    WHEN '3' THEN 'Multi-family elevator' WHEN '4' THEN 'Mixed res. & commercial' WHEN '5' THEN 'Commercial & office'
+    WHEN '6' THEN 'Industrial & manufacturing' WHEN '7' THEN 'Transportation & utility' WHEN '8' THEN 'Public facilities'
+    WHEN '9' THEN 'Open space & recreation' WHEN '10' THEN 'Parking' WHEN '11' THEN 'Vacant land' END AS land_use_name,
+  count(*) AS lots
+FROM tax_lots GROUP BY 1""",
+    "quarantine_lifecycle": _with(
+        """SELECT request_id, lifecycle_quality_status,
+  CASE WHEN lifecycle_quality_status IN ('missing_created_at', 'invalid_created_at', 'created_at_before_1900',
+       'future_created_at') THEN lifecycle_quality_status END AS quality_reason
+FROM accepted_ids"""
+    ),
+    "quarantine_properties": _lots_select("bbl_raw, lot_bbl AS bbl, lot_bbl_status AS bbl_status, quality_reason"),
+    "unique_property_lookup": _with(
+        "SELECT lot_bbl AS bbl, lot_borough AS borough, land_use, building_class, residential_units, total_units, "
+        "number_of_buildings, lotarea, bldgarea, yearbuilt FROM lookup"
+    ),
+    "enrich_requests": _with(
+        "SELECT request_id, bbl, lot_match_status, lot_borough, lot_land_use, lot_building_class, "
+        "lot_residential_units, lot_total_units, lot_number_of_buildings, lot_lotarea, lot_bldgarea, lot_yearbuilt "
+        "FROM silver"
+    ),
+    "silver_gate": _with(
+        """SELECT (SELECT count(*) FROM accepted) AS expected_rows, count(*) AS joined_rows,
+  count(DISTINCT request_id) AS distinct_request_ids,
+  count(*) = (SELECT count(*) FROM accepted) AND count(DISTINCT request_id) = count(*) AS passed
+FROM silver"""
+    ),
+    "reconcile_counts": _with(
+        """SELECT 'request_ids' AS stage,
+  COALESCE(CASE WHEN request_id_status = 'missing' THEN 'missing_request_id'
+                WHEN request_id_status = 'invalid' THEN 'invalid_request_id'
+                WHEN copy_rank > 1 THEN 'duplicate_request_id' END, 'accepted') AS outcome, count(*) AS rows
+FROM lifecycle GROUP BY ALL
+UNION ALL
+SELECT 'request_lifecycle', CASE WHEN lifecycle_quality_status IN ('missing_created_at', 'invalid_created_at',
+  'created_at_before_1900', 'future_created_at') THEN lifecycle_quality_status ELSE 'accepted' END, count(*)
+FROM accepted_ids GROUP BY ALL
+UNION ALL
+SELECT 'lots', COALESCE(quality_reason, 'accepted'), count(*) FROM lots_tagged GROUP BY ALL"""
+    ),
+    "hash_sample": _with(
+        """SELECT request_id, CAST(CAST(('0x' || substr(md5(request_id), 1, 8)) AS UBIGINT) % 100 AS INTEGER) AS bucket
+FROM silver WHERE CAST(('0x' || substr(md5(request_id), 1, 8)) AS UBIGINT) % 100 < 10"""
+    ),
+}
+
 REFERENCE_SQL = {
+    **RULE_SQL,
     "demand_by_area_month": DEMAND_BY_AREA_MONTH,
     "demand_by_complaint_borough": DEMAND_BY_COMPLAINT_BOROUGH,
     "resolution_by_agency_complaint": RESOLUTION_BY_AGENCY_COMPLAINT,
