@@ -205,7 +205,8 @@ def borough_service_scorecard(
     res = resolution_summary.select("borough", "avg_monthly_median_hours")
     out = per_borough.select("borough", "requests")
     for other in (res, repeats, flagged):
-        out = out.join(other, out["borough"].eqNullSafe(other["borough"]), "left").drop(other["borough"])
+        right = other.withColumnRenamed("borough", "_right_borough")
+        out = out.join(right, F.col("borough").eqNullSafe(F.col("_right_borough")), "left").drop("_right_borough")
     return out.select(
         "borough",
         "requests",

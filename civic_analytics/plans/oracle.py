@@ -561,8 +561,387 @@ FROM silver WHERE CAST(('0x' || substr(md5(request_id), 1, 8)) AS UBIGINT) % 100
     ),
 }
 
+
+# ------------------------------------------------------------------ profiles of the raw exports
+
+
+def _blank(c: str) -> str:
+    return f"(NULLIF(TRIM({c}, ' '), '') IS NULL)"
+
+
+def _parsed(c: str) -> str:
+    return _parse(f"NULLIF(TRIM({c}, ' '), '')")
+
+
+def _lot_int(c: str) -> str:
+    v = f"TRIM(replace({c}, ',', ''), ' ')"
+    return f"CASE WHEN regexp_full_match({v}, '-?[0-9]+') THEN TRY_CAST({v} AS BIGINT) END"
+
+
+def _number_class(c: str) -> str:
+    t = f"NULLIF(TRIM({c}, ' '), '')"
+    return (f"CASE WHEN {t} IS NULL THEN 'missing' WHEN regexp_full_match({t}, '[0-9]+') THEN 'valid_integer' "
+            f"WHEN regexp_full_match({t}, '[0-9]{{1,3}}(,[0-9]{{3}})+') THEN 'comma_formatted' ELSE 'unexpected' END")
+
+
+def _row_code(table_columns: list[str]) -> str:
+    return "concat_ws(chr(31), " + ", ".join(f"COALESCE({c}, chr(30))" for c in table_columns) + ")"
+
+
+LOT_TABLE_COLUMNS = ["bbl", "borough", "block", "lot", "address", "postcode", "landuse", "bldgclass", "unitsres",
+                     "unitstotal", "numbldgs", "numfloors", "lotarea", "bldgarea", "resarea", "comarea", "yearbuilt"]
+
+_DATE_ROWS = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE {_blank(c)}) AS missing,
+  count(*) FILTER (WHERE NOT {_blank(c)} AND {_parsed(c)} IS NULL) AS unparseable,
+  min({_parsed(c)}) AS earliest, max({_parsed(c)}) AS latest FROM service_requests"""
+    for c in ("created_date", "closed_date", "due_date", "resolution_action_updated_date")
+)
+
+_TEXT_CLEANED = {
+    "agency": "agency_c",
+    "problem": "complaint_type",
+    "problem_detail": "complaint_detail",
+    "borough": "borough_c",
+    "community_board": "community_board_c",
+    "incident_zip": "incident_zip_c",
+    "status": "status_c",
+}
+
+_TEXT_ROWS = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls,
+  count(*) FILTER (WHERE {c} IS NOT NULL AND TRIM({c}, ' ') = '') AS empties,
+  count(*) FILTER (WHERE UPPER(TRIM({c}, ' ')) = 'N/A') AS na_text,
+  count(*) FILTER (WHERE {c} IS NOT NULL AND {c} <> TRIM({c}, ' ')) AS padded,
+  count(*) FILTER (WHERE {c} IS NOT NULL AND ({cleaned} IS NULL OR {cleaned} <> {c})) AS changed_by_cleaning
+FROM lifecycle"""
+    for c, cleaned in _TEXT_CLEANED.items()
+)
+
+_NUMERIC_ROWS = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE {_blank(c)}) AS blanks,
+  count(*) FILTER (WHERE NOT {_blank(c)} AND {_lot_int(c)} IS NULL) AS unparsed,
+  count(*) FILTER (WHERE {_lot_int(c)} = 0) AS zeros, count(*) FILTER (WHERE {_lot_int(c)} < 0) AS negatives,
+  min({_lot_int(c)}) FILTER (WHERE {_lot_int(c)} > 0) AS min_nonzero, max({_lot_int(c)}) AS max_value
+FROM tax_lots"""
+    for c in ("unitsres", "unitstotal", "numbldgs", "numfloors", "lotarea", "bldgarea", "resarea", "comarea")
+)
+
+_FORMAT_ROWS = "\nUNION ALL\n".join(
+    [
+        f"""SELECT 'service_requests.unique_key' AS column_name, CASE WHEN {_blank('unique_key')} THEN 'missing'
+  WHEN regexp_full_match(TRIM(unique_key, ' '), '[0-9]+') THEN 'valid' ELSE 'invalid' END AS format_class, count(*) AS rows
+FROM service_requests GROUP BY ALL""",
+        """SELECT 'service_requests.bbl', bbl_status, count(*) FROM fields GROUP BY ALL""",
+        f"""SELECT 'service_requests.community_board', CASE WHEN {_blank('community_board')} THEN 'missing'
+  WHEN cb_u LIKE '%UNSPECIFIED%' THEN 'unspecified' WHEN cb_wf THEN 'numbered' ELSE 'unexpected' END, count(*)
+FROM fields GROUP BY ALL""",
+        """SELECT 'service_requests.incident_zip', CASE WHEN zip_t IS NULL THEN 'missing'
+  WHEN regexp_full_match(zip_t, '[0-9]{5}') THEN 'five_digit' WHEN regexp_full_match(zip_t, '[0-9]{5}-[0-9]{4}') THEN 'zip_plus_4'
+  ELSE 'other' END, count(*) FROM fields GROUP BY ALL""",
+        """SELECT 'tax_lots.bbl', lot_bbl_status, count(*) FROM lots_tagged GROUP BY ALL""",
+    ]
+    + [f"SELECT 'tax_lots.{c}', {_number_class(c)}, count(*) FROM tax_lots GROUP BY ALL"
+       for c in ("unitsres", "unitstotal", "numbldgs", "lotarea", "bldgarea")]
+    + ["""SELECT 'tax_lots.yearbuilt', CASE WHEN year_t IS NULL OR regexp_full_match(year_t, '0+') THEN 'missing'
+  WHEN regexp_full_match(year_t, '[0-9]{4}') THEN 'four_digit' ELSE 'other' END, count(*) FROM lots0 GROUP BY ALL"""]
+)
+
+_CATEGORY_ROWS = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, COALESCE(NULLIF(TRIM({c}, ' '), ''), '(missing)') AS value FROM service_requests"
+    for c in ("borough", "status", "agency", "problem", "location_type", "address_type", "open_data_channel_type")
+)
+
+_REQUEST_LABELS = ("request_id_status", "bbl_status", "borough_status", "community_board_status", "incident_zip_status",
+                   "status_date_consistency", "lifecycle_quality_status")
+_LOT_LABELS = {"bbl_status": "lot_bbl_status", "land_use_status": "land_use_status",
+               "building_class_status": "building_class_status", "lotarea_status": "lotarea_status",
+               "bldgarea_status": "bldgarea_status", "yearbuilt_status": "yearbuilt_status"}
+
+PROFILE_SQL = {
+    "profile_source_overview": f"""WITH p AS (
+  SELECT *, {_parsed('created_date')} AS pc, {_parsed('closed_date')} AS px,
+    NULLIF(TRIM(unique_key, ' '), '') AS rid, NULLIF(TRIM(bbl, ' '), '') AS bt FROM service_requests)
+SELECT count(*) AS total_rows, count(DISTINCT problem) AS distinct_complaint_types, count(DISTINCT bt) AS distinct_bbls,
+  count(*) FILTER (WHERE rid IS NULL) AS missing_ids,
+  count(*) FILTER (WHERE rid IS NOT NULL AND NOT regexp_full_match(rid, '[0-9]+')) AS invalid_ids,
+  count(*) FILTER (WHERE {_blank('created_date')}) AS missing_created,
+  count(*) FILTER (WHERE NOT {_blank('created_date')} AND pc IS NULL) AS unparseable_created,
+  count(*) FILTER (WHERE {_blank('closed_date')}) AS missing_closed,
+  count(*) FILTER (WHERE NOT {_blank('closed_date')} AND px IS NULL) AS unparseable_closed,
+  count(*) FILTER (WHERE bt IS NULL) AS missing_bbl,
+  count(*) FILTER (WHERE bt IS NOT NULL AND NOT regexp_full_match(bt, '[1-5][0-9]{{9}}')) AS invalid_bbl,
+  count(*) FILTER (WHERE {_blank('borough')}) AS missing_borough,
+  count(*) FILTER (WHERE {_blank('problem')}) AS missing_complaint_type,
+  count(*) FILTER (WHERE {_blank('latitude')} OR {_blank('longitude')}) AS missing_coordinates,
+  min(pc) AS earliest_created, max(pc) AS latest_created, min(px) AS earliest_closed, max(px) AS latest_closed,
+  count(*) FILTER (WHERE px < pc) AS closed_before_created
+FROM p""",
+    "profile_dates": _DATE_ROWS,
+    "profile_extreme_rows": f"""WITH q AS (
+  SELECT unique_key, {_parsed('closed_date')} AS closed_at, created_date, status FROM service_requests
+), r AS (SELECT * FROM q WHERE closed_at IS NOT NULL)
+SELECT * FROM (SELECT 'earliest' AS side,
+  CAST(row_number() OVER (ORDER BY closed_at, unique_key NULLS LAST) AS INTEGER) AS position,
+  unique_key, closed_at, created_date, status FROM r) WHERE position <= 10
+UNION ALL
+SELECT * FROM (SELECT 'latest' AS side,
+  CAST(row_number() OVER (ORDER BY closed_at DESC, unique_key DESC NULLS FIRST) AS INTEGER) AS position,
+  unique_key, closed_at, created_date, status FROM r) WHERE position <= 10""",
+    "profile_duplicate_keys": f"""SELECT 'service_requests.unique_key' AS key_source, TRIM(unique_key, ' ') AS key_value,
+  count(*) AS occurrences, count(DISTINCT {_row_code(sorted(c.strip() for c in REQUEST_COLUMNS.split(',')))}) AS distinct_rows
+FROM service_requests WHERE NOT {_blank('unique_key')} GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'tax_lots.bbl', TRIM(bbl, ' '), count(*), count(DISTINCT {_row_code(LOT_TABLE_COLUMNS)})
+FROM tax_lots WHERE NOT {_blank('bbl')} GROUP BY 2 HAVING count(*) > 1""",
+    "profile_formats": _with(_FORMAT_ROWS),
+    "profile_key_lengths": _with(
+        """SELECT 'service_requests' AS source_table, bbl_status, CAST(length(TRIM(bbl, ' ')) AS INTEGER) AS key_length,
+  count(*) AS rows FROM fields GROUP BY ALL
+UNION ALL
+SELECT 'tax_lots', lot_bbl_status, CAST(length(TRIM(bbl, ' ')) AS INTEGER), count(*) FROM lots_tagged GROUP BY ALL"""
+    ),
+    "profile_invalid_values": _with(
+        """, inv AS (SELECT TRIM(bbl, ' ') AS bbl_value, count(*) AS rows FROM fields WHERE bbl_status = 'invalid' GROUP BY 1)
+SELECT * FROM (SELECT CAST(length(bbl_value) AS INTEGER) AS key_length, bbl_value, rows,
+  CAST(row_number() OVER (PARTITION BY length(bbl_value) ORDER BY rows DESC, bbl_value) AS INTEGER) AS rank_in_length
+FROM inv) WHERE rank_in_length <= 5"""
+    ),
+    "profile_categories": f"""WITH v AS ({_CATEGORY_ROWS}), c AS (SELECT column_name, value, count(*) AS rows FROM v GROUP BY ALL)
+SELECT * FROM (SELECT column_name, value, rows,
+  CAST(row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value) AS INTEGER) AS rank FROM c)
+WHERE rank <= 15""",
+    "profile_status_shares": f"""WITH c AS (SELECT COALESCE(NULLIF(TRIM(status, ' '), ''), '(missing)') AS status, count(*) AS rows
+  FROM service_requests GROUP BY 1)
+SELECT status, rows, {_r('rows * 100.0 / sum(rows) OVER ()')} AS pct_of_rows FROM c""",
+    "profile_status_completeness": _with(
+        f"""SELECT status_c AS status, count(*) AS rows,
+  count(*) FILTER (WHERE {_parsed('created_date')} IS NOT NULL) AS with_created,
+  count(*) FILTER (WHERE {_parsed('due_date')} IS NOT NULL) AS with_due,
+  count(*) FILTER (WHERE {_parsed('closed_date')} IS NOT NULL) AS with_closed
+FROM lifecycle WHERE status_c IS NOT NULL AND status_c <> 'Closed' GROUP BY 1"""
+    ),
+    "profile_text_quality": _with(_TEXT_ROWS),
+    "profile_numeric": _NUMERIC_ROWS,
+    "profile_zero_area": _with(
+        """, z AS (SELECT land_use, building_class FROM lots_tagged WHERE bldgarea_c = 0)
+SELECT 'land_use' AS breakdown, land_use AS value, count(*) AS lots FROM z GROUP BY ALL
+UNION ALL
+SELECT 'residential_class', building_class, count(*) FROM z WHERE land_use IN ('1', '2', '3') GROUP BY ALL
+UNION ALL
+SELECT 'residential_outside_z0', NULL, count(*) FILTER (WHERE land_use IN ('1', '2', '3')
+  AND (building_class IS NULL OR building_class <> 'Z0')) FROM z"""
+    ),
+    "profile_value_histogram": _with("SELECT yearbuilt_c AS year_built, count(*) AS lots FROM lots_tagged GROUP BY 1"),
+    "profile_suspect_rows": _with(
+        """SELECT bbl_raw, unitsres AS unitsres_raw, unitstotal AS unitstotal_raw, residential_units, total_units
+FROM lots_tagged WHERE residential_units > total_units"""
+    ),
+    "field_quality_summary": _with(
+        """SELECT count(*) AS total_requests,
+  count(*) FILTER (WHERE request_id_status = 'missing') AS missing_request_ids,
+  count(*) FILTER (WHERE request_id_status = 'invalid') AS invalid_request_ids,
+  count(*) FILTER (WHERE bbl_status = 'missing') AS missing_bbl,
+  count(*) FILTER (WHERE bbl_status = 'invalid') AS invalid_bbl,
+  count(*) FILTER (WHERE borough_status = 'unexpected') AS unexpected_borough,
+  count(*) FILTER (WHERE borough_status = 'unspecified') AS unspecified_borough,
+  count(*) FILTER (WHERE community_board_status = 'invalid_number') AS invalid_board_numbers,
+  count(*) FILTER (WHERE community_board_status = 'special_area') AS special_area_boards,
+  count(*) FILTER (WHERE community_board_status = 'unexpected') AS unexpected_board,
+  count(*) FILTER (WHERE incident_zip_status = 'invalid_format') AS invalid_zip,
+  count(*) FILTER (WHERE incident_zip_status = 'missing') AS missing_zip,
+  count(*) FILTER (WHERE complaint_type IS NULL) AS missing_complaint_type,
+  count(*) FILTER (WHERE complaint_detail IS NULL) AS missing_complaint_detail,
+  count(*) FILTER (WHERE agency_c IS NULL) AS missing_agency,
+  count(*) FILTER (WHERE bbl_status = 'valid') AS bbl_join_eligible_count,
+  count(*) FILTER (WHERE request_id_status = 'invalid' OR bbl_status = 'invalid' OR borough_status = 'unexpected'
+    OR community_board_status IN ('invalid_number', 'unexpected') OR incident_zip_status = 'invalid_format')
+    AS rows_with_invalid_fields
+FROM fields"""
+    ),
+    "lifecycle_quality_summary": _with(
+        "SELECT count(*) AS total_requests, "
+        + ", ".join(f"count(*) FILTER (WHERE {f}) AS {f}" for f in (
+            "created_at_missing", "created_at_parse_failed", "created_at_before_1900", "created_at_is_future",
+            "closed_at_missing", "closed_at_parse_failed", "closed_at_before_1900", "closed_at_is_future",
+            "closed_before_created", "closed_status_missing_closed_date", "non_closed_status_has_closed_date"))
+        + ", count(resolution_hours) AS with_duration, count(*) FILTER (WHERE resolution_hours IS NULL) AS without_duration "
+        "FROM accepted_ids"
+    ),
+    "quality_label_counts": _with(
+        "\nUNION ALL\n".join(
+            [f"SELECT 'service_requests' AS source_table, '{c}' AS label_column, {c} AS label, count(*) AS rows "
+             f"FROM lifecycle GROUP BY ALL" for c in _REQUEST_LABELS]
+            + [f"SELECT 'tax_lots', '{name}', {col}, count(*) FROM lots_tagged GROUP BY ALL" for name, col in _LOT_LABELS.items()]
+        )
+    ),
+}
+
+# ------------------------------------------------------------------ reports over the summaries
+
+
+def _land_use_name(c: str) -> str:
+    return (f"CASE {c} WHEN '1' THEN 'One & two family' WHEN '2' THEN 'Multi-family walk-up' "
+            "WHEN '3' THEN 'Multi-family elevator' WHEN '4' THEN 'Mixed res. & commercial' "
+            "WHEN '5' THEN 'Commercial & office' WHEN '6' THEN 'Industrial & manufacturing' "
+            "WHEN '7' THEN 'Transportation & utility' WHEN '8' THEN 'Public facilities' "
+            "WHEN '9' THEN 'Open space & recreation' WHEN '10' THEN 'Parking' WHEN '11' THEN 'Vacant land' END")
+
+
+_RES_COLUMNS = ("total_requests, closed_with_valid_time, num_unresolved, median_hours, p90_hours, avg_hours, "
+                "stddev_hours")
+
+GOLD_CTE = PROFILE_CTE + f""",
+g_demand AS (
+  SELECT borough, community_board, request_year, request_month, count(*) AS total_requests,
+    count(DISTINCT complaint_type) AS unique_complaint_types, count(DISTINCT bbl) AS unique_properties
+  FROM silver GROUP BY ALL
+),
+g_complaint_counts AS (
+  SELECT borough, complaint_type, count(*) AS total_requests FROM silver WHERE complaint_type IS NOT NULL GROUP BY ALL
+),
+g_by_complaint AS (
+  SELECT borough, complaint_type, total_requests,
+    CAST(row_number() OVER (PARTITION BY borough ORDER BY total_requests DESC, complaint_type) AS INTEGER) AS rank_in_borough,
+    {_r('total_requests * 100.0 / sum(total_requests) OVER (PARTITION BY borough)')} AS share_of_borough_pct
+  FROM g_complaint_counts
+),
+g_res_agency_agg AS (SELECT agency, complaint_type, {RESOLUTION_MEASURES} FROM silver GROUP BY agency, complaint_type),
+g_res_agency AS (SELECT agency, complaint_type, {_RES_COLUMNS}, {RESOLUTION_RATIOS} FROM g_res_agency_agg),
+g_res_borough_agg AS (
+  SELECT borough, request_year, request_month, {RESOLUTION_MEASURES} FROM silver
+  GROUP BY borough, request_year, request_month
+),
+g_res_borough AS (SELECT borough, request_year, request_month, {_RES_COLUMNS}, {RESOLUTION_RATIOS} FROM g_res_borough_agg),
+g_per_lot AS (
+  SELECT bbl, count(*) AS repeated_problem_types, sum(request_count)::BIGINT AS repeated_requests,
+    max(span_days) AS longest_span_days, arg_min(complaint_type, (-request_count, complaint_type)) AS top_repeated_type,
+    max(request_count) AS top_repeated_count
+  FROM repeats GROUP BY bbl
+),
+g_summary AS (
+  SELECT p.bbl, repeated_problem_types, repeated_requests, longest_span_days, top_repeated_type, top_repeated_count,
+    f.total_requests, f.borough, f.land_use, f.building_class, f.residential_units,
+    {_r('repeated_requests * 100.0 / f.total_requests')} AS repeat_share
+  FROM g_per_lot p JOIN profile_full f ON p.bbl = f.bbl
+),
+g_lots AS (
+  SELECT bbl, COALESCE(borough, 'UNKNOWN') AS peer_borough, COALESCE(land_use, 'UNKNOWN') AS peer_land_use,
+    unit_band, building_class, residential_units, total_requests FROM profile_full
+),
+g_groups AS (
+  SELECT peer_borough, peer_land_use, unit_band, count(*) AS peer_properties,
+    quantile_disc(total_requests, 0.5) AS peer_median_requests, quantile_disc(total_requests, 0.9) AS peer_p90_requests
+  FROM g_lots GROUP BY ALL
+),
+g_peers AS (
+  SELECT l.*, g.peer_properties, g.peer_median_requests, g.peer_p90_requests,
+    CASE WHEN g.peer_properties > 1 THEN {_r('100.0 * (rank() OVER (PARTITION BY l.peer_borough, l.peer_land_use, l.unit_band ORDER BY l.total_requests) - 1) / (g.peer_properties - 1)')} ELSE 0.0 END AS peer_percentile,
+    CASE WHEN g.peer_median_requests > 0 THEN {_r('l.total_requests / g.peer_median_requests')} END AS activity_ratio,
+    COALESCE(g.peer_properties >= 10 AND l.total_requests > g.peer_p90_requests
+      AND (CASE WHEN g.peer_median_requests > 0 THEN {_r('l.total_requests / g.peer_median_requests')} END) >= 3.0, FALSE)
+      AS is_unusually_high
+  FROM g_lots l JOIN g_groups g USING (peer_borough, peer_land_use, unit_band)
+),
+g_per_type AS (
+  SELECT land_use, building_class, count(*) AS properties, sum(total_requests)::BIGINT AS total_requests,
+    {_mean('unique_complaint_types')} AS avg_types_per_property, {_mean('unique_agencies')} AS avg_agencies_per_property
+  FROM profile_full GROUP BY ALL
+),
+g_dist AS (
+  SELECT lot_land_use, lot_building_class, count(DISTINCT complaint_type) AS distinct_complaint_types,
+    count(DISTINCT agency) AS distinct_agencies FROM matched GROUP BY ALL
+),
+g_variety AS (
+  SELECT t.land_use, t.building_class, properties, total_requests, avg_types_per_property, avg_agencies_per_property,
+    distinct_complaint_types, distinct_agencies, properties >= 30 AS enough_properties
+  FROM g_per_type t LEFT JOIN g_dist d ON t.land_use = d.lot_land_use AND t.building_class = d.lot_building_class
+),
+g_per_borough AS (SELECT borough, sum(total_requests)::BIGINT AS requests FROM g_demand GROUP BY borough),
+g_borough_resolution AS (
+  SELECT borough, count(*) AS months, {_mean('median_hours', 2, 1)} AS avg_monthly_median_hours,
+    {_mean('cv_hours', 2, 2)} AS avg_monthly_cv
+  FROM g_res_borough WHERE enough_data GROUP BY borough
+)"""
+
+
+def _report(select: str) -> str:
+    return _with(GOLD_CTE + "\n" + select)
+
+
+REPORT_SQL = {
+    "top_community_boards": _report(
+        """SELECT community_board, borough, sum(total_requests)::BIGINT AS requests FROM g_demand
+WHERE community_board IS NOT NULL GROUP BY ALL ORDER BY requests DESC, community_board, borough NULLS LAST LIMIT 10"""
+    ),
+    "top_complaints_per_borough": _report("SELECT * FROM g_by_complaint WHERE rank_in_borough <= 3"),
+    "slowest_resolution": _report(
+        """SELECT agency, complaint_type, closed_with_valid_time, median_hours, p90_hours, pct_unresolved FROM g_res_agency
+WHERE enough_data ORDER BY median_hours DESC, agency NULLS LAST, complaint_type NULLS LAST LIMIT 10"""
+    ),
+    "most_inconsistent_resolution": _report(
+        """SELECT agency, complaint_type, closed_with_valid_time, avg_hours, stddev_hours, cv_hours FROM g_res_agency
+WHERE enough_data AND cv_hours IS NOT NULL ORDER BY cv_hours DESC, agency NULLS LAST, complaint_type NULLS LAST LIMIT 10"""
+    ),
+    "borough_resolution_summary": _report("SELECT * FROM g_borough_resolution"),
+    "repeat_prevalence": _report(
+        """SELECT (SELECT count(*) FROM profile_full) AS properties_with_requests,
+  (SELECT count(*) FROM g_summary) AS properties_with_repeats,
+  CASE WHEN (SELECT count(*) FROM profile_full) > 0 THEN
+    """ + _r("(SELECT count(*) FROM g_summary) * 100.0 / (SELECT count(*) FROM profile_full)", 1) + """ END AS repeat_pct"""
+    ),
+    "top_repeat_properties": _report(
+        f"""SELECT bbl, borough, {_land_use_name('land_use')} AS land_use_name, residential_units, repeated_problem_types,
+  repeated_requests, top_repeated_type, repeat_share FROM g_summary ORDER BY repeated_requests DESC, bbl LIMIT 10"""
+    ),
+    "top_repeated_types": _report(
+        """SELECT complaint_type, count(*) AS properties FROM repeats GROUP BY 1 ORDER BY properties DESC, complaint_type
+LIMIT 10"""
+    ),
+    "outlier_prevalence": _report(
+        """SELECT count(*) FILTER (WHERE is_unusually_high) AS flagged_properties, count(*) AS total_properties,
+  CASE WHEN count(*) > 0 THEN """ + _r("count(*) FILTER (WHERE is_unusually_high) * 100.0 / count(*)") + """ END AS pct_flagged
+FROM g_peers"""
+    ),
+    "top_outlier_properties": _report(
+        f"""SELECT bbl, peer_borough, {_land_use_name('peer_land_use')} AS land_use_name, unit_band, total_requests,
+  peer_median_requests, activity_ratio, peer_percentile FROM g_peers WHERE is_unusually_high
+ORDER BY activity_ratio DESC, bbl LIMIT 10"""
+    ),
+    "outliers_by_land_use": _report(
+        f"""SELECT {_land_use_name('peer_land_use')} AS land_use_name, count(*) AS flagged_properties FROM g_peers
+WHERE is_unusually_high GROUP BY 1"""
+    ),
+    "top_variety_types": _report(
+        f"""SELECT {_land_use_name('land_use')} AS land_use_name, building_class, properties, avg_types_per_property,
+  avg_agencies_per_property, distinct_complaint_types FROM g_variety WHERE enough_properties
+ORDER BY avg_types_per_property DESC, land_use NULLS LAST, building_class NULLS LAST LIMIT 15"""
+    ),
+    "busiest_properties": _report(
+        """SELECT bbl, total_requests, unique_complaint_types, unique_agencies, active_months, first_request, last_request,
+  avg_resolution_hours, borough, land_use, building_class, residential_units, year_built, unit_band,
+  requests_per_res_unit, building_age FROM profile_full ORDER BY total_requests DESC, bbl LIMIT 10"""
+    ),
+    "top_repeat_pairs": _report("SELECT * FROM repeats ORDER BY request_count DESC, bbl, complaint_type LIMIT 10"),
+    "property_risk_watchlist": _report(
+        """SELECT s.bbl, s.total_requests, s.repeated_requests, s.top_repeated_type, s.repeat_share, p.activity_ratio,
+  p.peer_percentile, p.unit_band FROM g_summary s JOIN g_peers p ON s.bbl = p.bbl WHERE p.is_unusually_high"""
+    ),
+    "borough_service_scorecard": _report(
+        """SELECT b.borough, b.requests, r.avg_monthly_median_hours,
+  COALESCE((SELECT count(*) FROM g_summary s WHERE s.borough IS NOT DISTINCT FROM b.borough), 0) AS repeat_properties,
+  COALESCE((SELECT count(*) FROM g_peers p WHERE p.is_unusually_high
+    AND (CASE WHEN p.peer_borough <> 'UNKNOWN' THEN p.peer_borough END) IS NOT DISTINCT FROM b.borough), 0)
+    AS flagged_properties
+FROM g_per_borough b LEFT JOIN g_borough_resolution r ON b.borough IS NOT DISTINCT FROM r.borough"""
+    ),
+}
+
+
 REFERENCE_SQL = {
     **RULE_SQL,
+    **PROFILE_SQL,
+    **REPORT_SQL,
     "demand_by_area_month": DEMAND_BY_AREA_MONTH,
     "demand_by_complaint_borough": DEMAND_BY_COMPLAINT_BOROUGH,
     "resolution_by_agency_complaint": RESOLUTION_BY_AGENCY_COMPLAINT,
