@@ -10,15 +10,24 @@ from civic_analytics.functions.text import ColumnLike, col, true_or_false, when_
 from civic_analytics.functions.timestamps import hours_between, timestamp_literal
 
 
+def _canonical_by_lower() -> Column:
+    return F.create_map(*[x for name in CANONICAL_STATUSES for x in (F.lit(name.lower()), F.lit(name))])
+
+
+def collapse_whitespace(text: ColumnLike) -> Column:
+    return F.regexp_replace(col(text), r"\s+", " ")
+
+
+def canonical_status(collapsed: ColumnLike) -> Column:
+    """Canonical spelling of a whitespace-collapsed status; other values keep their own case.
+
+    One map lookup on the lower-cased text, so the text is scanned once per row."""
+    return F.coalesce(F.try_element_at(_canonical_by_lower(), F.lower(col(collapsed))), col(collapsed))
+
+
 def normalize_status(status_raw: ColumnLike) -> Column:
     """Collapse whitespace runs; map any case of a canonical status to its spelling."""
-    collapsed = F.regexp_replace(col(status_raw), r"\s+", " ")
-    lowered = F.lower(collapsed)
-    mapped = None
-    for name in CANONICAL_STATUSES:
-        cond = lowered == name.lower()
-        mapped = F.when(cond, F.lit(name)) if mapped is None else mapped.when(cond, F.lit(name))
-    return mapped.otherwise(collapsed)
+    return canonical_status(collapse_whitespace(status_raw))
 
 
 def before_1900(parsed: ColumnLike) -> Column:

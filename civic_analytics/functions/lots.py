@@ -59,20 +59,27 @@ def count_value(raw: ColumnLike) -> Column:
     return signed_integer(without_commas(raw))
 
 
-def area_value(raw: ColumnLike) -> Column:
-    s = without_commas(raw)
-    return F.when(digits_only(s), s.try_cast("long"))
+def area_value_of(stripped: Column) -> Column:
+    """Area from comma-stripped, trimmed text: all digits and fits a long, else NULL."""
+    return F.when(digits_only(stripped), stripped.try_cast("long"))
 
 
-def area_status(raw: ColumnLike) -> Column:
-    s = without_commas(raw)
+def area_status_of(stripped: Column) -> Column:
     return when_chain(
-        (F.coalesce(s, F.lit("")) == "", "missing"),
-        (area_value(raw).isNotNull(), "valid"),
+        (F.coalesce(stripped, F.lit("")) == "", "missing"),
+        (area_value_of(stripped).isNotNull(), "valid"),
         otherwise="invalid",
     )
 
 
+def area_value(raw: ColumnLike) -> Column:
+    return area_value_of(without_commas(raw))
+
+
+def area_status(raw: ColumnLike) -> Column:
+    return area_status_of(without_commas(raw))
+
+
 def year_built(raw: ColumnLike) -> Column:
     t = trimmed(raw)
     return F.when(full_match(t, "[0-9]{4}") & ~full_match(t, "0+"), t.cast("long"))

@@ -18,7 +18,7 @@ from civic_analytics.config import (
 from civic_analytics.functions import lifecycle as L
 from civic_analytics.functions import lots as P
 from civic_analytics.functions import requests as R
-from civic_analytics.functions.text import is_blank, trimmed
+from civic_analytics.functions.text import is_blank, trimmed, without_commas
 from civic_analytics.functions.timestamps import parse_request_time
 
 
@@ -147,7 +147,8 @@ def parse_request_timestamps(df: DataFrame) -> DataFrame:
 
 def normalize_status(df: DataFrame) -> DataFrame:
     df = df.withColumn("status_raw", trimmed("status"))
-    return df.withColumn("status", L.normalize_status("status_raw"))
+    df = df.withColumn("_status_collapsed", L.collapse_whitespace("status_raw"))
+    return df.withColumn("status", L.canonical_status("_status_collapsed")).drop("_status_collapsed")
 
 
 def lifecycle_date_flags(df: DataFrame, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
@@ -248,6 +249,8 @@ def clean_properties(df: DataFrame) -> DataFrame:
     require_columns(df, REQUIRED_LOT_COLUMNS, "lot register")
     df = _with_raw(df, LOT_RAW_SOURCES)
     src = {name: F.col(src) for src, name in LOT_RAW_SOURCES.items()}
+    # comma-stripped text of the two areas, computed once and read by value and status
+    df = df.withColumns({"_lotarea_s": without_commas("lotarea_raw"), "_bldgarea_s": without_commas("bldgarea_raw")})
     return df.withColumns(
         {
             "bbl": R.lot_key(src["bbl_raw"]),
@@ -260,14 +263,14 @@ def clean_properties(df: DataFrame) -> DataFrame:
             "residential_units": P.count_value(src["unitsres_raw"]),
             "total_units": P.count_value(src["unitstotal_raw"]),
             "number_of_buildings": P.count_value(src["numbldgs_raw"]),
-            "lotarea": P.area_value(src["lotarea_raw"]),
-            "lotarea_status": P.area_status(src["lotarea_raw"]),
-            "bldgarea": P.area_value(src["bldgarea_raw"]),
-            "bldgarea_status": P.area_status(src["bldgarea_raw"]),
+            "lotarea": P.area_value_of(F.col("_lotarea_s")),
+            "lotarea_status": P.area_status_of(F.col("_lotarea_s")),
+            "bldgarea": P.area_value_of(F.col("_bldgarea_s")),
+            "bldgarea_status": P.area_status_of(F.col("_bldgarea_s")),
             "yearbuilt": P.year_built(src["yearbuilt_raw"]),
             "yearbuilt_status": P.year_built_status(src["yearbuilt_raw"]),
         }
-    )
+    ).drop("_lotarea_s", "_bldgarea_s")
 
 
 __all__ = [

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civic_analytics.config import DEFAULT_SETTINGS, SNAPSHOT_AS_OF, Settings
 from civic_analytics.functions.hashing import row_fingerprint
 from civic_analytics.functions.lifecycle import UNUSABLE_CREATED_LABELS
 from civic_analytics.operators.cleaning import clean_properties, clean_request_fields, clean_request_lifecycle
-from civic_analytics.operators.skew import lookup_join, mark_first_per_key, with_row_id
+from civic_analytics.operators.skew import broadcast_limit, lookup_join, mark_first_per_key, with_row_id
 
 ROW_ID = "_row_id"
 FINGERPRINT = "_fingerprint"
@@ -33,28 +33,95 @@ LOOKUP_COLUMNS = (
 )
 
 
-def prepare_raw_requests(raw: DataFrame) -> DataFrame:
-    """Attach a recompute-stable row id and the fingerprint of the raw columns."""
+# Raw request columns that field cleaning replaces in place, and where their raw text is kept.
+REPLACED_RAW = {
+    "bbl": "bbl_raw",
+    "borough": "borough_raw",
+    "community_board": "community_board_raw",
+    "incident_zip": "incident_zip_raw",
+    "agency": "agency_raw",
+}
+
+
+def prepare_raw_requests(raw: DataFrame, with_fingerprint: bool = False) -> DataFrame:
+    """Attach a recompute-stable row id (and, when asked, the fingerprint of the raw columns)."""
     raw_columns = [c for c in raw.columns if c not in (ROW_ID, FINGERPRINT)]
     df = raw if ROW_ID in raw.columns else with_row_id(raw, ROW_ID)
-    if FINGERPRINT not in df.columns:
+    if with_fingerprint and FINGERPRINT not in df.columns:
         df = df.withColumn(FINGERPRINT, row_fingerprint(raw_columns))
     return df
 
 
-def tag_request_ids(fields: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def raw_fingerprint(raw_columns: Sequence[str]):
+    """Fingerprint of the raw values, as an expression over the field-cleaned frame (cleaned
+    columns that replaced a raw column are read from its ``*_raw`` copy)."""
+    from civic_analytics.functions.hashing import FIELD_SEPARATOR, NULL_MARKER
+
+    parts = [
+        F.coalesce(F.col(REPLACED_RAW.get(c, c)).cast("string"), F.lit(NULL_MARKER))
+        for c in sorted(c for c in raw_columns if c not in (ROW_ID, FINGERPRINT))
+    ]
+    return F.sha2(F.concat_ws(FIELD_SEPARATOR, *parts), 256)
+
+
+def duplicate_row_ids(
+    valid: DataFrame, order: Column, settings: Settings = DEFAULT_SETTINGS
+) -> tuple[DataFrame, int]:
+    """Row ids of the copies that lose to a smaller fingerprint (or to an identical copy), and
+    how many there are.
+
+    Only request numbers that occur more than once take part. One small job over the narrow
+    (request_id) projection counts rows per number and yields both the size of the repeated
+    numbers and the number of losing copies, which decide how the later joins run. The winner
+    among the repeated rows is picked by ``mark_first_per_key``, which spreads the busiest numbers
+    over several tasks; those numbers are the top of the same counts.
+    """
+    counts = valid.groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"))
+    stats = counts.where(F.col("_n") > 1).agg(
+        F.coalesce(F.sum(F.octet_length("request_id") + 8), F.lit(0)).alias("bytes"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("losers"),
+    ).collect()[0]
+    repeated = counts.where(F.col("_n") > 1).select("request_id")
+    limit = broadcast_limit(valid.sparkSession, settings)
+    if stats["bytes"] <= limit:
+        rows = valid.join(F.broadcast(repeated), "request_id", "left_semi")
+    else:
+        rows = valid.join(repeated, "request_id", "left_semi")
+    hot = (
+        counts.where(F.col("_n") > 1)
+        .orderBy(F.desc("_n"), "request_id")
+        .limit(settings.hot_keys)
+        .select("request_id", F.lit(True).alias("_hot"))
+    )
+    rows = rows.select("request_id", ROW_ID, order.alias("_order"))
+    marked = mark_first_per_key(rows, "request_id", [F.col("_order")], ROW_ID, "_first", settings, hot=hot)
+    return marked.where(~F.col("_first")).select(ROW_ID), int(stats["losers"])
+
+
+def tag_request_ids(
+    fields: DataFrame, settings: Settings = DEFAULT_SETTINGS, raw_columns: Sequence[str] | None = None
+) -> DataFrame:
     """Tag each cleaned request row with ``quality_reason`` for its request number.
 
     Missing and invalid numbers are rejected by status. Among rows sharing a valid number, the
     row with the smallest raw fingerprint is accepted (``quality_reason`` NULL) and every other
     row is a ``duplicate_request_id``; byte-identical copies are interchangeable.
+
+    The wide rows are never shuffled to deduplicate them: the losing copies are found from the
+    repeated numbers only (the fingerprint is computed for those rows alone), and their row ids
+    (8 bytes each, counted beforehand) are attached by a broadcast join when they fit the
+    broadcast limit, else by a shuffle join on the row id, which has no hot key.
     """
+    order = F.col(FINGERPRINT) if FINGERPRINT in fields.columns else raw_fingerprint(raw_columns)
     status = F.col("request_id_status")
     valid = fields.where(status == "valid")
-    marked = mark_first_per_key(valid, "request_id", [FINGERPRINT], ROW_ID, "_accepted", settings)
-    valid = marked.withColumn(
-        "quality_reason", F.when(~F.col("_accepted"), F.lit("duplicate_request_id"))
-    ).drop("_accepted")
+    losers, n_losers = duplicate_row_ids(valid, order, settings)
+    losers = losers.withColumn("_dup", F.lit(True))
+    if n_losers * 16 <= broadcast_limit(fields.sparkSession, settings):
+        valid = valid.join(F.broadcast(losers), ROW_ID, "left")
+    else:
+        valid = valid.join(losers, ROW_ID, "left")
+    valid = valid.withColumn("quality_reason", F.when(F.col("_dup"), F.lit("duplicate_request_id"))).drop("_dup")
     rejected = fields.where(status != "valid").withColumn(
         "quality_reason",
         F.when(status == "missing", F.lit("missing_request_id")).otherwise(F.lit("invalid_request_id")),
@@ -74,14 +141,33 @@ def tag_lifecycle(accepted_ids: DataFrame, as_of: str = SNAPSHOT_AS_OF) -> DataF
     return df.withColumn("quality_reason", F.when(label.isin(*UNUSABLE_CREATED_LABELS), label))
 
 
-def tag_lots(lots: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def lot_lookup_bound_bytes(lots: DataFrame) -> int:
+    """Upper bound, from one pass over the raw register, on the size of anything the lot
+    lookups hold: per row the key and code texts, the longest borough name and 8 bytes for each
+    of the nine attribute values and the key and count."""
+    from civic_analytics.operators.skew import measured_bytes
+
+    longest_name = 13
+    fixed = 8 * 11 + longest_name
+    bound = lots.select(
+        (
+            F.coalesce(F.octet_length("bbl"), F.lit(0))
+            + F.coalesce(F.octet_length("landuse"), F.lit(0))
+            + F.coalesce(F.octet_length("bldgclass"), F.lit(0))
+            + F.lit(fixed)
+        ).alias("b")
+    )
+    return measured_bytes(bound)
+
+
+def tag_lots(lots: DataFrame, settings: Settings = DEFAULT_SETTINGS, broadcast: bool | None = None) -> DataFrame:
     """Clean lots and tag them: 'missing', 'invalid', or 'duplicate_bbl' for every copy of a
     valid key that occurs more than once; NULL when accepted."""
     df = lots if ROW_ID in lots.columns else with_row_id(lots, ROW_ID)
     df = clean_properties(df)
     valid = df.where(F.col("bbl_status") == "valid")
     counts = valid.groupBy("bbl").agg(F.count("*").alias("_copies"))
-    valid = lookup_join(valid, counts, "bbl", salt_by=[ROW_ID], how="inner", settings=settings)
+    valid = lookup_join(valid, counts, "bbl", salt_by=[ROW_ID], how="inner", settings=settings, broadcast=broadcast)
     valid = valid.withColumn(
         "quality_reason", F.when(F.col("_copies") > 1, F.lit("duplicate_bbl"))
     ).drop("_copies")
@@ -99,6 +185,7 @@ def enrich_requests(
     lookup: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
     salt_by: Sequence[str] = ("request_id",),
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Left-join lot attributes as ``lot_*`` columns and mark each request matched or not.
 
@@ -109,7 +196,9 @@ def enrich_requests(
         "bbl", *[F.col(c).alias(f"lot_{c}") for c in LOOKUP_COLUMNS], F.lit(True).alias("_lot_found")
     )
     existing = [c for c in requests.columns if c.startswith("lot_")]
-    joined = lookup_join(requests.drop(*existing), renamed, "bbl", salt_by=list(salt_by), settings=settings)
+    joined = lookup_join(
+        requests.drop(*existing), renamed, "bbl", salt_by=list(salt_by), settings=settings, broadcast=broadcast
+    )
     return joined.withColumn(
         "lot_match_status",
         F.when(F.col("_lot_found"), F.lit("matched")).otherwise(F.lit("unmatched")),

@@ -59,31 +59,37 @@ def with_row_id(df: DataFrame, name: str = "_row_id") -> DataFrame:
 def mark_first_per_key(
     df: DataFrame,
     key: str,
-    order_by: Sequence[str],
+    order_by: Sequence[Column],
     row_id: str,
     flag: str = "is_first",
     settings: Settings = DEFAULT_SETTINGS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Flag exactly one row per non-NULL ``key``: the smallest by ``order_by``, then ``row_id``.
 
-    Cold keys use one window partitioned by key. Rows of the hot keys are spread over
-    ``salt_buckets`` window partitions, and their winner comes from a partial (map-side) min
-    aggregate over those rows only, which is broadcast because it has at most ``hot_keys`` rows.
+    ``order_by`` expressions are evaluated only for keys that occur more than once, so an
+    expensive ordering (a cryptographic fingerprint) costs nothing for the many unique keys.
+    Cold keys use one window partitioned by key, with a per-key count computed in the same
+    partition. Rows of the hot keys are spread over ``salt_buckets`` window partitions, and their
+    winner comes from a partial (map-side) min aggregate over those rows only, which is broadcast
+    because it has at most ``hot_keys`` rows. ``hot`` may pass those keys in (with ``_hot``) when
+    the caller already counted rows per key.
     """
-    order = [*order_by, row_id]
-    hot = hot_keys(df, key, settings.hot_keys)
-    hot_best = (
-        df.join(F.broadcast(hot), key, "left_semi")
-        .groupBy(key)
-        .agg(F.min(F.struct(*order)).alias("_best"))
-    )
+    names = [f"_ord{i}" for i in range(len(order_by))]
+    ordered = F.struct(*[e.alias(n) for e, n in zip(order_by, names)], F.col(row_id))
+    if hot is None:
+        hot = hot_keys(df, key, settings.hot_keys)
+    hot_best = df.join(F.broadcast(hot), key, "left_semi").groupBy(key).agg(F.min(ordered).alias("_best"))
     marked = df.join(F.broadcast(hot_best), key, "left")
     is_hot = F.col("_best").isNotNull()
     marked = marked.withColumn(SALT, F.when(is_hot, F.pmod(F.col(row_id), F.lit(settings.salt_buckets))).otherwise(0))
-    w = Window.partitionBy(key, SALT).orderBy(*order)
-    marked = marked.withColumn("_rn", F.row_number().over(w))
-    first = F.when(is_hot, F.struct(*order) == F.col("_best")).otherwise(F.col("_rn") == 1)
-    return marked.withColumn(flag, first).drop("_best", SALT, "_rn")
+    part = Window.partitionBy(key, SALT)
+    marked = marked.withColumn("_copies", F.count(F.lit(1)).over(part))
+    repeated = ~is_hot & (F.col("_copies") > 1)
+    marked = marked.withColumns({n: F.when(repeated, e) for e, n in zip(order_by, names)})
+    marked = marked.withColumn("_rn", F.row_number().over(part.orderBy(*names, row_id)))
+    first = F.when(is_hot, ordered == F.col("_best")).otherwise(F.col("_rn") == 1)
+    return marked.withColumn(flag, first).drop("_best", SALT, "_rn", "_copies", *names)
 
 
 def measured_bytes(df: DataFrame) -> int:
@@ -120,16 +126,20 @@ def lookup_join(
     salt_by: Sequence[str],
     how: str = "left",
     settings: Settings = DEFAULT_SETTINGS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Join a large, possibly skewed ``fact`` to a ``lookup`` with at most one row per key.
 
-    The lookup is broadcast when its measured size is within the broadcast limit. Otherwise the
+    The lookup is broadcast when its measured size is within the broadcast limit (or when the
+    caller passes ``broadcast=True`` after measuring an upper bound itself). Otherwise the
     join shuffles on (key, salt): fact rows of hot keys and of NULL keys get a salt derived from
     ``salt_by``, and the lookup rows of hot keys are replicated once per salt.
     """
     keys = _keys(key)
     spark = fact.sparkSession
-    if measured_bytes(lookup) <= broadcast_limit(spark, settings):
+    if broadcast is None:
+        broadcast = measured_bytes(lookup) <= broadcast_limit(spark, settings)
+    if broadcast:
         return fact.join(F.broadcast(lookup), keys, how)
     buckets = settings.salt_buckets
     hot = hot_keys(fact, keys, settings.hot_keys)

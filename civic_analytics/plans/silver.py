@@ -65,7 +65,7 @@ class SilverFrames:
 
     @cached_property
     def id_tagged(self) -> DataFrame:
-        return Q.tag_request_ids(self.fields, self.settings)
+        return Q.tag_request_ids(self.fields, self.settings, self.raw_requests.columns)
 
     @property
     def accepted_ids(self) -> DataFrame:
@@ -79,9 +79,17 @@ class SilverFrames:
     def accepted(self) -> DataFrame:
         return self.lifecycle_tagged.where(F.col("quality_reason").isNull())
 
+    @cached_property
+    def lots_broadcastable(self) -> bool:
+        """One measurement of the raw register decides both lot joins (a bound on each lookup)."""
+        from civic_analytics.operators.skew import broadcast_limit
+
+        limit = broadcast_limit(self.raw_lots.sparkSession, self.settings)
+        return Q.lot_lookup_bound_bytes(self.raw_lots) <= limit
+
     @cached_property
     def lots_tagged(self) -> DataFrame:
-        return Q.tag_lots(self.raw_lots, self.settings)
+        return Q.tag_lots(self.raw_lots, self.settings, self.lots_broadcastable)
 
     @cached_property
     def lookup(self) -> DataFrame:
@@ -89,7 +97,7 @@ class SilverFrames:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return Q.enrich_requests(self.accepted, self.lookup, self.settings)
+        return Q.enrich_requests(self.accepted, self.lookup, self.settings, broadcast=self.lots_broadcastable)
 
     @property
     def silver(self) -> DataFrame:
@@ -136,9 +144,9 @@ def run_silver(
     """Clean, quarantine, join and publish the cleaned request table under ``output_dir``.
 
     The id-tagged requests, the tagged lots and the lifecycle-tagged requests are written once to
-    a staging folder and read back, so every split, the gate and the final write read those tables
-    instead of recomputing the raw scan, the fingerprints and the deduplication window; this also
-    cuts the lineage, so a lost executor recomputes from staged Parquet. The gate runs before
+    a staging folder and read back, so every split, the gate and the final write read those tables instead of recomputing the raw
+    scan, the fingerprints and the deduplication window; this also cuts the lineage, so a lost
+    executor recomputes from staged Parquet. The gate runs before
     anything is published; a failure raises and leaves no Silver or quarantine table. Rerunning
     replaces every output.
     """
@@ -147,20 +155,22 @@ def run_silver(
     require_columns(raw_lots, REQUIRED_LOT_COLUMNS, "lot register")
 
     prepared = Q.prepare_raw_requests(raw_requests)
-    id_tagged_lazy = Q.tag_request_ids(clean_request_fields(prepared), settings)
+    id_tagged_lazy = Q.tag_request_ids(clean_request_fields(prepared), settings, raw_requests.columns)
     sinks.write_table(id_tagged_lazy, os.path.join(stage, "request_ids"))
     id_tagged = sinks.read_back(spark, os.path.join(stage, "request_ids"))
 
-    sinks.write_table(Q.tag_lots(raw_lots, settings), os.path.join(stage, "lots"))
+    frames = SilverFrames(raw_requests, raw_lots, settings)
+    sinks.write_table(Q.tag_lots(raw_lots, settings, frames.lots_broadcastable), os.path.join(stage, "lots"))
     lots_tagged = sinks.read_back(spark, os.path.join(stage, "lots"))
 
+    # staged too: the gate, the quarantine and Silver each read it, and the rules cost a projection
     accepted_ids = id_tagged.where(F.col("quality_reason").isNull())
-    lifecycle_tagged = Q.tag_lifecycle(accepted_ids, settings.as_of)
-    sinks.write_table(lifecycle_tagged, os.path.join(stage, "lifecycle"))
+    sinks.write_table(Q.tag_lifecycle(accepted_ids, settings.as_of), os.path.join(stage, "lifecycle"))
     lifecycle_tagged = sinks.read_back(spark, os.path.join(stage, "lifecycle"))
-
     accepted = lifecycle_tagged.where(F.col("quality_reason").isNull())
-    enriched = Q.enrich_requests(accepted, Q.property_lookup(lots_tagged), settings).drop(*INTERNAL)
+    enriched = Q.enrich_requests(
+        accepted, Q.property_lookup(lots_tagged), settings, broadcast=frames.lots_broadcastable
+    ).drop(*INTERNAL)
     # the gate reads the staged tables, so checking it before the write costs one lookup join
     gate = Q.assert_gate(Q.silver_gate(accepted, enriched))
 

@@ -32,7 +32,7 @@ CANDIDATE_FIELDS = ("accepted", "borough", "community_board", "request_year", "r
 
 def best_copies(raw_batch: DataFrame, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """One row per valid request number in the batch: its smallest-fingerprint copy's attributes."""
-    fields = clean_request_fields(Q.prepare_raw_requests(raw_batch)).where(F.col("request_id_status") == "valid")
+    fields = clean_request_fields(Q.prepare_raw_requests(raw_batch, with_fingerprint=True)).where(F.col("request_id_status") == "valid")
     lc = clean_request_lifecycle(fields, as_of)
     cand = F.struct(
         F.col(Q.FINGERPRINT).alias("fp"),

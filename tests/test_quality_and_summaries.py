@@ -4,6 +4,7 @@ import dataclasses
 import datetime as dt
 
 from builders import lots, requests
+from pyspark.sql import functions as F
 
 from civic_analytics.config import DEFAULT_SETTINGS
 from civic_analytics.operators import summaries as G
@@ -53,7 +54,7 @@ def test_lot_duplicates_and_matching(spark):
 
 def test_mark_first_per_key_on_a_hot_key(spark):
     df = spark.createDataFrame([("k", f"{i % 7:03d}") for i in range(200)] + [("c", "b"), ("c", "a")], "key string, v string")
-    marked = mark_first_per_key(with_row_id(df.repartition(5)), "key", ["v"], "_row_id", "first", SKEWED)
+    marked = mark_first_per_key(with_row_id(df.repartition(5)), "key", [F.col("v")], "_row_id", "first", SKEWED)
     firsts = sorted((r["key"], r["v"]) for r in marked.where("first").collect())
     assert firsts == [("c", "a"), ("k", "000")]
 
@@ -155,3 +156,27 @@ def test_no_python_udfs_or_cartesian_products(spark, sf001):
     for df in (g.property_peer_comparison, g.property_repeat_summary, g.demand_by_complaint_borough):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_hot_duplicate_number_keeps_the_smallest_fingerprint(spark):
+    import hashlib
+
+    from builders import BASE_REQUEST, REQUEST_COLUMNS
+
+    changes = [{"unique_key": "9", "status": f"S{i % 37}", "closed_date": None if i % 5 else "n/a"} for i in range(300)]
+    changes += [{"unique_key": str(100 + i)} for i in range(50)]
+    df = requests(spark, changes).repartition(6)
+
+    def fingerprint(ch):
+        row = dict(BASE_REQUEST)
+        row.update(ch)
+        return hashlib.sha256(
+            "\u001f".join("\u001e" if row.get(c) is None else row[c] for c in sorted(REQUEST_COLUMNS)).encode()
+        ).hexdigest()
+
+    best = min((fingerprint(ch), ch["status"]) for ch in changes if ch["unique_key"] == "9")[1]
+    for settings in (DEFAULT_SETTINGS, SKEWED):
+        f = frames_from(df, lots(spark, [{}]), settings)
+        kept = f.accepted_ids.where("request_id = '9'").select("status").collect()
+        assert [r["status"] for r in kept] == [best]
+        assert f.id_tagged.where("quality_reason = 'duplicate_request_id'").count() == 299
