@@ -98,8 +98,24 @@ def duplicate_row_ids(
     return marked.where(~F.col("_first")).select(ROW_ID), int(stats["losers"])
 
 
+def stable_row_ids(df: DataFrame) -> bool:
+    """True when ``df`` reads files or local rows through row-wise operators only.
+
+    Row ids attached to such a frame (``with_row_id``) are reproduced exactly by every
+    recomputation, so two plan branches over it agree on them. Anything that moves rows between
+    partitions first (a repartition, join, aggregate, sort or sample) makes the ids depend on
+    arrival order.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    moving = ("Repartition", "Join", "Aggregate", "Window", "Sort ", "Sample", "Union", "Distinct", "Expand")
+    return not any(f"- {m}" in plan or plan.startswith(m) for m in moving)
+
+
 def tag_request_ids(
-    fields: DataFrame, settings: Settings = DEFAULT_SETTINGS, raw_columns: Sequence[str] | None = None
+    fields: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+    raw_columns: Sequence[str] | None = None,
+    stable_ids: bool | None = None,
 ) -> DataFrame:
     """Tag each cleaned request row with ``quality_reason`` for its request number.
 
@@ -110,11 +126,26 @@ def tag_request_ids(
     The wide rows are never shuffled to deduplicate them: the losing copies are found from the
     repeated numbers only (the fingerprint is computed for those rows alone), and their row ids
     (8 bytes each, counted beforehand) are attached by a broadcast join when they fit the
-    broadcast limit, else by a shuffle join on the row id, which has no hot key.
+    broadcast limit, else by a shuffle join on the row id, which has no hot key. That join needs
+    row ids that every recomputation reproduces (``stable_ids``, decided by ``stable_row_ids``
+    on the raw frame); otherwise one salted window over all valid rows ranks them in a single
+    plan branch.
     """
     order = F.col(FINGERPRINT) if FINGERPRINT in fields.columns else raw_fingerprint(raw_columns)
     status = F.col("request_id_status")
     valid = fields.where(status == "valid")
+    if stable_ids is None:
+        stable_ids = stable_row_ids(fields)
+    if not stable_ids:
+        marked = mark_first_per_key(valid, "request_id", [order], ROW_ID, "_accepted", settings)
+        valid = marked.withColumn(
+            "quality_reason", F.when(~F.col("_accepted"), F.lit("duplicate_request_id"))
+        ).drop("_accepted")
+        rejected = fields.where(status != "valid").withColumn(
+            "quality_reason",
+            F.when(status == "missing", F.lit("missing_request_id")).otherwise(F.lit("invalid_request_id")),
+        )
+        return valid.unionByName(rejected)
     losers, n_losers = duplicate_row_ids(valid, order, settings)
     losers = losers.withColumn("_dup", F.lit(True))
     if n_losers * 16 <= broadcast_limit(fields.sparkSession, settings):

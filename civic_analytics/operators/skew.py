@@ -67,29 +67,25 @@ def mark_first_per_key(
 ) -> DataFrame:
     """Flag exactly one row per non-NULL ``key``: the smallest by ``order_by``, then ``row_id``.
 
-    ``order_by`` expressions are evaluated only for keys that occur more than once, so an
-    expensive ordering (a cryptographic fingerprint) costs nothing for the many unique keys.
-    Cold keys use one window partitioned by key, with a per-key count computed in the same
-    partition. Rows of the hot keys are spread over ``salt_buckets`` window partitions, and their
-    winner comes from a partial (map-side) min aggregate over those rows only, which is broadcast
-    because it has at most ``hot_keys`` rows. ``hot`` may pass those keys in (with ``_hot``) when
-    the caller already counted rows per key.
+    Two windows in one chain, so the row ids are read once and never compared across plan
+    branches. Rows of the ``hot_keys`` busiest keys get a salt from their row id and are ranked
+    within (key, salt) over ``salt_buckets`` tasks; other keys have salt 0. Then the first row of
+    each (key, salt) group moves to group -1 of its key, where the second window ranks at most
+    ``salt_buckets`` rows per key and keeps the overall first. ``hot`` may pass the busiest keys
+    in (flagged ``_hot``) when the caller already counted rows per key.
     """
     names = [f"_ord{i}" for i in range(len(order_by))]
-    ordered = F.struct(*[e.alias(n) for e, n in zip(order_by, names)], F.col(row_id))
     if hot is None:
         hot = hot_keys(df, key, settings.hot_keys)
-    hot_best = df.join(F.broadcast(hot), key, "left_semi").groupBy(key).agg(F.min(ordered).alias("_best"))
-    marked = df.join(F.broadcast(hot_best), key, "left")
-    is_hot = F.col("_best").isNotNull()
+    marked = df.withColumns({n: e for e, n in zip(order_by, names)}).join(F.broadcast(hot), key, "left")
+    is_hot = F.coalesce(F.col(HOT), F.lit(False))
     marked = marked.withColumn(SALT, F.when(is_hot, F.pmod(F.col(row_id), F.lit(settings.salt_buckets))).otherwise(0))
-    part = Window.partitionBy(key, SALT)
-    marked = marked.withColumn("_copies", F.count(F.lit(1)).over(part))
-    repeated = ~is_hot & (F.col("_copies") > 1)
-    marked = marked.withColumns({n: F.when(repeated, e) for e, n in zip(order_by, names)})
-    marked = marked.withColumn("_rn", F.row_number().over(part.orderBy(*names, row_id)))
-    first = F.when(is_hot, ordered == F.col("_best")).otherwise(F.col("_rn") == 1)
-    return marked.withColumn(flag, first).drop("_best", SALT, "_rn", "_copies", *names)
+    order = [*names, row_id]
+    marked = marked.withColumn("_rn", F.row_number().over(Window.partitionBy(key, SALT).orderBy(*order)))
+    marked = marked.withColumn("_grp", F.when(F.col("_rn") == 1, F.lit(-1)).otherwise(F.col(SALT)))
+    marked = marked.withColumn("_rn2", F.row_number().over(Window.partitionBy(key, "_grp").orderBy(*order)))
+    first = (F.col("_rn") == 1) & (F.col("_rn2") == 1)
+    return marked.withColumn(flag, first).drop(HOT, SALT, "_rn", "_grp", "_rn2", *names)
 
 
 def measured_bytes(df: DataFrame) -> int:

@@ -1,6 +1,8 @@
 """Quarantine, deduplication, the lot join and the summary rules on hand-built rows."""
 
 import dataclasses
+
+import pytest
 import datetime as dt
 
 from builders import lots, requests
@@ -158,14 +160,16 @@ def test_no_python_udfs_or_cartesian_products(spark, sf001):
         assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_hot_duplicate_number_keeps_the_smallest_fingerprint(spark):
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_hot_duplicate_number_keeps_the_smallest_fingerprint(spark, shuffled):
     import hashlib
 
     from builders import BASE_REQUEST, REQUEST_COLUMNS
 
     changes = [{"unique_key": "9", "status": f"S{i % 37}", "closed_date": None if i % 5 else "n/a"} for i in range(300)]
     changes += [{"unique_key": str(100 + i)} for i in range(50)]
-    df = requests(spark, changes).repartition(6)
+    df = requests(spark, changes)
+    df = df.repartition(6) if shuffled else df
 
     def fingerprint(ch):
         row = dict(BASE_REQUEST)
