@@ -6,7 +6,7 @@ Every value here is a plain default that callers may override by passing a diffe
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # The snapshot instant of the request export: times after it are "in the future".
 SNAPSHOT_AS_OF = "2026-10-12 23:59:59"
@@ -168,7 +168,10 @@ class Settings:
     hot_keys: int = 64
     salt_buckets: int = 32
     broadcast_max_bytes: int | None = None
-    extra: dict = field(default_factory=dict)
+    # Above this estimated input size, request numbers are deduplicated without shuffling the
+    # wide rows (losing copies are found among repeated numbers and joined back by row id);
+    # below it one salted window over all rows is cheaper because it runs fewer jobs.
+    shuffle_free_dedupe_min_bytes: int = 8 << 30
 
 
 DEFAULT_SETTINGS = Settings()

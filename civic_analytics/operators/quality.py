@@ -98,6 +98,11 @@ def duplicate_row_ids(
     return marked.where(~F.col("_first")).select(ROW_ID), int(stats["losers"])
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes; no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def stable_row_ids(df: DataFrame) -> bool:
     """True when ``df`` reads files or local rows through row-wise operators only.
 
@@ -128,15 +133,16 @@ def tag_request_ids(
     (8 bytes each, counted beforehand) are attached by a broadcast join when they fit the
     broadcast limit, else by a shuffle join on the row id, which has no hot key. That join needs
     row ids that every recomputation reproduces (``stable_ids``, decided by ``stable_row_ids``
-    on the raw frame); otherwise one salted window over all valid rows ranks them in a single
-    plan branch.
+    on the raw frame). Below ``settings.shuffle_free_dedupe_min_bytes`` of estimated input, or
+    without stable ids, one salted window over all valid rows ranks them in a single plan branch
+    instead: one shuffle, fewer jobs.
     """
     order = F.col(FINGERPRINT) if FINGERPRINT in fields.columns else raw_fingerprint(raw_columns)
     status = F.col("request_id_status")
     valid = fields.where(status == "valid")
     if stable_ids is None:
         stable_ids = stable_row_ids(fields)
-    if not stable_ids:
+    if not stable_ids or estimated_bytes(fields) < settings.shuffle_free_dedupe_min_bytes:
         marked = mark_first_per_key(valid, "request_id", [order], ROW_ID, "_accepted", settings)
         valid = marked.withColumn(
             "quality_reason", F.when(~F.col("_accepted"), F.lit("duplicate_request_id"))

@@ -16,6 +16,9 @@ from civic_analytics.plans.silver import frames_from
 
 # Forces the salted and hot-key paths even on tiny inputs.
 SKEWED = dataclasses.replace(DEFAULT_SETTINGS, hot_keys=2, salt_buckets=4, broadcast_max_bytes=0)
+# Forces the deduplication that joins losing row ids back instead of ranking every row.
+SHUFFLE_FREE = dataclasses.replace(DEFAULT_SETTINGS, shuffle_free_dedupe_min_bytes=0)
+SHUFFLE_FREE_SKEWED = dataclasses.replace(SKEWED, shuffle_free_dedupe_min_bytes=0)
 
 
 def test_duplicates_keep_one_whatever_the_order(spark):
@@ -23,14 +26,15 @@ def test_duplicates_keep_one_whatever_the_order(spark):
             {"unique_key": "5", "status": "Closed"}, {"unique_key": "6"}]
     a = frames_from(requests(spark, rows), lots(spark, [{}]))
     b = frames_from(requests(spark, list(reversed(rows))).repartition(3), lots(spark, [{}]), SKEWED)
-    for f in (a, b):
+    c = frames_from(requests(spark, list(reversed(rows))), lots(spark, [{}]), SHUFFLE_FREE_SKEWED)
+    for f in (a, b, c):
         tagged = f.id_tagged.select("request_id", "quality_reason", "status").collect()
         assert sum(1 for r in tagged if r["request_id"] == "5" and r["quality_reason"] is None) == 1
         assert sum(1 for r in tagged if r["quality_reason"] == "duplicate_request_id") == 2
     def winner(f):
         return [r["status"] for r in f.accepted_ids.where("request_id = '5'").collect()]
 
-    assert winner(a) == winner(b)
+    assert winner(a) == winner(b) == winner(c)
 
 
 def test_lot_duplicates_and_matching(spark):
@@ -179,7 +183,7 @@ def test_hot_duplicate_number_keeps_the_smallest_fingerprint(spark, shuffled):
         ).hexdigest()
 
     best = min((fingerprint(ch), ch["status"]) for ch in changes if ch["unique_key"] == "9")[1]
-    for settings in (DEFAULT_SETTINGS, SKEWED):
+    for settings in (DEFAULT_SETTINGS, SKEWED, SHUFFLE_FREE, SHUFFLE_FREE_SKEWED):
         f = frames_from(df, lots(spark, [{}]), settings)
         kept = f.accepted_ids.where("request_id = '9'").select("status").collect()
         assert [r["status"] for r in kept] == [best]
