@@ -938,8 +938,31 @@ FROM g_per_borough b LEFT JOIN g_borough_resolution r ON b.borough IS NOT DISTIN
 }
 
 
+# ------------------------------------------------------------------ streams (their final state)
+
+LATEST_REVISIONS = f"""WITH r AS (
+  SELECT *, NULLIF(TRIM(unique_key, ' '), '') AS key FROM request_revisions
+), k AS (SELECT * FROM r WHERE key IS NOT NULL),
+latest AS (
+  SELECT key, arg_max(revision_id, (exported_at, revision_id)) AS revision_id, max(exported_at) AS exported_at,
+    arg_max_null(status, (exported_at, revision_id)) AS status_text,
+    arg_max_null(closed_date, (exported_at, revision_id)) AS closed_text,
+    count(DISTINCT revision_id) AS revisions
+  FROM k GROUP BY key
+), cleaned AS (SELECT *, NULLIF(TRIM(status_text, ' '), '') AS status_raw FROM latest)
+SELECT key AS unique_key, revision_id, exported_at, {STATUS_CASE} AS status,
+  {_parse("NULLIF(TRIM(closed_text, ' '), '')")} AS closed_at, revisions
+FROM cleaned"""
+
+STREAM_SQL = {
+    "stream_demand_by_area_month": DEMAND_BY_AREA_MONTH,
+    "stream_request_revisions": LATEST_REVISIONS,
+}
+
+
 REFERENCE_SQL = {
     **RULE_SQL,
+    **STREAM_SQL,
     **PROFILE_SQL,
     **REPORT_SQL,
     "demand_by_area_month": DEMAND_BY_AREA_MONTH,
