@@ -954,7 +954,49 @@ SELECT key AS unique_key, revision_id, exported_at, {STATUS_CASE} AS status,
   {_parse("NULLIF(TRIM(closed_text, ' '), '')")} AS closed_at, revisions
 FROM cleaned"""
 
+def _relifecycle(source: str, as_of: str) -> str:
+    """The lifecycle CTE chain over ``source`` against another instant, as CTEs u_lc0 .. u_lifecycle."""
+    start = FIELDS_CTE.index("lc0 AS (")
+    end = FIELDS_CTE.index("accepted_ids AS (")
+    chain = FIELDS_CTE[start:end].rstrip().rstrip(",")
+    for name in ("lifecycle", "lc3", "lc2", "lc1", "lc0"):
+        chain = chain.replace(f"{name} AS (", f"u_{name} AS (").replace(f"FROM {name}\n", f"FROM u_{name}\n")
+    chain = chain.replace("FROM fields\n", f"FROM {source}\n").replace(AS_OF, f"TIMESTAMP '{as_of}'")
+    return chain
+
+
+UPSERT_REQUEST_REVISIONS = _with(
+    """,
+rev AS (
+  SELECT NULLIF(TRIM(unique_key, ' '), '') AS key, revision_id, exported_at, status, closed_date, agency
+  FROM request_revisions
+),
+latest AS (
+  SELECT key, arg_max(revision_id, (exported_at, revision_id)) AS r_id,
+    arg_max_null(status, (exported_at, revision_id)) AS r_status,
+    arg_max_null(closed_date, (exported_at, revision_id)) AS r_closed,
+    arg_max_null(agency, (exported_at, revision_id)) AS r_agency
+  FROM rev WHERE key IS NOT NULL GROUP BY key
+),
+merged AS (
+  SELECT a.request_id, a.request_id_status, a.fp, a.request_id_raw, a.created_date,
+    CASE WHEN l.key IS NOT NULL THEN l.r_status ELSE a.status END AS status,
+    CASE WHEN l.key IS NOT NULL THEN l.r_closed ELSE a.closed_date END AS closed_date,
+    CASE WHEN l.key IS NOT NULL THEN l.r_agency ELSE a.agency END AS agency,
+    l.r_id AS applied_revision_id
+  FROM accepted a LEFT JOIN latest l ON a.request_id = l.key
+),
+"""
+    + _relifecycle("merged", "2026-12-31 23:59:59")
+    + """
+SELECT request_id, status_c AS status, closed_at, NULLIF(UPPER(TRIM(agency, ' ')), '') AS agency, resolution_hours,
+  lifecycle_quality_status, applied_revision_id
+FROM u_lifecycle"""
+)
+
+
 STREAM_SQL = {
+    "upsert_request_revisions": UPSERT_REQUEST_REVISIONS,
     "stream_demand_by_area_month": DEMAND_BY_AREA_MONTH,
     "stream_request_revisions": LATEST_REVISIONS,
 }
