@@ -21,6 +21,12 @@ def row_fingerprint(columns: Iterable[str]) -> Column:
     return F.sha2(F.concat_ws(FIELD_SEPARATOR, *parts), 256)
 
 
+def row_digest(columns: Iterable[str]) -> Column:
+    """MD5 hex of the values joined as in ``row_fingerprint``; for telling rows apart cheaply."""
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit(NULL_MARKER)) for c in sorted(columns)]
+    return F.md5(F.concat_ws(FIELD_SEPARATOR, *parts))
+
+
 def md5_bucket(value: Column | str, buckets: int = 100) -> Column:
     """First 8 hex digits of the MD5 of the text, as an unsigned integer, modulo ``buckets``."""
     v = F.col(value) if isinstance(value, str) else value

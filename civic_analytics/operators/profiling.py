@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civic_analytics.functions import requests as R
-from civic_analytics.functions.hashing import row_fingerprint
+from civic_analytics.functions.hashing import row_digest
 from civic_analytics.functions.lifecycle import normalize_status
 from civic_analytics.functions.text import full_match, is_blank, signed_integer, trimmed, when_chain, without_commas
 from civic_analytics.functions.timestamps import parse_request_time
@@ -105,8 +105,12 @@ def extreme_rows(raw: DataFrame, n: int = 10) -> DataFrame:
 
 
 def duplicate_keys(df: DataFrame, key: str, source: str) -> DataFrame:
-    """Trimmed non-blank key values found in more than one row, with how many distinct rows."""
-    fp = row_fingerprint(df.columns)
+    """Trimmed non-blank key values found in more than one row, with how many distinct rows.
+
+    Distinct rows are counted on a 128-bit MD5 of the joined raw values (NULL marked apart from
+    empty text): enough to tell rows apart, and much cheaper per row than a SHA-256 digest.
+    """
+    fp = row_digest(df.columns)
     return (
         df.where(~is_blank(key))
         .groupBy(trimmed(key).alias("key_value"))
