@@ -1002,8 +1002,43 @@ STREAM_SQL = {
 }
 
 
+# ------------------------------------------------------------------ published table counts
+
+_GOLD_COUNT_SOURCES = {
+    "demand_by_area_month": "g_demand",
+    "demand_by_complaint_borough": "g_by_complaint",
+    "resolution_by_agency_complaint": "g_res_agency",
+    "resolution_by_borough_month": "g_res_borough",
+    "property_profile": "profile_full",
+    "property_repeat_problems": "repeats",
+    "property_repeat_summary": "g_summary",
+    "property_peer_comparison": "g_peers",
+    "property_type_variety": "g_variety",
+}
+
+_GOLD_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM {cte}" for name, cte in _GOLD_COUNT_SOURCES.items()
+)
+
+JOB_SQL = {
+    "build_gold": _report(_GOLD_COUNTS),
+    "gold_table_counts": _report("SELECT 'requests' AS table_name, count(*) AS rows FROM silver\nUNION ALL\n" + _GOLD_COUNTS),
+    "gold_sql_views": _report(_GOLD_COUNTS.replace("AS table_name", "AS view_name")),
+    "refresh_all": _report(
+        "SELECT 'silver' AS layer, 'requests' AS table_name, count(*) AS rows FROM silver\nUNION ALL\n"
+        "SELECT 'quarantine', 'request_fields', count(*) FROM lifecycle "
+        "WHERE request_id_status <> 'valid' OR copy_rank > 1\nUNION ALL\n"
+        "SELECT 'quarantine', 'request_lifecycle', count(*) FROM accepted_ids WHERE lifecycle_quality_status IN "
+        "('missing_created_at', 'invalid_created_at', 'created_at_before_1900', 'future_created_at')\nUNION ALL\n"
+        "SELECT 'quarantine', 'lots', count(*) FROM lots_tagged WHERE quality_reason IS NOT NULL\nUNION ALL\n"
+        + _GOLD_COUNTS.replace("SELECT '", "SELECT 'gold' AS layer, '")
+    ),
+}
+
+
 REFERENCE_SQL = {
     **RULE_SQL,
+    **JOB_SQL,
     **STREAM_SQL,
     **PROFILE_SQL,
     **REPORT_SQL,
