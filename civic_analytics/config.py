@@ -1,7 +1,7 @@
 """Frozen settings shared by the cleaning rules, the summaries and the jobs.
 
 Every value here is a plain default that callers may override by passing a different
-``Settings`` instance; nothing reads the wall clock, so a run is judged against one instant.
+``Settings`` instance; nothing reads the wall clock, so every row of a run is compared with one fixed instant.
 """
 
 from __future__ import annotations
