@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civic_analytics.llm import decontamination, packing, quality, secret_scan, simhash
+from civic_analytics.llm import chat, decontamination, licenses, packing, quality, secret_scan, simhash, url_rules
+
+#: Whole top-level domains and the languages that are (not) wanted from them.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +53,19 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every tokenised document lies in the training sequences."""
     return packing.pack(table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL may be crawled, and the rule that says so."""
+    rules = spark.createDataFrame(URL_RULES, "action string, host string, path string")
+    return url_rules.judge(table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return licenses.recognised(table(spark, data_dir, "documents"))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every turn of the conversations, repaired and rendered for training."""
+    return chat.repair(table(spark, data_dir, "conversations"))

@@ -120,7 +120,8 @@ def near_duplicates(
     first = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     placed = placed.join(first, "component").select("fingerprint", "component_id")
     named = distinct.join(placed, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
-    return printed.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    # staged, so that the last join has a shuffle on both sides and can split a fingerprint that many documents share
+    return printed.join(staged(named), "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
