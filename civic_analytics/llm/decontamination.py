@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civic_analytics.llm.staging import free_name, staged
+from civic_analytics.llm.staging import drop_ids, staged
 from civic_analytics.llm.words import MULTIPLIER, shingle_hashes, texts, word_hashes
 
 SEED_WORDS = 5
@@ -176,5 +176,4 @@ def contaminated(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents that give no test item away, columns unchanged; rows without an id stay."""
-    bad = contaminated(docs, benchmark, id_col).select(F.col(id_col).alias(free_name(docs, "bad"))).distinct()
-    return docs.join(bad, docs[id_col] == bad[bad.columns[0]], "left_anti")
+    return drop_ids(docs, contaminated(docs, benchmark, id_col).select(id_col).distinct(), id_col)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civic_analytics.llm.staging import free_name, staged
+from civic_analytics.llm.staging import drop_ids, keep_ids, staged
 from civic_analytics.llm.words import texts
 
 ORDER = 4
@@ -203,7 +203,7 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", te
     """
     trusted_ids = trusted_ids.select(F.col(trusted_ids.columns[0]).alias("id")).where("id IS NOT NULL").distinct()
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("id IS NOT NULL")
-    model = train(named.join(trusted_ids, "id", "left_semi"))
+    model = train(keep_ids(named, trusted_ids, "id"))
     scored = log_probabilities(named, model, "id")
     languages = named.groupBy("id").agg(F.min("lang").alias("lang"))
     scored = staged(scored.join(languages, "id").join(trusted_ids.withColumn("trusted", F.lit(True)), "id", "left"))
@@ -214,7 +214,8 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", te
     limit = quantiles[0] + SPREAD * (quantiles[1] - quantiles[0])
     overall = base.agg(limit).first()[0]
     by_language = base.where("lang IS NOT NULL").groupBy("lang").agg(limit.alias("own_limit"))
-    judged = scored.join(by_language, "lang", "left").withColumns({"entropy": entropy, "limit": F.coalesce("own_limit", F.lit(overall))})
+    # one row per language code, so small enough to broadcast for any corpus
+    judged = scored.join(F.broadcast(by_language), "lang", "left").withColumns({"entropy": entropy, "limit": F.coalesce("own_limit", F.lit(overall))})
     accepted = (F.col("symbols") > 0) & F.coalesce(F.col("entropy") <= F.col("limit"), F.lit(True))
     perplexity = F.when(F.col("symbols") > 0, F.exp(-F.col("log_p") / F.col("symbols")))
     return judged.select(F.col("id").alias(id_col), F.col("lang").alias(lang_col), perplexity.alias("perplexity"), F.exp("limit").alias("threshold"), accepted.alias("accepted"))
@@ -223,5 +224,4 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", te
 def keep_accepted(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents that :func:`classify` accepts, columns unchanged; rows without an id stay."""
     verdicts = classify(docs, trusted_ids, id_col)
-    rejected = verdicts.where("NOT accepted").select(F.col(id_col).alias(free_name(docs, "rejected")))
-    return docs.join(rejected, docs[id_col] == rejected[rejected.columns[0]], "left_anti")
+    return drop_ids(docs, verdicts.where("NOT accepted").select(id_col), id_col)

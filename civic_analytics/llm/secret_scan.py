@@ -153,4 +153,5 @@ def redact(docs: DataFrame, model: PipelineModel, dictionary: list[str], id_col:
     key, secrets = free_name(docs, "found_in"), free_name(docs, "secrets")
     found = found.groupBy(F.col(id_col).alias(key)).agg(F.sort_array(F.collect_set("value"), asc=False).alias(secrets))
     clean = F.aggregate(secrets, F.col(text_col), lambda text, secret: F.replace(text, secret, F.lit(REDACTED)))
-    return docs.join(found, docs[id_col] == found[key], "left").withColumn(text_col, F.when(F.col(secrets).isNull(), F.col(text_col)).otherwise(clean)).select(*docs.columns)
+    # documents with secrets grow with the corpus, so they are merged and never broadcast
+    return docs.join(found.hint("merge"), docs[id_col] == found[key], "left").withColumn(text_col, F.when(F.col(secrets).isNull(), F.col(text_col)).otherwise(clean)).select(*docs.columns)

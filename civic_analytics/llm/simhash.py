@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civic_analytics.llm.components import connected_components
-from civic_analytics.llm.staging import free_name, staged
+from civic_analytics.llm.staging import free_name, keep_ids, staged
 from civic_analytics.llm.words import texts
 
 SHINGLE_WORDS = 3
@@ -130,8 +130,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Columns stay as they are. Of rows that repeat an id one stays; rows without an id all stay.
     """
     groups = near_duplicates(docs, id_col, text_col)
-    first = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias(free_name(docs, "first")))
-    kept = docs.join(first, docs[id_col] == first[first.columns[0]], "left_semi")
+    kept = keep_ids(docs, groups.where(F.col(id_col) == F.col("component_id")).select(id_col), id_col)
     copy = free_name(docs, "copy")
     kept = kept.withColumn(copy, F.row_number().over(Window.partitionBy(id_col).orderBy(id_col))).where(F.col(copy) == 1).drop(copy)
     return kept.unionByName(docs.where(F.col(id_col).isNull()))

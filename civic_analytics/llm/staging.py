@@ -1,8 +1,9 @@
-"""Cutting a plan's lineage with a table in the cluster's shared folder."""
+"""Steps that the operators on documents share: stored intermediate results and selection by id."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from civic_analytics.sources.sinks import shared_work_dir
 
@@ -25,3 +26,18 @@ def free_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
+
+
+def keep_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """The rows of ``docs`` whose id is in the first column of ``ids``, columns unchanged.
+
+    Lists of documents grow with the corpus, so they are merged and never broadcast.
+    """
+    ids = ids.select(F.col(ids.columns[0]).alias(free_name(docs, "kept")))
+    return docs.join(ids.hint("merge"), docs[id_col] == ids[ids.columns[0]], "left_semi")
+
+
+def drop_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """The rows of ``docs`` whose id is not in the first column of ``ids``; rows without an id stay."""
+    ids = ids.select(F.col(ids.columns[0]).alias(free_name(docs, "dropped")))
+    return docs.join(ids.hint("merge"), docs[id_col] == ids[ids.columns[0]], "left_anti")
