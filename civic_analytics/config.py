@@ -162,16 +162,11 @@ class Settings:
     variety_min_properties: int = 30
     # percentile_approx accuracy: rank error is at most n / accuracy.
     percentile_accuracy: int = 10000
-    # Join and grouping skew handling: keys among the top ``hot_keys`` by row count are spread
-    # over ``salt_buckets`` tasks; a lookup side is broadcast only when its measured size is at
-    # most ``broadcast_max_bytes`` (None means the session's autoBroadcastJoinThreshold).
-    hot_keys: int = 64
-    salt_buckets: int = 32
+    # A key with more rows than this is spread over as many tasks as it takes to stay below it.
+    rows_per_task: int = 1_000_000
+    # A lookup side is broadcast only when its measured size is at most this (None: the session's
+    # autoBroadcastJoinThreshold).
     broadcast_max_bytes: int | None = None
-    # Above this estimated input size, request numbers are deduplicated without shuffling the
-    # wide rows (losing copies are found among repeated numbers and joined back by row id);
-    # below it one salted window over all rows is cheaper because it runs fewer jobs.
-    shuffle_free_dedupe_min_bytes: int = 8 << 30
 
 
 DEFAULT_SETTINGS = Settings()

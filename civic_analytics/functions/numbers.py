@@ -12,13 +12,9 @@ from pyspark.sql import functions as F
 
 
 def half_up_quotient(num: Column, den: Column) -> Column:
-    """round(num / den) with halves rounded up, for long ``num`` >= 0 and ``den`` > 0, exactly.
-
-    (a - a mod b) / b is an exact integer, so the double division cannot round it.
-    """
-    a = num * 2 + den
-    b = den * 2
-    return ((a - F.pmod(a, b)) / b).cast("long")
+    """round(num / den) with halves rounded up, for long ``num`` >= 0 and ``den`` > 0, exactly."""
+    whole = F.call_function("div", num, den)
+    return whole + F.when((num - whole * den) * 2 >= den, 1).otherwise(0)
 
 
 def rounded_mean(value: Column, scale: int = 0, places: int = 2) -> Column:

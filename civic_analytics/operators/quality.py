@@ -15,7 +15,8 @@ from civic_analytics.config import DEFAULT_SETTINGS, SNAPSHOT_AS_OF, Settings
 from civic_analytics.functions.hashing import row_fingerprint
 from civic_analytics.functions.lifecycle import UNUSABLE_CREATED_LABELS
 from civic_analytics.operators.cleaning import clean_properties, clean_request_fields, clean_request_lifecycle
-from civic_analytics.operators.skew import broadcast_limit, lookup_join, mark_first_per_key, with_row_id
+from civic_analytics.operators.skew import broadcast_limit, lookup_join, mark_first_per_key, measured_bytes, with_row_id
+from civic_analytics.sources.sinks import staged
 
 ROW_ID = "_row_id"
 FINGERPRINT = "_fingerprint"
@@ -64,63 +65,8 @@ def raw_fingerprint(raw_columns: Sequence[str]):
     return F.sha2(F.concat_ws(FIELD_SEPARATOR, *parts), 256)
 
 
-def duplicate_row_ids(
-    valid: DataFrame, order: Column, settings: Settings = DEFAULT_SETTINGS
-) -> tuple[DataFrame, int]:
-    """Row ids of the copies that lose to a smaller fingerprint (or to an identical copy), and
-    how many there are.
-
-    Only request numbers that occur more than once take part. One small job over the narrow
-    (request_id) projection counts rows per number and yields both the size of the repeated
-    numbers and the number of losing copies, which decide how the later joins run. The winner
-    among the repeated rows is picked by ``mark_first_per_key``, which spreads the busiest numbers
-    over several tasks; those numbers are the top of the same counts.
-    """
-    counts = valid.groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"))
-    stats = counts.where(F.col("_n") > 1).agg(
-        F.coalesce(F.sum(F.octet_length("request_id") + 8), F.lit(0)).alias("bytes"),
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("losers"),
-    ).collect()[0]
-    repeated = counts.where(F.col("_n") > 1).select("request_id")
-    limit = broadcast_limit(valid.sparkSession, settings)
-    if stats["bytes"] <= limit:
-        rows = valid.join(F.broadcast(repeated), "request_id", "left_semi")
-    else:
-        rows = valid.join(repeated, "request_id", "left_semi")
-    hot = (
-        counts.where(F.col("_n") > 1)
-        .orderBy(F.desc("_n"), "request_id")
-        .limit(settings.hot_keys)
-        .select("request_id", F.lit(True).alias("_hot"))
-    )
-    rows = rows.select("request_id", ROW_ID, order.alias("_order"))
-    marked = mark_first_per_key(rows, "request_id", [F.col("_order")], ROW_ID, "_first", settings, hot=hot)
-    return marked.where(~F.col("_first")).select(ROW_ID), int(stats["losers"])
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (from file sizes; no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def stable_row_ids(df: DataFrame) -> bool:
-    """True when ``df`` reads files or local rows through row-wise operators only.
-
-    Row ids attached to such a frame (``with_row_id``) are reproduced exactly by every
-    recomputation, so two plan branches over it agree on them. Anything that moves rows between
-    partitions first (a repartition, join, aggregate, sort or sample) makes the ids depend on
-    arrival order.
-    """
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    moving = ("Repartition", "Join", "Aggregate", "Window", "Sort ", "Sample", "Union", "Distinct", "Expand")
-    return not any(f"- {m}" in plan or plan.startswith(m) for m in moving)
-
-
 def tag_request_ids(
-    fields: DataFrame,
-    settings: Settings = DEFAULT_SETTINGS,
-    raw_columns: Sequence[str] | None = None,
-    stable_ids: bool | None = None,
+    fields: DataFrame, settings: Settings = DEFAULT_SETTINGS, raw_columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Tag each cleaned request row with ``quality_reason`` for its request number.
 
@@ -128,42 +74,22 @@ def tag_request_ids(
     row with the smallest raw fingerprint is accepted (``quality_reason`` NULL) and every other
     row is a ``duplicate_request_id``; byte-identical copies are interchangeable.
 
-    The wide rows are never shuffled to deduplicate them: the losing copies are found from the
-    repeated numbers only (the fingerprint is computed for those rows alone), and their row ids
-    (8 bytes each, counted beforehand) are attached by a broadcast join when they fit the
-    broadcast limit, else by a shuffle join on the row id, which has no hot key. That join needs
-    row ids that every recomputation reproduces (``stable_ids``, decided by ``stable_row_ids``
-    on the raw frame). Below ``settings.shuffle_free_dedupe_min_bytes`` of estimated input, or
-    without stable ids, one salted window over all valid rows ranks them in a single plan branch
-    instead: one shuffle, fewer jobs.
+    Only numbers that occur more than once are ranked, and only their rows get a fingerprint. These
+    numbers come from a count over the narrow ``request_id`` projection and are broadcast when
+    their measured size allows, so that the wide rows of all other numbers are not shuffled.
     """
     order = F.col(FINGERPRINT) if FINGERPRINT in fields.columns else raw_fingerprint(raw_columns)
     status = F.col("request_id_status")
     valid = fields.where(status == "valid")
-    if stable_ids is None:
-        stable_ids = stable_row_ids(fields)
-    if not stable_ids or estimated_bytes(fields) < settings.shuffle_free_dedupe_min_bytes:
-        marked = mark_first_per_key(valid, "request_id", [order], ROW_ID, "_accepted", settings)
-        valid = marked.withColumn(
-            "quality_reason", F.when(~F.col("_accepted"), F.lit("duplicate_request_id"))
-        ).drop("_accepted")
-        rejected = fields.where(status != "valid").withColumn(
-            "quality_reason",
-            F.when(status == "missing", F.lit("missing_request_id")).otherwise(F.lit("invalid_request_id")),
-        )
-        return valid.unionByName(rejected)
-    losers, n_losers = duplicate_row_ids(valid, order, settings)
-    losers = losers.withColumn("_dup", F.lit(True))
-    if n_losers * 16 <= broadcast_limit(fields.sparkSession, settings):
-        valid = valid.join(F.broadcast(losers), ROW_ID, "left")
-    else:
-        valid = valid.join(losers, ROW_ID, "left")
-    valid = valid.withColumn("quality_reason", F.when(F.col("_dup"), F.lit("duplicate_request_id"))).drop("_dup")
-    rejected = fields.where(status != "valid").withColumn(
-        "quality_reason",
-        F.when(status == "missing", F.lit("missing_request_id")).otherwise(F.lit("invalid_request_id")),
-    )
-    return valid.unionByName(rejected)
+    repeated = staged(valid.groupBy("request_id").agg(F.count("*").alias("rows")).where("rows > 1"))
+    if measured_bytes(repeated) <= broadcast_limit(fields.sparkSession, settings):
+        repeated = F.broadcast(repeated)
+    single = valid.join(repeated.select("request_id"), "request_id", "left_anti").withColumn("quality_reason", F.lit(None).cast("string"))
+    copies = mark_first_per_key(valid, "request_id", [order], ROW_ID, "_accepted", settings, counts=repeated)
+    copies = copies.withColumn("quality_reason", F.when(~F.col("_accepted"), "duplicate_request_id")).drop("_accepted")
+    reason = F.when(status == "missing", "missing_request_id").otherwise("invalid_request_id")
+    rejected = fields.where(status != "valid").withColumn("quality_reason", reason)
+    return single.unionByName(copies).unionByName(rejected)
 
 
 def request_copies(fields: DataFrame) -> DataFrame:
@@ -182,8 +108,6 @@ def lot_lookup_bound_bytes(lots: DataFrame) -> int:
     """Upper bound, from one pass over the raw register, on the size of anything the lot
     lookups hold: per row the key and code texts, the longest borough name and 8 bytes for each
     of the nine attribute values and the key and count."""
-    from civic_analytics.operators.skew import measured_bytes
-
     longest_name = 13
     fixed = 8 * 11 + longest_name
     bound = lots.select(
@@ -333,23 +257,3 @@ def check_reconciliation(counts: DataFrame, checks: DataFrame, raw_requests: int
     if problems:
         raise RuntimeError("reconciliation failed: " + "; ".join(problems))
 
-
-__all__ = [
-    "FINGERPRINT",
-    "LOOKUP_COLUMNS",
-    "ROW_ID",
-    "assert_gate",
-    "check_reconciliation",
-    "clean_request_fields",
-    "enrich_requests",
-    "match_coverage",
-    "prepare_raw_requests",
-    "property_lookup",
-    "reconcile_checks",
-    "reconcile_counts",
-    "request_copies",
-    "silver_gate",
-    "tag_lifecycle",
-    "tag_lots",
-    "tag_request_ids",
-]

@@ -1,12 +1,9 @@
-"""Skew-safe building blocks: hot-key detection, top-1 per key and lookup joins.
+"""Skew-safe building blocks: top-1 per key and lookup joins.
 
 A single key (one housing complex, one repeated request number, the NULL key) may hold a large
-share of all rows. These helpers never send all rows of one key to one task:
-
-* hot keys are the ``hot_keys`` keys with the most rows, found by a map-side-combined count and
-  a ``limit``, so their number is bounded by construction and they can be broadcast;
-* rows of hot keys are spread over ``salt_buckets`` tasks by a per-row salt;
-* a lookup side is broadcast only after its size has been measured against a byte limit.
+share of all rows. These helpers count the rows of each key first and deal a key with more than
+``rows_per_task`` rows over as many tasks as that takes. A lookup side is broadcast only after its
+size has been measured against a byte limit.
 """
 
 from __future__ import annotations
@@ -19,34 +16,16 @@ from pyspark.sql import types as T
 
 from civic_analytics.config import DEFAULT_SETTINGS, Settings
 
-HOT = "_hot"
 SALT = "_salt"
+SALTS = "_salts"
+# At most so many keys count as hot, because each holds at least this fraction of all rows.
+MOST_HOT_KEYS = 100_000
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def hot_keys(df: DataFrame, key: str | Sequence[str], limit: int) -> DataFrame:
-    """The ``limit`` non-NULL keys with the most rows, flagged ``_hot``; at most ``limit`` rows.
-
-    Every key outside the result holds at most 1/``limit`` of the rows, because the keys inside
-    it each hold at least as many rows as any key outside it.
-    """
-    keys = _keys(key)
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    return (
-        df.where(not_null)
-        .groupBy(*keys)
-        .count()
-        .orderBy(F.desc("count"), *keys)
-        .limit(limit)
-        .select(*keys, F.lit(True).alias(HOT))
-    )
-
-
 def with_row_id(df: DataFrame, name: str = "_row_id") -> DataFrame:
     """Attach a per-row id that is stable when a lost task is recomputed.
 
@@ -63,29 +42,24 @@ def mark_first_per_key(
     row_id: str,
     flag: str = "is_first",
     settings: Settings = DEFAULT_SETTINGS,
-    hot: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Flag exactly one row per non-NULL ``key``: the smallest by ``order_by``, then ``row_id``.
 
-    Two windows in one chain, so the row ids are read once and never compared across plan
-    branches. Rows of the ``hot_keys`` busiest keys get a salt from their row id and are ranked
-    within (key, salt) over ``salt_buckets`` tasks; other keys have salt 0. Then the first row of
-    each (key, salt) group moves to group -1 of its key, where the second window ranks at most
-    ``salt_buckets`` rows per key and keeps the overall first. ``hot`` may pass the busiest keys
-    in (flagged ``_hot``) when the caller already counted rows per key.
+    Two windows in one chain. The first ranks the rows of a key within each of its salts, of which
+    a key has one for every ``rows_per_task`` rows. The second ranks the first rows of all salts.
+    ``counts`` may pass in the rows of each key as (key, rows).
     """
+    if counts is None:
+        counts = df.groupBy(key).agg(F.count("*").alias("rows"))
+    salts = F.ceil(F.col("rows") / settings.rows_per_task)
     names = [f"_ord{i}" for i in range(len(order_by))]
-    if hot is None:
-        hot = hot_keys(df, key, settings.hot_keys)
-    marked = df.withColumns({n: e for e, n in zip(order_by, names)}).join(F.broadcast(hot), key, "left")
-    is_hot = F.coalesce(F.col(HOT), F.lit(False))
-    marked = marked.withColumn(SALT, F.when(is_hot, F.pmod(F.col(row_id), F.lit(settings.salt_buckets))).otherwise(0))
-    order = [*names, row_id]
-    marked = marked.withColumn("_rn", F.row_number().over(Window.partitionBy(key, SALT).orderBy(*order)))
-    marked = marked.withColumn("_grp", F.when(F.col("_rn") == 1, F.lit(-1)).otherwise(F.col(SALT)))
-    marked = marked.withColumn("_rn2", F.row_number().over(Window.partitionBy(key, "_grp").orderBy(*order)))
-    first = (F.col("_rn") == 1) & (F.col("_rn2") == 1)
-    return marked.withColumn(flag, first).drop(HOT, SALT, "_rn", "_grp", "_rn2", *names)
+    ranked = df.withColumns({n: e for e, n in zip(order_by, names)}).join(counts.select(key, salts.alias(SALTS)), key)
+    ranked = ranked.withColumn(SALT, F.pmod(F.col(row_id), F.col(SALTS)))
+    in_salt, best_of_salts = Window.partitionBy(key, SALT), Window.partitionBy(key, F.when(F.col("_rank") > 1, F.col(SALT)))
+    ranked = ranked.withColumn("_rank", F.row_number().over(in_salt.orderBy(*names, row_id)))
+    ranked = ranked.withColumn("_of_first", F.row_number().over(best_of_salts.orderBy(*names, row_id)))
+    return ranked.withColumn(flag, (F.col("_rank") == 1) & (F.col("_of_first") == 1)).drop(SALTS, SALT, "_rank", "_of_first", *names)
 
 
 def measured_bytes(df: DataFrame) -> int:
@@ -129,7 +103,7 @@ def lookup_join(
     The lookup is broadcast when its measured size is within the broadcast limit (or when the
     caller passes ``broadcast=True`` after measuring an upper bound itself). Otherwise the
     join shuffles on (key, salt): fact rows of hot keys and of NULL keys get a salt derived from
-    ``salt_by``, and the lookup rows of hot keys are replicated once per salt.
+    ``salt_by``, and the lookup rows of hot keys are copied for each of their salts.
     """
     keys = _keys(key)
     spark = fact.sparkSession
@@ -137,18 +111,17 @@ def lookup_join(
         broadcast = measured_bytes(lookup) <= broadcast_limit(spark, settings)
     if broadcast:
         return fact.join(F.broadcast(lookup), keys, how)
-    buckets = settings.salt_buckets
-    hot = hot_keys(fact, keys, settings.hot_keys)
+    counts = fact.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    total = counts.agg(F.sum("_rows")).first()[0] or 0
+    most = max(settings.rows_per_task, total // MOST_HOT_KEYS)
+    hot = counts.where(F.col("_rows") > most).select(*keys, F.ceil(F.col("_rows") / most).alias(SALTS))
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
     row_hash = F.xxhash64(*[F.col(c) for c in salt_by])
-    salted_fact = fact.join(F.broadcast(hot), keys, "left").withColumn(
-        SALT,
-        F.when(F.coalesce(F.col(HOT), F.lit(False)) | any_null, F.pmod(row_hash, F.lit(buckets))).otherwise(0),
-    )
-    salts: Column = F.when(
-        F.coalesce(F.col(HOT), F.lit(False)), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
-    ).otherwise(F.array(F.lit(0).cast("long")))
-    salted_lookup = lookup.join(F.broadcast(hot), keys, "left").withColumn(SALT, F.explode(salts)).drop(HOT)
-    return salted_fact.join(salted_lookup, [*keys, SALT], how).drop(SALT, HOT)
+    # NULL keys match nothing, so any salt will do for them
+    salt = F.when(any_null, row_hash).otherwise(F.pmod(row_hash, F.coalesce(SALTS, F.lit(1))))
+    salted_fact = fact.join(F.broadcast(hot), keys, "left").withColumn(SALT, salt)
+    copies = F.sequence(F.lit(0).cast("long"), F.coalesce(SALTS, F.lit(1)) - 1)
+    salted_lookup = lookup.join(F.broadcast(hot), keys, "left").withColumn(SALT, F.explode(copies)).drop(SALTS)
+    return salted_fact.join(salted_lookup, [*keys, SALT], how).drop(SALT, SALTS)

@@ -9,16 +9,15 @@ from builders import lots, requests
 from pyspark.sql import functions as F
 
 from civic_analytics.config import DEFAULT_SETTINGS
+from civic_analytics.functions.numbers import half_up_quotient
 from civic_analytics.operators import summaries as G
 from civic_analytics.operators.quality import silver_gate
 from civic_analytics.operators.skew import lookup_join, mark_first_per_key, with_row_id
 from civic_analytics.plans.silver import frames_from
 
 # Forces the salted and hot-key paths even on tiny inputs.
-SKEWED = dataclasses.replace(DEFAULT_SETTINGS, hot_keys=2, salt_buckets=4, broadcast_max_bytes=0)
-# Forces the deduplication that joins losing row ids back instead of ranking every row.
-SHUFFLE_FREE = dataclasses.replace(DEFAULT_SETTINGS, shuffle_free_dedupe_min_bytes=0)
-SHUFFLE_FREE_SKEWED = dataclasses.replace(SKEWED, shuffle_free_dedupe_min_bytes=0)
+SKEWED = dataclasses.replace(DEFAULT_SETTINGS, rows_per_task=2, broadcast_max_bytes=0)
+BROADCAST_SKEWED = dataclasses.replace(DEFAULT_SETTINGS, rows_per_task=7)
 
 
 def test_duplicates_keep_one_whatever_the_order(spark):
@@ -26,7 +25,7 @@ def test_duplicates_keep_one_whatever_the_order(spark):
             {"unique_key": "5", "status": "Closed"}, {"unique_key": "6"}]
     a = frames_from(requests(spark, rows), lots(spark, [{}]))
     b = frames_from(requests(spark, list(reversed(rows))).repartition(3), lots(spark, [{}]), SKEWED)
-    c = frames_from(requests(spark, list(reversed(rows))), lots(spark, [{}]), SHUFFLE_FREE_SKEWED)
+    c = frames_from(requests(spark, list(reversed(rows))), lots(spark, [{}]), BROADCAST_SKEWED)
     for f in (a, b, c):
         tagged = f.id_tagged.select("request_id", "quality_reason", "status").collect()
         assert sum(1 for r in tagged if r["request_id"] == "5" and r["quality_reason"] is None) == 1
@@ -65,6 +64,20 @@ def test_mark_first_per_key_on_a_hot_key(spark):
     assert firsts == [("c", "a"), ("k", "000")]
 
 
+def test_every_hot_key_is_salted(spark):
+    fact = spark.createDataFrame([(i, f"k{i % 90}") for i in range(900)], "id long, key string")
+    dim = spark.createDataFrame([(f"k{i}", i) for i in range(80)], "key string, val int")
+    rows = lookup_join(fact, dim, "key", salt_by=["id"], settings=SKEWED).collect()
+    assert sorted((r["id"], r["val"]) for r in rows) == [(i, i % 90 if i % 90 < 80 else None) for i in range(900)]
+
+
+def test_rounded_quotients_stay_exact_beyond_double_precision(spark):
+    pairs = [(2**62 + 1, 3), (10**17 + 5, 10), (3 * 10**16 + 1, 2), (7, 2), (5, 4), (0, 9), (2**53 + 1, 1)]
+    df = spark.createDataFrame(pairs, "a long, b long")
+    got = [r[0] for r in df.select(half_up_quotient(F.col("a"), F.col("b"))).collect()]
+    assert got == [(2 * a + b) // (2 * b) for a, b in pairs]
+
+
 def test_salted_lookup_join_keeps_every_row(spark):
     fact = spark.createDataFrame([(i, "hot" if i % 3 else None if i % 5 == 0 else f"k{i}") for i in range(300)],
                                  "id long, key string")
@@ -183,7 +196,7 @@ def test_hot_duplicate_number_keeps_the_smallest_fingerprint(spark, shuffled):
         ).hexdigest()
 
     best = min((fingerprint(ch), ch["status"]) for ch in changes if ch["unique_key"] == "9")[1]
-    for settings in (DEFAULT_SETTINGS, SKEWED, SHUFFLE_FREE, SHUFFLE_FREE_SKEWED):
+    for settings in (DEFAULT_SETTINGS, SKEWED, BROADCAST_SKEWED):
         f = frames_from(df, lots(spark, [{}]), settings)
         kept = f.accepted_ids.where("request_id = '9'").select("status").collect()
         assert [r["status"] for r in kept] == [best]
