@@ -107,17 +107,13 @@ def extreme_rows(raw: DataFrame, n: int = 10) -> DataFrame:
 def duplicate_keys(df: DataFrame, key: str, source: str) -> DataFrame:
     """Trimmed non-blank key values found in more than one row, with how many distinct rows.
 
-    Distinct rows are counted on a 128-bit MD5 of the joined raw values (NULL marked apart from
-    empty text): enough to tell rows apart, and much cheaper per row than a SHA-256 digest.
+    Keys are counted alone first. Only rows of repeated keys are then told apart, by a 128-bit MD5 of
+    their raw values (NULL marked apart from empty text).
     """
-    fp = row_digest(df.columns)
-    return (
-        df.where(~is_blank(key))
-        .groupBy(trimmed(key).alias("key_value"))
-        .agg(F.count("*").alias("occurrences"), F.countDistinct(fp).alias("distinct_rows"))
-        .where(F.col("occurrences") > 1)
-        .select(F.lit(source).alias("key_source"), "key_value", "occurrences", "distinct_rows")
-    )
+    repeated = df.where(~is_blank(key)).groupBy(trimmed(key).alias("key_value")).agg(F.count("*").alias("occurrences")).where("occurrences > 1")
+    rows = df.select(trimmed(key).alias("key_value"), row_digest(df.columns).alias("digest")).join(repeated, "key_value")
+    found = rows.groupBy("key_value").agg(F.first("occurrences").alias("occurrences"), F.countDistinct("digest").alias("distinct_rows"))
+    return found.select(F.lit(source).alias("key_source"), "key_value", "occurrences", "distinct_rows")
 
 
 def _key_class(c: str) -> Column:
@@ -215,8 +211,7 @@ def status_shares(raw: DataFrame) -> DataFrame:
     counts = raw.groupBy(F.coalesce(trimmed("status"), F.lit("(missing)")).alias("status")).agg(
         F.count("*").alias("rows")
     )
-    # the window spans the distinct status texts only, which a categorical column keeps small
-    total = F.sum("rows").over(Window.partitionBy())
+    total = F.lit(raw.count())
     return counts.select("status", "rows", F.round(F.col("rows") * 100.0 / total, 2).alias("pct_of_rows"))
 
 

@@ -6,9 +6,7 @@ import os
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from civic_analytics.config import DEFAULT_SETTINGS, Settings
 from civic_analytics.operators import summaries as G
@@ -28,13 +26,20 @@ GOLD_TABLES = {
     "property_type_variety": None,
 }
 
+# Both resolution tables come from one scan.
+RESOLUTION_TABLES = ["agency_complaint", "borough_month"]
+
 
 class GoldFrames:
-    """The nine summary tables over one cleaned request table, declared lazily."""
+    """The nine summary tables over one cleaned request table, declared lazily.
+
+    With ``keep``, tables that others are built from are computed once and stored.
+    """
 
-    def __init__(self, base: DataFrame, settings: Settings = DEFAULT_SETTINGS):
+    def __init__(self, base: DataFrame, settings: Settings = DEFAULT_SETTINGS, keep: bool = False):
         self.base = base.select(*GOLD_BASE_COLUMNS)
         self.settings = settings
+        self.shared = sinks.staged if keep else lambda df: df
 
     @cached_property
     def demand_by_area_month(self) -> DataFrame:
@@ -44,25 +49,33 @@ class GoldFrames:
     def demand_by_complaint_borough(self) -> DataFrame:
         return G.demand_by_complaint_borough(self.base)
 
+    @cached_property
+    def resolution_moments(self) -> DataFrame:
+        return self.shared(G.resolution_moments(self.base, RESOLUTION_TABLES))
+
     @cached_property
     def resolution_by_agency_complaint(self) -> DataFrame:
-        return G.resolution_by_agency_complaint(self.base, self.settings)
+        return G.resolution_table(self.resolution_moments, RESOLUTION_TABLES, "agency_complaint", self.settings)
 
     @cached_property
     def resolution_by_borough_month(self) -> DataFrame:
-        return G.resolution_by_borough_month(self.base, self.settings)
+        return G.resolution_table(self.resolution_moments, RESOLUTION_TABLES, "borough_month", self.settings)
 
     @cached_property
     def matched(self) -> DataFrame:
         return G.matched_requests(self.base)
 
+    @cached_property
+    def lot_activity(self) -> DataFrame:
+        return self.shared(G.lot_activity(self.matched))
+
     @cached_property
     def property_profile(self) -> DataFrame:
-        return G.property_profile(self.matched, self.settings)
+        return self.shared(G.property_profile(self.matched, self.settings))
 
     @cached_property
     def property_repeat_problems(self) -> DataFrame:
-        return G.property_repeat_problems(self.matched, self.settings)
+        return self.shared(G.property_repeat_problems(self.lot_activity, self.settings))
 
     @cached_property
     def property_repeat_summary(self) -> DataFrame:
@@ -74,10 +87,7 @@ class GoldFrames:
 
     @cached_property
     def property_type_variety(self) -> DataFrame:
-        return G.property_type_variety(self.matched, self.property_profile, self.settings)
-
-    def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        return G.property_type_variety(self.lot_activity, self.settings)
 
 
 def gold_frames(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> GoldFrames:
@@ -107,36 +117,18 @@ def run_gold(
     silver_path: str,
     output_dir: str,
     settings: Settings = DEFAULT_SETTINGS,
-    allow_empty: bool = False,
 ) -> GoldRun:
     """Build the nine summary tables from the cleaned request table and publish them.
 
-    The base is cut to the summary columns and persisted once (it feeds every table). The lot
-    profile, which three tables reuse, is written first and read back, which also cuts its lineage.
-    Each table is checked to be non-empty before it is written; a failure raises before writing.
+    Each table is computed once and stored. Only when every one has rows are they written to
+    ``output_dir``; otherwise the job raises and leaves earlier output as it is.
     """
-    base, _ = load_gold_base(spark, silver_path)
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
-    staged = os.path.join(output_dir, "_staging")
-    counts: dict[str, int] = {}
-    try:
-        frames = GoldFrames(base, settings)
-        sinks.write_table(frames.property_profile, os.path.join(staged, "property_profile"))
-        frames.__dict__["property_profile"] = sinks.read_back(spark, os.path.join(staged, "property_profile"))
-        sinks.write_table(frames.property_repeat_problems, os.path.join(staged, "property_repeat_problems"))
-        frames.__dict__["property_repeat_problems"] = sinks.read_back(
-            spark, os.path.join(staged, "property_repeat_problems")
-        )
-        for name, partition_by in GOLD_TABLES.items():
-            df = frames.table(name)
-            if not allow_empty and df.limit(1).count() == 0:
-                raise RuntimeError(f"summary table {name} would be empty")
-        for name, partition_by in GOLD_TABLES.items():
-            path = os.path.join(output_dir, name)
-            sinks.write_table(frames.table(name), path, partition_by)
-            counts[name] = sinks.read_back(spark, path).count()
-    finally:
-        base.unpersist()
+    frames = GoldFrames(load_gold_base(spark, silver_path)[0], settings, keep=True)
+    tables = {name: sinks.staged(getattr(frames, name)) for name in GOLD_TABLES}
+    counts = {name: table.count() for name, table in tables.items()}
+    assert_non_empty(counts)
+    for name, partition_by in GOLD_TABLES.items():
+        sinks.write_table(tables[name], os.path.join(output_dir, name), partition_by)
     return GoldRun(output_dir, counts)
 
 
@@ -160,5 +152,3 @@ def assert_non_empty(counts: dict[str, int]) -> None:
     if empty:
         raise RuntimeError("empty tables: " + ", ".join(empty))
 
-
-__all__ = ["F", "GOLD_TABLES", "GoldFrames", "gold_frames", "load_gold_base", "register_views", "run_gold"]

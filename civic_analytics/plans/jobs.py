@@ -14,6 +14,7 @@ from civic_analytics.config import DEFAULT_SETTINGS, Settings
 from civic_analytics.plans import gold as gold_layer
 from civic_analytics.plans import silver as silver_layer
 from civic_analytics.sources import sinks
+from civic_analytics.sources.csv import headed_records
 from civic_analytics.sources.tables import read_lots, read_requests
 
 
@@ -24,6 +25,18 @@ def build_silver(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return run.silver
 
 
+def build_silver_from_csv(
+    spark: SparkSession, request_files: str | list[str], lot_files: str | list[str], output_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Publish the cleaned request table from raw CSV export files; return Silver as written.
+
+    Each file is read under its own header. File name and line number are dropped before cleaning, so
+    that the choice among repeated request numbers doesn't depend on how the export was cut up.
+    """
+    requests, lots = (headed_records(spark, files)[0].drop("file_path", "line_no") for files in (request_files, lot_files))
+    return silver_layer.run_silver(spark, requests, lots, output_dir, settings).silver
+
+
 def build_gold(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Publish Silver, then the nine summary tables; one row per summary table with its rows."""
     run_dir = sinks.new_run_dir(spark, "gold")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civic_analytics.config import DEFAULT_SETTINGS, Settings
+from civic_analytics.config import DEFAULT_SETTINGS, REQUIRED_LIFECYCLE_COLUMNS, Settings
 from civic_analytics.operators import quality as Q
 from civic_analytics.plans.silver import silver_frames
+from civic_analytics.sources.sinks import staged
 
 
 def quarantine_request_ids(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -63,8 +64,11 @@ def enrich_requests(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def silver_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The gate's counts; raises when the lot join added, lost or repeated requests."""
     f = silver_frames(spark, data_dir, settings)
-    return Q.silver_gate(f.accepted, f.enriched)
+    gate = staged(Q.silver_gate(f.accepted, f.enriched))
+    Q.assert_gate(gate)
+    return gate
 
 
 def match_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -74,9 +78,9 @@ def match_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def reconcile_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Rows per cleaning stage and outcome; raises when a stage does not reconcile."""
     f = silver_frames(spark, data_dir, settings)
-    counts = Q.reconcile_counts(f.id_tagged, f.lifecycle_tagged, f.lots_tagged)
-    checks = Q.reconcile_checks(f.id_tagged, f.lifecycle_tagged, f.lots_tagged)
-    raw_requests = f.raw_requests.count()
-    raw_lots = f.raw_lots.count()
-    Q.check_reconciliation(counts, checks, raw_requests, raw_lots)
+    ids = staged(f.id_tagged.select("request_id", "request_id_status", "quality_reason", *REQUIRED_LIFECYCLE_COLUMNS))
+    lifecycle = staged(Q.tag_lifecycle(ids.where("quality_reason IS NULL"), settings.as_of).select("request_id", "quality_reason"))
+    lots = staged(f.lots_tagged.select("bbl", "bbl_status", "quality_reason"))
+    counts = staged(Q.reconcile_counts(ids, lifecycle, lots))
+    Q.check_reconciliation(counts, Q.reconcile_checks(ids, lifecycle, lots), f.raw_requests.count(), f.raw_lots.count())
     return counts

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civic_analytics.config import DEFAULT_SETTINGS, Settings
 from civic_analytics.operators import reports as R
-from civic_analytics.plans.gold import gold_frames
+from civic_analytics.plans import summaries
+from civic_analytics.plans.gold import GoldFrames, gold_frames
+from civic_analytics.sources import sinks
 
 
 def requests_per_borough(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -76,7 +78,8 @@ def property_risk_watchlist(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def borough_service_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    g = gold_frames(spark, data_dir, settings)
+    # four summaries read the requests, so these are cleaned once and stored
+    g = GoldFrames(sinks.staged(summaries.base(spark, data_dir, settings)), settings, keep=True)
     return R.borough_service_scorecard(
         R.requests_per_borough(g.demand_by_area_month),
         R.borough_resolution_summary(g.resolution_by_borough_month),

@@ -95,7 +95,7 @@ def resolution_rows(spark):
 
 
 def test_resolution_measures(spark):
-    r = G.resolution_by_agency_complaint(resolution_rows(spark)).collect()[0]
+    r = G.resolution_by(resolution_rows(spark), "agency_complaint").collect()[0]
     assert (r["total_requests"], r["closed_with_valid_time"], r["num_unresolved"]) == (6, 4, 1)
     assert (r["median_hours"], r["p90_hours"], r["avg_hours"], r["stddev_hours"]) == (2.0, 4.0, 2.5, 1.29)
     assert (r["pct_unresolved"], r["cv_hours"], r["enough_data"]) == (16.67, 0.52, False)
@@ -104,14 +104,14 @@ def test_resolution_measures(spark):
 def test_enough_data_threshold(spark):
     rows = [("A", "T", 1.0, "Closed")] * 29 + [("B", "T", 1.0, "Closed")] * 30
     df = spark.createDataFrame(rows, "agency string, complaint_type string, resolution_hours double, status string")
-    got = {r["agency"]: r["enough_data"] for r in G.resolution_by_agency_complaint(df).collect()}
+    got = {r["agency"]: r["enough_data"] for r in G.resolution_by(df, "agency_complaint").collect()}
     assert got == {"A": False, "B": True}
 
 
 def test_exact_half_mean(spark):
     df = spark.createDataFrame([("X", "T", 0.32, "Closed"), ("X", "T", 2.19, "Closed")],
                                "agency string, complaint_type string, resolution_hours double, status string")
-    assert G.resolution_by_agency_complaint(df).collect()[0]["avg_hours"] == 1.26
+    assert G.resolution_by(df, "agency_complaint").collect()[0]["avg_hours"] == 1.26
 
 
 def matched(spark, rows):
@@ -131,9 +131,9 @@ def test_repeat_problem_span_and_share(spark):
             req(5, "L2", dt.datetime(2024, 1, 1)), req(6, "L2", dt.datetime(2024, 1, 2)), req(7, "L2", dt.datetime(2024, 1, 3)),
             req(8, "L3", dt.datetime(2024, 1, 1)), req(9, "L3", dt.datetime(2024, 2, 1))]
     m = matched(spark, rows)
-    repeats = G.property_repeat_problems(m).collect()
+    repeats = G.property_repeat_problems(G.lot_activity(m)).collect()
     assert [(r["bbl"], r["request_count"], r["active_months"], r["span_days"]) for r in repeats] == [("L1", 3, 2, 1)]
-    summary = G.property_repeat_summary(G.property_repeat_problems(m), G.property_profile(m)).collect()[0]
+    summary = G.property_repeat_summary(G.property_repeat_problems(G.lot_activity(m)), G.property_profile(m)).collect()[0]
     assert summary["repeat_share"] == 75.0 and summary["top_repeated_type"] == "Noise"
 
 
@@ -156,7 +156,7 @@ def test_unit_bands_and_variety_nulls(spark):
     prof = G.property_profile(matched(spark, rows))
     bands = {r["bbl"]: r["unit_band"] for r in prof.collect()}
     assert [bands[f"L{i}"] for i in range(8)] == ["unknown", "0 (non-res)", "1-2", "3-10", "3-10", "11-50", "11-50", "51+"]
-    variety = G.property_type_variety(matched(spark, rows), prof).collect()
+    variety = G.property_type_variety(G.lot_activity(matched(spark, rows))).collect()
     null_type = [r for r in variety if r["land_use"] is None][0]
     assert null_type["distinct_complaint_types"] is None and null_type["properties"] == 1
     assert all(not r["enough_properties"] for r in variety)

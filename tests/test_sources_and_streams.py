@@ -4,15 +4,17 @@ import os
 import tempfile
 
 import pytest
-from builders import requests
+from builders import BASE_REQUEST, lots, requests
 from pyspark.sql import functions as F
 
 from civic_analytics.config import REQUEST_EXPORT_HEADER
 from civic_analytics.operators import summaries as G
+from civic_analytics.plans import jobs
 from civic_analytics.plans.silver import frames_from
 from civic_analytics.sources import csv as csv_source
 from civic_analytics.sources.sampling import hash_sample, seeded_sample
 from civic_analytics.streaming import demand as demand_stream
+from civic_analytics.streaming import ingest as ingest_stream
 from civic_analytics.streaming import revisions as revision_stream
 
 
@@ -48,15 +50,57 @@ def test_contract_scan_refuses_bad_headers(spark):
     good, bad = os.path.join(folder, "good.csv"), os.path.join(folder, "bad.csv")
     write(good, [",".join(header), "1" + "," * 43])
     write(bad, [",".join(header[:-1]), "2" + "," * 42])
-    records, problems = csv_source.csv_contract_scan(spark, [good, bad])
-    assert problems[good] is None and problems[bad] == "missing"
-    assert records.count() == 1
+    longer = os.path.join(folder, "longer.csv")
+    write(longer, [",".join(header), *(f"{i}" + "," * 43 for i in range(5)), ""])
+    records, report = csv_source.csv_contract_scan(spark, folder)
+    files = {os.path.basename(r["file_path"]): (r["header_problem"], r["records"]) for r in report.collect()}
+    assert files == {"good.csv": (None, 1), "bad.csv": ("missing", None), "longer.csv": (None, 5)}
+    assert records.count() == 6
     assert csv_source.header_problem(header[::-1]) == "reordered"
     assert csv_source.header_problem(header + ["Extra"]) == "unexpected"
     with pytest.raises(ValueError):
         csv_source.csv_raw_scan(spark, "")
 
 
+def test_wide_files_in_several_parts_keep_every_column_and_record(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    names = [f"Field {i}" for i in range(70)]
+    for part in range(2):
+        write(os.path.join(folder, f"part-{part}.csv"), [",".join(names), *(",".join(f"{part}.{row}.{i}" for i in range(70)) for row in range(3))])
+    records, headers = csv_source.headed_records(spark, folder)
+    assert headers == [names]
+    assert sorted(r["field_69"] for r in records.collect()) == [f"{part}.{row}.69" for part in range(2) for row in range(3)]
+
+
+def export_file(path, changes, swap=False):
+    """A made-up request export file; with ``swap``, created and closed date change places."""
+    header = list(REQUEST_EXPORT_HEADER)
+    if swap:
+        header[1], header[2] = header[2], header[1]
+    rows = []
+    for change in changes:
+        row = BASE_REQUEST | change
+        rows.append(",".join(f'"{row.get(csv_source.snake_case(n)) or ""}"' for n in header))
+    write(path, [",".join(f'"{n}"' for n in header), *rows])
+
+
+def test_csv_files_give_the_same_silver_as_tables_and_as_a_stream(spark):
+    run = tempfile.mkdtemp(prefix="csv-silver-")
+    os.makedirs(os.path.join(run, "in"))
+    parts = [[{"unique_key": "1"}, {"unique_key": "2", "bbl": "24"}], [{"unique_key": "3", "created_date": "02/03/2024 01:00:00 PM", "closed_date": None}, {"unique_key": "x"}]]
+    lot_rows = lots(spark, [{}])
+    lot_rows.write.option("header", True).option("escape", '"').csv(os.path.join(run, "lots"))
+    ingest = lambda: ingest_stream.start_ingest(spark, os.path.join(run, "in"), lot_rows, os.path.join(run, "stream"), os.path.join(run, "progress")).awaitTermination()
+    for i, changes in enumerate(parts):
+        export_file(os.path.join(run, "in", f"{i}.csv"), changes, swap=i == 1)
+        ingest()
+    columns = ["request_id", "created_at", "closed_at", "bbl", "lot_match_status", "complaint_type"]
+    expected = sorted(map(str, frames_from(requests(spark, parts[0] + parts[1]), lot_rows).silver.select(*columns).collect()))
+    silver = jobs.build_silver_from_csv(spark, os.path.join(run, "in"), os.path.join(run, "lots"), os.path.join(run, "out"))
+    assert sorted(map(str, silver.select(*columns).collect())) == expected and len(expected) == 3
+    assert sorted(map(str, ingest_stream.read_published(spark, os.path.join(run, "stream")).select(*columns).collect())) == expected
+
+
 def test_samples(spark):
     df = spark.range(2000).select(F.col("id").cast("string").alias("request_id"))
     ten = {r["request_id"] for r in hash_sample(df, 10).collect()}
