@@ -1035,8 +1035,54 @@ JOB_SQL = {
     ),
 }
 
+# ------------------------------------------------------------------ monitoring
+
+_UNUSABLE = "('missing_created_at', 'invalid_created_at', 'created_at_before_1900', 'future_created_at')"
+
+MONITORING_SQL = {
+    "resolution_by_agency_month": _with(
+        f""", agg AS (SELECT agency, request_year, request_month, {RESOLUTION_MEASURES} FROM silver
+  GROUP BY agency, request_year, request_month)
+SELECT agency, request_year, request_month, total_requests, closed_with_valid_time, num_unresolved, median_hours,
+  p90_hours, avg_hours, stddev_hours, {RESOLUTION_RATIOS} FROM agg"""
+    ),
+    "quarantine_reasons_by_month": _with(
+        f""", reasons AS (SELECT request_year, request_month,
+    CASE WHEN request_id_status <> 'valid' THEN request_id_status || '_request_id' WHEN copy_rank > 1 THEN 'duplicate_request_id'
+         WHEN lifecycle_quality_status IN {_UNUSABLE} THEN lifecycle_quality_status END AS quality_reason
+  FROM lifecycle)
+SELECT quality_reason, request_year, request_month, count(*) AS rows FROM reasons WHERE quality_reason IS NOT NULL GROUP BY ALL"""
+    ),
+    "unmatched_lot_keys": _with(
+        """SELECT bbl, count(*) AS requests FROM silver
+WHERE bbl IS NOT NULL AND bbl NOT IN (SELECT lot_bbl FROM lots_tagged WHERE lot_bbl IS NOT NULL) GROUP BY bbl"""
+    ),
+    "backlog_by_agency_month": _with(
+        """, counted AS (SELECT agency, date_trunc('month', created_at) AS opened,
+    CASE WHEN resolution_hours IS NOT NULL THEN date_trunc('month', closed_at) END AS resolved
+  FROM silver WHERE resolution_hours IS NOT NULL OR status <> 'Closed'),
+months AS (SELECT agency, unnest(generate_series(min(opened)::TIMESTAMP, TIMESTAMP '2026-10-01', INTERVAL 1 MONTH)) AS m FROM counted GROUP BY agency)
+SELECT m.agency, CAST(year(m) AS INTEGER) AS year, CAST(month(m) AS INTEGER) AS month, count(*) FILTER (WHERE opened = m) AS opened,
+  count(*) FILTER (WHERE resolved = m) AS resolved, count(*) FILTER (WHERE opened <= m AND (resolved IS NULL OR resolved > m)) AS open_at_end
+FROM months m JOIN counted c ON m.agency IS NOT DISTINCT FROM c.agency GROUP BY m.agency, m.m"""
+    ),
+    "due_date_results": _with(
+        f""", due AS (SELECT *, {_parse('due_date')} AS due_at, status_c IS NOT NULL AND status_c <> 'Closed' AS unresolved FROM accepted),
+results AS (SELECT agency_c AS agency, complaint_type, count(*) AS with_due_date,
+    count(*) FILTER (WHERE resolution_hours IS NOT NULL AND closed_at <= due_at) AS closed_on_time,
+    count(*) FILTER (WHERE resolution_hours IS NOT NULL AND closed_at > due_at) AS closed_late,
+    count(*) FILTER (WHERE resolution_hours IS NULL AND unresolved AND due_at < {AS_OF}) AS open_overdue,
+    count(*) FILTER (WHERE resolution_hours IS NULL AND unresolved AND due_at >= {AS_OF}) AS open_not_due,
+    count(*) FILTER (WHERE resolution_hours IS NULL AND NOT unresolved) AS unknown
+  FROM due WHERE due_at >= TIMESTAMP '1900-01-01 00:00:00' GROUP BY ALL)
+SELECT *, CASE WHEN closed_on_time + closed_late > 0
+  THEN (20000 * closed_late + closed_on_time + closed_late) // (2 * (closed_on_time + closed_late)) / 100.0 END AS pct_late FROM results"""
+    ),
+}
+
 
 REFERENCE_SQL = {
+    **MONITORING_SQL,
     **RULE_SQL,
     **JOB_SQL,
     **STREAM_SQL,
