@@ -56,9 +56,15 @@ def features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
 
 
 def _example_documents(docs: DataFrame, text_col: str) -> DataFrame:
-    """(words, seed) of a bounded choice of documents, the same on every run."""
-    chosen = docs.select(F.substring(text_col, 1, 4000).alias("text"), F.xxhash64(text_col).alias("seed")).where("text IS NOT NULL")
-    return chosen.orderBy("seed", "text").limit(EXAMPLE_DOCUMENTS).select("seed", F.split("text", r"\s+").alias("words"))
+    """(seed, words) of a bounded choice of different texts, the same on every run.
+
+    Texts with the smallest hashes are taken. Only a share of all hashes that holds about four times
+    as many texts as needed is sorted, so that no task gets more from a larger corpus.
+    """
+    share = min(1.0, 4 * EXAMPLE_DOCUMENTS / max(1, docs.count()))
+    hashed = docs.select(F.substring(text_col, 1, 4000).alias("text"), F.xxhash64(text_col).alias("seed"))
+    chosen = hashed.where(F.col("text").isNotNull() & (F.col("seed") <= int(-(2**63) + share * (2**64 - 2**12))))
+    return chosen.groupBy("seed").agg(F.min("text").alias("text")).orderBy("seed").limit(EXAMPLE_DOCUMENTS).select("seed", F.split("text", r"\s+").alias("words"))
 
 
 def dictionary_words(docs: DataFrame, text_col: str = "text") -> list[str]:
