@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civic_analytics.sources import sinks
 
@@ -26,6 +27,38 @@ def committed_batches(spark: SparkSession, base: str) -> list[int]:
     return sorted(ids)
 
 
-def latest_before(spark: SparkSession, base: str, batch_id: int) -> int | None:
-    earlier = [b for b in committed_batches(spark, base) if b < batch_id]
-    return earlier[-1] if earlier else None
+class ChangeLog:
+    """The newest value of each key, kept as the changes of each micro-batch and a snapshot now and then.
+
+    A batch writes only the keys that it changed. Every ``FOLD_EVERY`` batches the changes since the
+    last snapshot are folded into a new one, so a reader never goes through more than that. Both are
+    written under the batch's id, and a batch that was written before a stop isn't written again.
+    """
+
+    FOLD_EVERY = 20
+
+    def __init__(self, folder: str, key: str):
+        self.changes, self.snapshots, self.key = os.path.join(folder, "changes"), os.path.join(folder, "snapshots"), key
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if not sinks.committed(spark, batch_path(self.changes, batch_id)):
+            sinks.write_table(batch, batch_path(self.changes, batch_id))
+        if batch_id % self.FOLD_EVERY == self.FOLD_EVERY - 1 and not sinks.committed(spark, batch_path(self.snapshots, batch_id)):
+            sinks.write_table(self.read(spark), batch_path(self.snapshots, batch_id))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """One row per key, as its last change left it; raises before the first batch."""
+        folds = committed_batches(spark, self.snapshots)
+        newer = [b for b in committed_batches(spark, self.changes) if not folds or b > folds[-1]]
+        if not folds and not newer:
+            raise RuntimeError("the stream has not committed a batch yet")
+        parts = [(-1, batch_path(self.snapshots, folds[-1]))] if folds else []
+        parts += [(b, batch_path(self.changes, b)) for b in newer]
+        rows = None
+        for number, path in parts:
+            part = spark.read.parquet(path).withColumn("_batch", F.lit(number))
+            rows = part if rows is None else rows.unionByName(part)
+        values = [c for c in rows.columns if c not in (self.key, "_batch")]
+        newest = rows.groupBy(self.key).agg(F.max_by(F.struct(*values), "_batch").alias("_newest"))
+        return newest.select(self.key, "_newest.*")

@@ -1,38 +1,32 @@
 """Demand per borough, board and month kept current while request records arrive as a stream.
 
-Each micro-batch is cleaned like the batch job; within the batch, the best copy of each valid
-request number (smallest raw fingerprint) is found by a partial min aggregate. The batch's best
-copies are merged with the previous version of a per-request state table (one row per request
-number, also by min), and the demand table is recomputed from the merged state. Both are written
-under folders named by batch id; a replayed batch whose folders are committed is skipped, so a
-restart gives the same final table. A copy arriving later replaces the earlier winner when its
-fingerprint is smaller, so a repeated record never counts twice, and late records update their own
-months because no watermark drops anything.
+Records are cleaned like in the batch job. Structured Streaming's state store keeps the best copy of
+each valid request number (smallest raw fingerprint), so a batch works on its own numbers only, a
+repeated record never counts twice, and a better copy that arrives later replaces the earlier one. No
+watermark drops late records. Changed numbers go to a change log, from which the demand is counted.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from civic_analytics.config import SNAPSHOT_AS_OF
+from civic_analytics.functions.hashing import row_fingerprint
 from civic_analytics.functions.lifecycle import UNUSABLE_CREATED_LABELS
 from civic_analytics.operators import quality as Q
 from civic_analytics.operators import summaries as G
 from civic_analytics.operators.cleaning import clean_request_fields, clean_request_lifecycle
-from civic_analytics.sources import sinks
-from civic_analytics.streaming.common import batch_path, latest_before
+from civic_analytics.streaming.common import ChangeLog
 
 CANDIDATE_FIELDS = ("accepted", "borough", "community_board", "request_year", "request_month", "complaint_type", "bbl")
 
 
-def best_copies(raw_batch: DataFrame, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
-    """One row per valid request number in the batch: its smallest-fingerprint copy's attributes."""
-    fields = clean_request_fields(Q.prepare_raw_requests(raw_batch, with_fingerprint=True)).where(F.col("request_id_status") == "valid")
+def best_copies(raw: DataFrame, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """One row per valid request number: its smallest-fingerprint copy's attributes."""
+    fields = clean_request_fields(raw.withColumn(Q.FINGERPRINT, row_fingerprint(raw.columns))).where(F.col("request_id_status") == "valid")
     lc = clean_request_lifecycle(fields, as_of)
     cand = F.struct(
         F.col(Q.FINGERPRINT).alias("fp"),
@@ -42,37 +36,11 @@ def best_copies(raw_batch: DataFrame, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     return lc.groupBy("request_id").agg(F.min(cand).alias("w"))
 
 
-def merge_state(previous: DataFrame | None, batch_best: DataFrame) -> DataFrame:
-    if previous is None:
-        return batch_best
-    return previous.unionByName(batch_best).groupBy("request_id").agg(F.min("w").alias("w"))
-
-
 def demand_from_state(state: DataFrame) -> DataFrame:
     accepted = state.where(F.col("w.accepted")).select("request_id", *[F.col(f"w.{c}").alias(c) for c in CANDIDATE_FIELDS[1:]])
     return G.demand_by_area_month(accepted)
 
 
-def _process(output_dir: str, as_of: str):
-    state_dir = os.path.join(output_dir, "state")
-    demand_dir = os.path.join(output_dir, "demand")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if sinks.committed(spark, batch_path(demand_dir, batch_id)):
-            return
-        prev_id = latest_before(spark, state_dir, batch_id)
-        previous = None if prev_id is None else spark.read.parquet(batch_path(state_dir, prev_id))
-        state = merge_state(previous, best_copies(batch, as_of))
-        state_path = batch_path(state_dir, batch_id)
-        if not sinks.committed(spark, state_path):
-            state.write.mode("overwrite").parquet(state_path)
-        state = spark.read.parquet(state_path)
-        demand_from_state(state).write.mode("overwrite").parquet(batch_path(demand_dir, batch_id))
-
-    return process
-
-
 def start_demand_stream(
     spark: SparkSession,
     source_dir: str,
@@ -84,18 +52,14 @@ def start_demand_stream(
 ) -> StreamingQuery:
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
     return (
-        stream.writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_process(output_dir, as_of))
+        best_copies(stream, as_of)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(ChangeLog(output_dir, "request_id").write)
         .trigger(availableNow=True)
         .start()
     )
 
 
 def read_current_demand(spark: SparkSession, output_dir: str) -> DataFrame:
-    from civic_analytics.streaming.common import committed_batches
-
-    demand_dir = os.path.join(output_dir, "demand")
-    done = committed_batches(spark, demand_dir)
-    if not done:
-        raise RuntimeError("the demand stream has not committed a batch yet")
-    return spark.read.parquet(batch_path(demand_dir, done[-1]))
+    return demand_from_state(ChangeLog(output_dir, "request_id").read(spark))

@@ -3,15 +3,11 @@
 The stream is deduplicated by ``revision_id`` (copies of one revision share it) and aggregated per
 trimmed key with a running max over (exported_at, revision_id, values) and a revision count, in
 Structured Streaming's state store. No watermark is set, so late rows are never dropped. Each
-micro-batch's updated keys are appended to a changes log under a folder named by batch id; a
-batch whose folder is already committed is skipped, so a replay after a stop is exactly-once.
-The current table is the newest change per key.
+micro-batch's updated keys go to a change log, from which the current table is read.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,8 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from civic_analytics.functions.lifecycle import normalize_status
 from civic_analytics.functions.text import trimmed
 from civic_analytics.functions.timestamps import parse_request_time
-from civic_analytics.sources import sinks
-from civic_analytics.streaming.common import batch_path
+from civic_analytics.streaming.common import ChangeLog
 
 REVISION_SCHEMA = T.StructType(
     [
@@ -49,16 +44,6 @@ def latest_state_stream(revisions: DataFrame) -> DataFrame:
     )
 
 
-def _write_changes(changes_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        target = batch_path(changes_dir, batch_id)
-        if sinks.committed(batch.sparkSession, target):
-            return
-        batch.write.mode("overwrite").parquet(target)
-
-    return write
-
-
 def start_latest_revisions(
     spark: SparkSession,
     source_dir: str,
@@ -77,7 +62,7 @@ def start_latest_revisions(
         latest_state_stream(stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_write_changes(os.path.join(output_dir, "changes")))
+        .foreachBatch(ChangeLog(output_dir, "unique_key").write)
         .trigger(availableNow=True)
         .start()
     )
@@ -85,15 +70,12 @@ def start_latest_revisions(
 
 def read_latest_revisions(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current state: the newest change per key, with status and closing time cleaned."""
-    changes = spark.read.parquet(os.path.join(output_dir, "changes"))
-    newest = changes.groupBy("unique_key").agg(
-        F.max(F.struct("batch_id", "latest", "revisions")).alias("c")
-    )
-    return newest.select(
+    latest = F.col("latest")
+    return ChangeLog(output_dir, "unique_key").read(spark).select(
         "unique_key",
-        F.col("c.latest.revision_id").alias("revision_id"),
-        F.col("c.latest.exported_at").alias("exported_at"),
-        normalize_status(trimmed(F.col("c.latest.status"))).alias("status"),
-        parse_request_time(F.col("c.latest.closed_date")).alias("closed_at"),
-        F.col("c.revisions").alias("revisions"),
+        latest["revision_id"].alias("revision_id"),
+        latest["exported_at"].alias("exported_at"),
+        normalize_status(trimmed(latest["status"])).alias("status"),
+        parse_request_time(latest["closed_date"]).alias("closed_at"),
+        "revisions",
     )

@@ -16,6 +16,7 @@ from civic_analytics.sources.sampling import hash_sample, seeded_sample
 from civic_analytics.streaming import demand as demand_stream
 from civic_analytics.streaming import ingest as ingest_stream
 from civic_analytics.streaming import revisions as revision_stream
+from civic_analytics.streaming.common import ChangeLog
 
 
 def write(path, lines):
@@ -111,6 +112,20 @@ def test_samples(spark):
     assert a == seeded_sample(df, 0.1, 7).collect()
 
 
+def test_change_log_keeps_the_newest_value_over_snapshots(spark, monkeypatch):
+    monkeypatch.setattr(ChangeLog, "FOLD_EVERY", 2)
+    folder = tempfile.mkdtemp(prefix="log-")
+    log = ChangeLog(folder, "k")
+    with pytest.raises(RuntimeError):
+        log.read(spark)
+    for batch in range(5):
+        rows = spark.createDataFrame([("a", batch), (f"only {batch}", 10 * batch)], "k string, v int")
+        log.write(rows, batch)
+        log.write(rows.limit(0), batch)  # a batch that comes again after a stop changes nothing
+    assert {r["k"]: r["v"] for r in log.read(spark).collect()} == {"a": 4} | {f"only {b}": 10 * b for b in range(5)}
+    assert len(os.listdir(os.path.join(folder, "snapshots"))) == 2
+
+
 def test_revision_stream_resumes_and_keeps_latest(spark):
     run = tempfile.mkdtemp(prefix="rev-")
     src = os.path.join(run, "in")
