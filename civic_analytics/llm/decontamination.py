@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civic_analytics.llm.staging import drop_ids, staged
+from civic_analytics.llm.selection import drop_ids
 from civic_analytics.llm.words import MULTIPLIER, shingle_hashes, texts, word_hashes
+from civic_analytics.sources.sinks import staged
 
 SEED_WORDS = 5
 MIN_COVERAGE = 0.6

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civic_analytics.llm.staging import drop_ids, keep_ids, staged
+from civic_analytics.llm.selection import drop_ids, keep_ids
 from civic_analytics.llm.words import texts
+from civic_analytics.sources.sinks import staged
 
 ORDER = 4
 SYMBOL_BITS = 16

@@ -14,7 +14,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civic_analytics.llm.staging import free_name, staged
+from civic_analytics.llm.selection import free_name
+from civic_analytics.sources.sinks import staged
 
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}={0,2}"
 REDACTED = "[secret removed]"

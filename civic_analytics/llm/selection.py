@@ -1,24 +1,10 @@
-"""Steps that the operators on documents share: stored intermediate results and selection by id."""
+"""Selecting documents by id, and column names that clash with none of theirs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civic_analytics.sources.sinks import shared_work_dir
-
-
-def staged(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and read it back from the shared checkpoint folder.
-
-    Later steps then see the same rows when an executor is lost, and nothing is computed twice.
-    """
-    context = df.sparkSession.sparkContext
-    folder = shared_work_dir(df.sparkSession)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return df.checkpoint()
-
 
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores added until no column of ``df`` has that name."""

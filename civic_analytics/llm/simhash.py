@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civic_analytics.llm.components import connected_components
-from civic_analytics.llm.staging import free_name, keep_ids, staged
+from civic_analytics.llm.selection import free_name, keep_ids
 from civic_analytics.llm.words import texts
+from civic_analytics.sources.sinks import staged
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2

@@ -7,13 +7,13 @@ list of checked size is broadcast as such a trie; a longer one is joined instead
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civic_analytics.llm.staging import free_name, staged
+from civic_analytics.llm.selection import free_name
+from civic_analytics.sources.sinks import staged
 
 ALLOW, BLOCK = "allow", "block"
 #: A trie of so many rules takes about 100 MB in a task.
