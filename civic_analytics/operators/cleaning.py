@@ -18,7 +18,7 @@ from civic_analytics.config import (
 from civic_analytics.functions import lifecycle as L
 from civic_analytics.functions import lots as P
 from civic_analytics.functions import requests as R
-from civic_analytics.functions.text import is_blank, trimmed, without_commas
+from civic_analytics.functions.text import trimmed, without_commas
 from civic_analytics.functions.timestamps import parse_request_time
 
 

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civic_analytics.config import DEFAULT_SETTINGS, SNAPSHOT_AS_OF, Settings
 from civic_analytics.functions.hashing import row_fingerprint
 from civic_analytics.functions.lifecycle import UNUSABLE_CREATED_LABELS
-from civic_analytics.operators.cleaning import clean_properties, clean_request_fields, clean_request_lifecycle
+from civic_analytics.operators.cleaning import clean_properties, clean_request_lifecycle
 from civic_analytics.operators.skew import broadcast_limit, lookup_join, mark_first_per_key, measured_bytes, with_row_id
 from civic_analytics.sources.sinks import staged
 
