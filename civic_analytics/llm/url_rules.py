@@ -7,7 +7,6 @@ list of checked size is broadcast as such a trie; a longer one is joined instead
 
 from __future__ import annotations
 
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
