@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +11,15 @@ from civic_analytics.config import REVISIONS_AS_OF
 from civic_analytics.functions import requests as R
 from civic_analytics.functions.text import trimmed
 from civic_analytics.operators.cleaning import clean_request_lifecycle
+from civic_analytics.operators.quality import REPLACED_RAW
 
 REVISED_FIELDS = ("status", "closed_date", "resolution_description", "resolution_action_updated_date", "agency")
 
+# Fields of the wider re-export layout; they can move a request to another group.
+REEXPORTED_FIELDS = (*REVISED_FIELDS, "problem", "community_board", "borough", "bbl")
+
 
-def latest_revisions(revisions: DataFrame) -> DataFrame:
+def latest_revisions(revisions: DataFrame, fields: Sequence[str] = REVISED_FIELDS) -> DataFrame:
     """One row per trimmed request key: the revision with the greatest (exported_at, revision_id).
 
     A max over a struct is a partial aggregate, so the many revisions of one busy key are reduced
@@ -23,7 +29,7 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
         F.struct(
             F.col("exported_at"),
             F.col("revision_id"),
-            *[F.col(c).alias(c) for c in REVISED_FIELDS],
+            *fields,
         )
     )
     return (
@@ -69,3 +75,15 @@ def unmatched_revisions(revisions: DataFrame, silver: DataFrame) -> DataFrame:
     """Revisions whose key names no Silver request."""
     keys = silver.select(F.col("request_id").alias("key"))
     return revisions.withColumn("key", trimmed("unique_key")).join(keys, "key", "left_anti").drop("key")
+
+
+def reexported_requests(silver: DataFrame, latest: DataFrame, raw_columns: Sequence[str]) -> DataFrame:
+    """The raw record of each Silver request, with its latest re-export's fields in place of its own.
+
+    Silver keeps every raw value, under another name where a cleaned value took the column's own.
+    """
+    originals = {**REPLACED_RAW, "status": "status_raw"}
+    rows = silver.select(F.col("request_id").alias("_key"), *[F.col(originals.get(c, c)).alias(c) for c in raw_columns])
+    new = latest.select(F.col("key").alias("_key"), F.struct(*REEXPORTED_FIELDS).alias("_new"))
+    merged = {c: F.when(F.col("_new").isNull(), F.col(c)).otherwise(F.col("_new")[c]) for c in REEXPORTED_FIELDS}
+    return rows.join(new, "_key", "left").withColumns(merged).drop("_key", "_new")

@@ -26,6 +26,19 @@ GOLD_TABLES = {
     "property_type_variety": None,
 }
 
+# What makes a row of each table unique.
+GOLD_KEYS = {
+    "demand_by_area_month": ["borough", "community_board", "request_year", "request_month"],
+    "demand_by_complaint_borough": ["borough", "complaint_type"],
+    "resolution_by_agency_complaint": ["agency", "complaint_type"],
+    "resolution_by_borough_month": ["borough", "request_year", "request_month"],
+    "property_profile": ["bbl"],
+    "property_repeat_problems": ["bbl", "complaint_type"],
+    "property_repeat_summary": ["bbl"],
+    "property_peer_comparison": ["bbl"],
+    "property_type_variety": ["land_use", "building_class"],
+}
+
 # Both resolution tables come from one scan.
 RESOLUTION_TABLES = ["agency_complaint", "borough_month"]
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 REQUESTS = "service_requests"
 LOTS = "tax_lots"
 REVISIONS = "request_revisions"
+REEXPORTS = "request_reexports"
 EXPORT_LINES = "export_lines"
 
 
@@ -34,5 +35,10 @@ def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, REVISIONS)
 
 
+def read_reexports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-exported requests in the wider layout, which also has the problem, place and lot key."""
+    return read_table(spark, data_dir, REEXPORTS)
+
+
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EXPORT_LINES)

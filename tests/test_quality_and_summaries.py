@@ -201,3 +201,25 @@ def test_hot_duplicate_number_keeps_the_smallest_fingerprint(spark, shuffled):
         kept = f.accepted_ids.where("request_id = '9'").select("status").collect()
         assert [r["status"] for r in kept] == [best]
         assert f.id_tagged.where("quality_reason = 'duplicate_request_id'").count() == 299
+
+
+def test_reexports_move_requests_between_groups(spark, tmp_path):
+    from civic_analytics.plans import revisions, silver
+
+    # three requests in two months make a repeated problem, which a later borough or lot key ends
+    days = ["01/15/2024", "02/15/2024", "03/15/2024", "04/15/2024"]
+    raw = requests(spark, [{"unique_key": str(i), "created_date": f"{d} 08:00:00 AM", "closed_date": f"{d} 09:00:00 AM"} for i, d in enumerate(days)])
+    register = lots(spark, [{}])
+    run = silver.run_silver(spark, raw, register, str(tmp_path / "run"))
+    schema = "revision_id long, unique_key string, exported_at timestamp, status string, closed_date string, resolution_description string, resolution_action_updated_date string, agency string, problem string, community_board string, borough string, bbl string"
+    first, later = dt.datetime(2026, 11, 1), dt.datetime(2026, 11, 2)
+    same = ["Closed", "04/16/2024 09:00:00 AM", None, None, "NYPD", "Illegal Parking", "02 BROOKLYN"]
+    rows = [(1, " 3 ", later, *same, "QUEENS", None), (2, "3", first, *same, "BRONX", "3000010001"), (3, "77", first, *same, "BRONX", None), (1, " 3 ", later, *same, "QUEENS", None)]
+    changes = revisions.refresh_from_reexports(spark, run, raw.columns, register, spark.createDataFrame(rows, schema), str(tmp_path / "new"))
+    found = {r["table_name"]: (r["rows"], r["keys_added"], r["keys_removed"]) for r in changes.collect()}
+    assert found["resolution_by_borough_month"] == (4, 1, 1) and found["demand_by_complaint_borough"] == (2, 1, 0)
+    assert found["property_profile"] == (1, 0, 0) and found["property_repeat_problems"] == (1, 0, 0)
+    merged = {r["request_id"]: r for r in spark.read.parquet(str(tmp_path / "new/silver/requests_revised")).collect()}
+    assert (merged["3"]["borough"], merged["3"]["bbl"], merged["3"]["lot_match_status"], merged["3"]["resolution_hours"]) == ("QUEENS", None, "unmatched", 25.0)
+    assert merged["0"]["lot_match_status"] == "matched" and len(merged) == 4
+    assert [r["unique_key"] for r in spark.read.parquet(str(tmp_path / "new/rejected/revisions")).collect()] == ["77"]
