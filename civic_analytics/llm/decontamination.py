@@ -170,6 +170,9 @@ def contaminated(
     pairs = runs.select("doc_id", F.explode("seeds").alias("seed")).join(seeds, "seed").select("doc_id", "item_id").distinct()
     passages = runs.groupBy("doc_id").agg(F.collect_list("words").alias("runs"))
     candidates = pairs.join(passages, "doc_id").join(items.select("item_id", "text"), "item_id").select("doc_id", "runs", "item_id", "text")
+    # few bytes but much work: without a fixed number of tasks these pairs would be merged into one
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    candidates = candidates.repartition(tasks, "doc_id", "item_id")
     found = candidates.mapInArrow(_covered, "doc_id long, item_id long, tiles int, coverage double").where(F.col("coverage") >= min_coverage)
     equal = items.select("item_id", F.explode("equal_items").alias("each"))
     return found.join(equal, "item_id").select(F.col("doc_id").alias(id_col), F.col("each").alias("item_id"), "tiles", "coverage").distinct()
