@@ -8,6 +8,8 @@ watermark drops late records. Changed numbers go to a change log, from which the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,23 +23,23 @@ from civic_analytics.operators import summaries as G
 from civic_analytics.operators.cleaning import clean_request_fields, clean_request_lifecycle
 from civic_analytics.streaming.common import ChangeLog
 
-CANDIDATE_FIELDS = ("accepted", "borough", "community_board", "request_year", "request_month", "complaint_type", "bbl")
+DEMAND_FIELDS = ("borough", "community_board", "request_year", "request_month", "complaint_type", "bbl")
 
 
-def best_copies(raw: DataFrame, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
-    """One row per valid request number: its smallest-fingerprint copy's attributes."""
-    fields = clean_request_fields(raw.withColumn(Q.FINGERPRINT, row_fingerprint(raw.columns))).where(F.col("request_id_status") == "valid")
-    lc = clean_request_lifecycle(fields, as_of)
+def best_copies(raw: DataFrame, as_of: str = SNAPSHOT_AS_OF, fields: Sequence[str] = DEMAND_FIELDS) -> DataFrame:
+    """One row per valid request number: ``fields`` of its smallest-fingerprint copy, and whether it is accepted."""
+    cleaned = clean_request_fields(raw.withColumn(Q.FINGERPRINT, row_fingerprint(raw.columns))).where(F.col("request_id_status") == "valid")
+    lc = clean_request_lifecycle(cleaned, as_of)
     cand = F.struct(
         F.col(Q.FINGERPRINT).alias("fp"),
         (~F.col("lifecycle_quality_status").isin(*UNUSABLE_CREATED_LABELS)).alias("accepted"),
-        *[F.col(c) for c in CANDIDATE_FIELDS[1:]],
+        *fields,
     )
     return lc.groupBy("request_id").agg(F.min(cand).alias("w"))
 
 
 def demand_from_state(state: DataFrame) -> DataFrame:
-    accepted = state.where(F.col("w.accepted")).select("request_id", *[F.col(f"w.{c}").alias(c) for c in CANDIDATE_FIELDS[1:]])
+    accepted = state.where(F.col("w.accepted")).select("request_id", *[F.col(f"w.{c}").alias(c) for c in DEMAND_FIELDS])
     return G.demand_by_area_month(accepted)
 
 

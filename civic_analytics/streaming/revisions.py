@@ -8,6 +8,8 @@ micro-batch's updated keys go to a change log, from which the current table is r
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,9 +34,9 @@ REVISION_SCHEMA = T.StructType(
 )
 
 
-def latest_state_stream(revisions: DataFrame) -> DataFrame:
-    """Streaming aggregate: per trimmed key, the latest revision and the count of revisions."""
-    latest = F.max(F.struct("exported_at", "revision_id", "status", "closed_date"))
+def latest_state_stream(revisions: DataFrame, fields: Sequence[str] = ("status", "closed_date")) -> DataFrame:
+    """Streaming aggregate: per trimmed key, the latest revision's ``fields`` and the count of revisions."""
+    latest = F.max(F.struct("exported_at", "revision_id", *fields))
     return (
         revisions.dropDuplicates(["revision_id"])
         .withColumn("unique_key", trimmed("unique_key"))

@@ -1,5 +1,6 @@
 """CSV readers, samplers and the streaming jobs on files the tests write themselves."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -15,6 +16,7 @@ from civic_analytics.sources import csv as csv_source
 from civic_analytics.sources.sampling import hash_sample, seeded_sample
 from civic_analytics.streaming import demand as demand_stream
 from civic_analytics.streaming import ingest as ingest_stream
+from civic_analytics.streaming import resolution as resolution_stream
 from civic_analytics.streaming import revisions as revision_stream
 from civic_analytics.streaming.common import ChangeLog
 
@@ -169,3 +171,23 @@ def test_demand_stream_equals_batch(spark):
     frames = frames_from(all_rows, spark.createDataFrame([], "bbl string"))
     batch = sorted(tuple(r) for r in G.demand_by_area_month(frames.accepted).collect())
     assert got == batch
+
+
+def test_resolution_streams_take_the_latest_reexport_whichever_comes_first(spark):
+    run = tempfile.mkdtemp(prefix="resolution-")
+    schema = "revision_id long, unique_key string, exported_at timestamp, status string, closed_date string, borough string"
+    when = lambda day: dt.datetime(2026, 11, day)
+    closed = "01/15/2024 12:00:00 PM"
+    reexports = [
+        [(1, " 1 ", when(2), "Closed", closed, "QUEENS"), (9, "77", when(2), "Open", None, "BRONX")],
+        [(2, "1", when(1), "Open", None, "BRONX"), (1, " 1 ", when(2), "Closed", closed, "QUEENS"), (3, "2", when(3), "Open", None, None)],
+    ]
+    batches = [[{"unique_key": "1"}, {"unique_key": "3"}], [{"unique_key": "2"}, {"unique_key": "1"}, {"unique_key": "4", "created_date": "soon"}]]
+    for i in range(2):
+        requests(spark, batches[i]).coalesce(1).write.parquet(os.path.join(run, f"requests/{i}"))
+        spark.createDataFrame(reexports[i], schema).coalesce(1).write.parquet(os.path.join(run, f"reexports/{i}"))
+        sources = [os.path.join(run, "requests/*"), requests(spark, [{}]).schema, os.path.join(run, "reexports/*"), spark.createDataFrame([], schema).schema]
+        for query in resolution_stream.start_resolution_streams(spark, *sources, os.path.join(run, "out"), os.path.join(run, "progress")):
+            query.awaitTermination()
+    found = {r["borough"]: (r["total_requests"], r["num_unresolved"], r["avg_hours"]) for r in resolution_stream.read_current_resolution(spark, os.path.join(run, "out")).collect()}
+    assert found == {"QUEENS": (1, 0, 4.0), "BROOKLYN": (1, 0, 2.5), None: (1, 1, None)}
