@@ -181,7 +181,8 @@ def pack(
         if tasks == 1 or left > 0.98 * before:
             settled.append(open_bins)
             break
-        tasks, before = -(-tasks // FAN_IN), left
+        # fewer tasks each round, but never more open bins in one than it packs at once
+        tasks, before = max(-(-tasks // FAN_IN), -(-left // BLOCK_ITEMS)), left
         open_bins = open_bins.repartition(tasks, F.xxhash64(F.col("pieces")[0]["doc_id"], F.col("pieces")[0]["piece"]))
     sequences = settled[0]
     for more in settled[1:]:

@@ -1,5 +1,6 @@
 from civic_analytics.llm import licenses
 
+# The texts around the notices, also the damaged ones, are made up for the test.
 MIT = licenses.SENTENCES["mit-grant"] + "\n\n" + licenses.SENTENCES["mit-notice"] + "\n\n" + licenses.SENTENCES["as-is"]
 BSD = "\n".join([licenses.SENTENCES["bsd-grant"] + "\n", "1. " + licenses.SENTENCES["bsd-source"], "2. " + licenses.SENTENCES["bsd-binary"]])
 

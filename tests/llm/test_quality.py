@@ -5,6 +5,7 @@ import pytest
 
 from civic_analytics.llm import quality
 
+# All texts, also the damaged ones, are made up for the test.
 GOOD = ["the cat sat on the mat", "the dog sat on the log", "a cat and a dog met on the road", "the road to the mill was long"]
 
 

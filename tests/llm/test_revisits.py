@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from civic_analytics.llm import revisits
 
+# All captures and URLs are made up for the test.
 SCHEMA = "capture_id long, url string, captured_at timestamp, kind string, status int, headers array<struct<name:string,value:string>>, source_id string"
 DAY = dt.datetime(2024, 5, 1)
 
