@@ -12,6 +12,7 @@ from civic_analytics.config import DEFAULT_SETTINGS, Settings
 from civic_analytics.operators import summaries as G
 from civic_analytics.plans.silver import GOLD_BASE_COLUMNS, silver_frames
 from civic_analytics.sources import sinks
+from civic_analytics.sources.sampling import hash_sample
 
 # Summary tables in publishing order, with the columns they are partitioned by.
 GOLD_TABLES = {
@@ -46,7 +47,7 @@ RESOLUTION_TABLES = ["agency_complaint", "borough_month"]
 class GoldFrames:
     """The nine summary tables over one cleaned request table, declared lazily.
 
-    With ``keep``, tables that others are built from are computed once and stored.
+    With ``keep``, each table is computed once and stored, as are the aggregates that several are built from.
     """
 
     def __init__(self, base: DataFrame, settings: Settings = DEFAULT_SETTINGS, keep: bool = False):
@@ -56,11 +57,11 @@ class GoldFrames:
 
     @cached_property
     def demand_by_area_month(self) -> DataFrame:
-        return G.demand_by_area_month(self.base)
+        return self.shared(G.demand_by_area_month(self.base))
 
     @cached_property
     def demand_by_complaint_borough(self) -> DataFrame:
-        return G.demand_by_complaint_borough(self.base)
+        return self.shared(G.demand_by_complaint_borough(self.base))
 
     @cached_property
     def resolution_moments(self) -> DataFrame:
@@ -68,11 +69,11 @@ class GoldFrames:
 
     @cached_property
     def resolution_by_agency_complaint(self) -> DataFrame:
-        return G.resolution_table(self.resolution_moments, RESOLUTION_TABLES, "agency_complaint", self.settings)
+        return self.shared(G.resolution_table(self.resolution_moments, RESOLUTION_TABLES, "agency_complaint", self.settings))
 
     @cached_property
     def resolution_by_borough_month(self) -> DataFrame:
-        return G.resolution_table(self.resolution_moments, RESOLUTION_TABLES, "borough_month", self.settings)
+        return self.shared(G.resolution_table(self.resolution_moments, RESOLUTION_TABLES, "borough_month", self.settings))
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -92,15 +93,15 @@ class GoldFrames:
 
     @cached_property
     def property_repeat_summary(self) -> DataFrame:
-        return G.property_repeat_summary(self.property_repeat_problems, self.property_profile)
+        return self.shared(G.property_repeat_summary(self.property_repeat_problems, self.property_profile))
 
     @cached_property
     def property_peer_comparison(self) -> DataFrame:
-        return G.property_peer_comparison(self.property_profile, self.settings)
+        return self.shared(G.property_peer_comparison(self.property_profile, self.settings))
 
     @cached_property
     def property_type_variety(self) -> DataFrame:
-        return G.property_type_variety(self.lot_activity, self.settings)
+        return self.shared(G.property_type_variety(self.lot_activity, self.settings))
 
 
 def gold_frames(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> GoldFrames:
@@ -116,33 +117,31 @@ class GoldRun:
     counts: dict[str, int]
 
 
-def load_gold_base(spark: SparkSession, silver_path: str) -> tuple[DataFrame, int]:
-    """Read the cleaned request table, keep the summary columns, and fail when it is empty."""
+def load_gold_base(spark: SparkSession, silver_path: str, sample_pct: int = 100) -> DataFrame:
+    """The summary columns of the cleaned request table, or of a repeatable share of its requests; fails when empty."""
     base = spark.read.parquet(silver_path).select(*GOLD_BASE_COLUMNS)
-    n = base.count()
-    if n == 0:
+    if sample_pct < 100:
+        base = hash_sample(base, sample_pct).drop("bucket")
+    if base.isEmpty():
         raise RuntimeError(f"the cleaned request table at {silver_path} is empty")
-    return base, n
+    return base
 
 
 def run_gold(
-    spark: SparkSession,
-    silver_path: str,
-    output_dir: str,
-    settings: Settings = DEFAULT_SETTINGS,
+    spark: SparkSession, silver_path: str, output_dir: str, settings: Settings = DEFAULT_SETTINGS, sample_pct: int = 100
 ) -> GoldRun:
     """Build the nine summary tables from the cleaned request table and publish them.
 
     Each table is computed once and stored. Only when every one has rows are they written to
-    ``output_dir``; otherwise the job raises and leaves earlier output as it is.
+    ``output_dir``; otherwise the job raises and leaves earlier output as it is. ``sample_pct`` builds
+    them from a share of the requests for a quick look; the same requests are taken every time.
     """
-    frames = GoldFrames(load_gold_base(spark, silver_path)[0], settings, keep=True)
-    tables = {name: sinks.staged(getattr(frames, name)) for name in GOLD_TABLES}
-    counts = {name: table.count() for name, table in tables.items()}
-    assert_non_empty(counts)
+    frames = GoldFrames(load_gold_base(spark, silver_path, sample_pct), settings, keep=True)
+    assert_non_empty({name: getattr(frames, name).count() for name in GOLD_TABLES})
+    paths = {name: os.path.join(output_dir, name) for name in GOLD_TABLES}
     for name, partition_by in GOLD_TABLES.items():
-        sinks.write_table(tables[name], os.path.join(output_dir, name), partition_by)
-    return GoldRun(output_dir, counts)
+        sinks.write_table(getattr(frames, name), paths[name], partition_by)
+    return GoldRun(output_dir, {name: sinks.read_back(spark, path).count() for name, path in paths.items()})
 
 
 def register_views(spark: SparkSession, gold_dir: str) -> dict[str, DataFrame]:

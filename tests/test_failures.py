@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from civic_analytics.operators import quality as Q
 from civic_analytics.plans import gold, silver
+from civic_analytics.sources.sampling import hash_sample
 
 
 def test_gate_raises_when_the_join_repeats_or_loses_requests(spark):
@@ -49,3 +50,14 @@ def test_empty_tables_stop_the_summaries(spark):
     with pytest.raises(RuntimeError, match="property_repeat_problems"):
         gold.run_gold(spark, path, out)
     assert not os.path.exists(out)
+
+
+def test_summaries_of_a_sample_count_the_sampled_requests(spark):
+    run = tempfile.mkdtemp(prefix="sample-")
+    days = [f"{month:02d}/15/2024" for month in range(1, 7)]
+    changes = [{"unique_key": str(i), "created_date": f"{days[i % 6]} 08:00:00 AM", "closed_date": f"{days[i % 6]} 09:00:00 AM"} for i in range(60)]
+    silver.frames_from(requests(spark, changes), lots(spark, [{}])).silver.write.parquet(os.path.join(run, "silver"))
+    sampled = hash_sample(spark.read.parquet(os.path.join(run, "silver")), 50).count()
+    gold.run_gold(spark, os.path.join(run, "silver"), os.path.join(run, "gold"), sample_pct=50)
+    profile = spark.read.parquet(os.path.join(run, "gold/property_profile")).collect()
+    assert 10 < sampled < 50 and [r["total_requests"] for r in profile] == [sampled]
