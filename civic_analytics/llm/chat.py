@@ -150,12 +150,12 @@ def repair(conversations: DataFrame) -> DataFrame:
     the last turn's footer. ``action`` is keep, merge or relabel (a merged turn may be relabelled
     too), and ``inserted`` lists the roles of empty turns put before this one.
 
-    Turns are ordered by ``turn``, NULL first, then by role and text, so equal turns count each.
-    Unknown and NULL roles take whatever role is cheapest, NULL texts are empty, and turns with a
-    NULL conv_id form one conversation.
+    Turns are ordered by ``turn``, NULL first, then by role and a hash of the text; equal turns count
+    each. Unknown and NULL roles take whatever role is cheapest, NULL texts are empty, and turns with
+    a NULL conv_id form one conversation.
     """
     turns = conversations.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.col("role").cast("string"), F.col("text").cast("string"))
-    order = ["conv_id", "turn", "role", "text"]
+    order = ["conv_id", "turn", "role", F.xxhash64("text")]
     dealt = turns.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = staged(dealt.select(F.spark_partition_id().cast("long").alias("part"), "conv_id", F.monotonically_increasing_id().alias("position"), "role", "turn", "text"))
     roles = numbered.select("part", "conv_id", "position", "role").repartition("part").sortWithinPartitions("part", "position")
