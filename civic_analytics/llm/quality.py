@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,10 @@ BLOCK_SYMBOLS = 1 << 20
 PRIOR_SYMBOLS = 100
 #: The threshold lies this many times the distance from the median to the upper quantile above it.
 UPPER_QUANTILE, SPREAD = 0.9, 4.0
+#: Trusted texts are dealt into so many parts; each part is scored by a model of the others.
+FOLDS = 2
+#: The distance between a language's quantiles counts as if so many documents with the usual distance were added.
+PRIOR_DOCUMENTS = 20
 
 
 def symbol_blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -61,12 +66,14 @@ def symbol_blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarra
 
 
 def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(gram, n): how often each n-gram of the highest order occurs in the texts of a block."""
+    """(fold, gram, n): how often each n-gram of the highest order occurs in the texts of a block, by their fold."""
     for batch in batches:
-        for grams, _, _ in symbol_blocks(batch):
-            if len(grams):
-                codes, seen = pd.factorize(grams)
-                yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), pa.array(np.bincount(codes))], names=["gram", "n"])
+        for fold in pc.unique(batch.column(0)):
+            for grams, _, _ in symbol_blocks(batch.filter(pc.equal(batch.column(0), fold))):
+                if len(grams):
+                    codes, seen = pd.factorize(grams)
+                    folds = pa.array(np.full(len(seen), fold.as_py(), np.int32))
+                    yield pa.RecordBatch.from_arrays([folds, pa.array(seen.view(np.int64)), pa.array(np.bincount(codes))], names=["fold", "gram", "n"])
 
 
 def _last(gram: str, symbols: int) -> Column:
@@ -88,15 +95,31 @@ def _discounted(counts: DataFrame) -> DataFrame:
     )
 
 
+def fold_of(text: Column) -> Column:
+    """The fold of a text. Equal texts share one, so no model of the other folds has seen a copy."""
+    return F.pmod(F.xxhash64(text), F.lit(FOLDS)).cast("int")
+
+
+def gram_counts(trusted: DataFrame, text_col: str = "text") -> DataFrame:
+    """(fold, gram, n): the n-grams of the highest order in all texts of ``trusted``, counted by fold."""
+    text = F.col(text_col).cast("string")
+    rows = trusted.select(fold_of(text).alias("fold"), text.alias("text"))
+    return staged(rows.mapInArrow(counted, "fold int, gram long, n long").groupBy("fold", "gram").agg(F.sum("n").alias("n")))
+
+
 def train(trusted: DataFrame, text_col: str = "text") -> DataFrame:
-    """The model of all texts of ``trusted``: (size, gram, log_p, log_backoff).
+    """The model of all texts of ``trusted``, as :func:`model_of` gives it."""
+    return model_of(gram_counts(trusted, text_col))
+
+
+def model_of(counts: DataFrame) -> DataFrame:
+    """The model of counted n-grams (gram, n): (size, gram, log_p, log_backoff).
 
     Rows with ``log_p`` hold an n-gram's probability after its own context, rows with
     ``log_backoff`` the weight that a context leaves to the next shorter one. The lower orders
     count in how many different contexts an n-gram occurs. Without any text the model is empty.
     """
-    raw = trusted.select(F.lit(0).alias("id"), F.col(text_col).cast("string").alias("text"))
-    orders = {ORDER: staged(raw.mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))}
+    orders = {ORDER: staged(counts.groupBy("gram").agg(F.sum("n").alias("n")))}
     for size in range(ORDER - 1, 0, -1):
         orders[size] = orders[size + 1].groupBy(_last("gram", size).alias("gram")).agg(F.count("*").alias("n"))
     model, shorter = None, None
@@ -190,13 +213,25 @@ def log_probabilities(docs: DataFrame, model: DataFrame, id_col: str = "doc_id",
     return parts.groupBy("id").agg(F.sum("symbols").alias("symbols"), F.sum("log_p").alias("log_p"))
 
 
+def unseen_log_probabilities(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """(id, symbols, log_p) of ``docs`` (id, text), each text scored by a model of the other folds' trusted texts."""
+    parts = None
+    for fold in range(FOLDS):
+        part = log_probabilities(docs.where(fold_of(F.col("text").cast("string")) == fold), model_of(counts.where(F.col("fold") != fold)), "id")
+        parts = part if parts is None else parts.unionByName(part)
+    return parts.groupBy("id").agg(F.sum("symbols").alias("symbols"), F.sum("log_p").alias("log_p"))
+
+
 def classify(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """(id, lang, perplexity, threshold, accepted) per document.
 
     ``trusted_ids`` has, in its first column, the ids of the documents that the model learns from.
     A language's threshold comes from two quantiles of its trusted documents' cross-entropy: as far
-    above the median as ``SPREAD`` times the distance from there to the ``UPPER_QUANTILE``. A
-    language (or NULL) without trusted documents takes the threshold of all trusted documents.
+    above the median as ``SPREAD`` times the distance from there to the ``UPPER_QUANTILE``. Each
+    trusted document counts with its score under a model that has not seen it, since new documents
+    are as strange to the model. The fewer trusted documents a language has, the more its distance
+    is drawn to the usual one within languages. A language (or NULL) without trusted documents takes
+    the threshold of all trusted documents.
 
     Empty and NULL texts have no perplexity and are rejected: there is nothing to learn from. Rows
     that repeat an id are scored together and give one row; rows without an id give none. With no
@@ -204,18 +239,21 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", te
     """
     trusted_ids = trusted_ids.select(F.col(trusted_ids.columns[0]).alias("id")).where("id IS NOT NULL").distinct()
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("id IS NOT NULL")
-    model = train(keep_ids(named, trusted_ids, "id"))
-    scored = log_probabilities(named, model, "id")
+    counts = gram_counts(keep_ids(named, trusted_ids, "id"))
+    scored = log_probabilities(named, model_of(counts), "id")
     languages = named.groupBy("id").agg(F.min("lang").alias("lang"))
-    scored = staged(scored.join(languages, "id").join(trusted_ids.withColumn("trusted", F.lit(True)), "id", "left"))
-    base = scored.where("trusted AND symbols > 0")
+    scored = staged(scored.join(languages, "id"))
+    base = unseen_log_probabilities(named, counts).join(trusted_ids, "id").where("symbols > 0")
+    base = staged(base.join(scored.select("id", "lang"), "id"))
     average = base.agg(-F.sum("log_p") / F.sum("symbols")).first()[0]
     entropy = (-F.col("log_p") + PRIOR_SYMBOLS * F.lit(average)) / (F.col("symbols") + PRIOR_SYMBOLS)
     quantiles = F.percentile_approx(entropy, [0.5, UPPER_QUANTILE], 10_000)
-    limit = quantiles[0] + SPREAD * (quantiles[1] - quantiles[0])
-    overall = base.agg(limit).first()[0]
-    by_language = base.where("lang IS NOT NULL").groupBy("lang").agg(limit.alias("own_limit"))
+    overall = base.agg(quantiles[0] + SPREAD * (quantiles[1] - quantiles[0])).first()[0]
     # one row per language code, so small enough to broadcast for any corpus
+    by_language = base.where("lang IS NOT NULL").groupBy("lang").agg(F.count("*").alias("n"), quantiles[0].alias("median"), (quantiles[1] - quantiles[0]).alias("distance"))
+    usual = base.join(F.broadcast(by_language), "lang").agg(F.percentile_approx(entropy - F.col("median"), UPPER_QUANTILE, 10_000)).first()[0]
+    distance = (F.col("n") * F.col("distance") + PRIOR_DOCUMENTS * F.lit(usual)) / (F.col("n") + PRIOR_DOCUMENTS)
+    by_language = by_language.select("lang", (F.col("median") + SPREAD * distance).alias("own_limit"))
     judged = scored.join(F.broadcast(by_language), "lang", "left").withColumns({"entropy": entropy, "limit": F.coalesce("own_limit", F.lit(overall))})
     accepted = (F.col("symbols") > 0) & F.coalesce(F.col("entropy") <= F.col("limit"), F.lit(True))
     perplexity = F.when(F.col("symbols") > 0, F.exp(-F.col("log_p") / F.col("symbols")))

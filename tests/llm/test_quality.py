@@ -69,3 +69,12 @@ def test_without_trusted_documents_all_text_is_accepted(spark):
     nobody = spark.createDataFrame([], "doc_id long")
     assert {r["doc_id"]: r["accepted"] for r in quality.classify(docs, nobody).collect()} == {1: True, 2: False}
     assert quality.classify(docs.limit(0), nobody).count() == 0
+
+
+def test_clean_text_of_a_language_with_one_trusted_document_stays(spark):
+    spanish = ["el gato duerme en la casa", "la casa del perro es grande", "un camino largo lleva al molino", "el perro come en el camino"]
+    rows = [(i, f"{a} and {b} then {c}", "en") for i, (a, b, c) in enumerate((a, b, c) for a in GOOD for b in GOOD for c in GOOD)]
+    rows += [(100 + i, f"{a} y {b}", "es") for i, (a, b) in enumerate((a, b) for a in spanish for b in spanish)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = spark.createDataFrame([(i,) for i in range(0, 64, 2)] + [(100,)], "doc_id long")
+    assert quality.classify(docs, trusted).where("NOT accepted").count() == 0
