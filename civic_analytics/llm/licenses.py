@@ -8,6 +8,8 @@ nothing is shuffled, and only DataFrame functions are used.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,13 +69,15 @@ RULES = [
     ("Unlicense", ["unlicense"]),
 ]
 
-#: A sentence ends at a stop, question or exclamation mark before white space, or at a blank line.
-SENTENCE_END = r"[.!?](?=[^\p{L}\p{N}\s]*+(\s|$))|\n[ \t\r]*\n"
+#: A sentence ends at a stop, colon, question or exclamation mark before white space, at a line without letters
+#: and digits, as in comments, and before a grant, which often follows a copyright line that has no stop.
+SENTENCE_END = r"[.!?:](?=[^\p{L}\p{N}\s]*+(\s|$))|\n[^\p{L}\p{N}\n]*+\n|\s(?=Permission\s+(?:is|to)\s|Redistribution\s+and\s)"
 MARK = "\u0001"
 
 
 def _plain(text: str) -> str:
-    """A known sentence as :func:`sentences` would give it."""
+    """A known sentence as :func:`sentences` would give it; of one with a colon inside, the part after it."""
+    text = re.split(r":\s", text)[-1]
     return " ".join("".join(c if c.isalnum() else " " for c in text.lower()).split())
 
 

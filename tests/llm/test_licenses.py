@@ -26,3 +26,13 @@ def test_licences_follow_the_order_of_their_sentences(spark):
     assert len(found) == len(cases) + 1
     assert {r["doc_id"]: r["licenses"] for r in found} == {i: names for i, (_, names) in enumerate(cases)}
     assert licenses.recognised(docs.limit(0)).count() == 0
+
+
+def test_full_texts_on_one_line_and_in_comments(spark):
+    mit = ["MIT License", "Copyright (c) 2020 Somebody", *MIT.split("\n\n")]
+    bsd = ["Copyright (c) 2020 Somebody", *BSD.replace("\n\n", "\n").split("\n")]
+    gpl = ["Copyright (c) 2020 Somebody.", licenses.SENTENCES["gpl-redistribute"]]
+    joined = [" ".join, "\n".join, lambda parts: "/*\n * " + "\n *\n * ".join(p.replace(", ", ",\n * ") for p in parts) + "\n */", lambda parts: "# " + "\n#\n# ".join(parts)]
+    cases = [(join(parts), name) for join in joined for parts, name in ((mit, "MIT"), (bsd, "BSD-2-Clause"), (gpl, "GPL-3.0-or-later"))]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    assert {r["doc_id"]: r["licenses"] for r in licenses.recognised(docs).collect()} == {i: [name] for i, (_, name) in enumerate(cases)}
