@@ -1,7 +1,8 @@
 """Secrets in documents: key-like strings, judged by a random forest.
 
-Every run of 16 or more key characters that has a digit is a candidate. Most are no secrets but
-checksums, identifiers, card or version numbers. A random forest trained on labelled findings tells
+Every run of 16 or more key characters is a candidate, and so is every value assigned to a secret's
+name, whatever its length and signs. Most are no secrets but words, checksums, identifiers, card or
+version numbers. A random forest trained on labelled findings tells
 them apart by length, changes between kinds of characters, coverage by dictionary words, path and
 neighbouring words. All steps are DataFrame operations.
 """
@@ -19,6 +20,10 @@ from civic_analytics.sources.sinks import staged
 
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}={0,2}"
 REDACTED = "[secret removed]"
+#: An assignment to a secret's name up to the value, and the value itself, which ends the text in hand or is quoted.
+NAME = r"(?i)(?:secret|token|passw|pwd|api.?key|access.?key|private.?key|credential|authorization)"
+ASSIGNMENT = NAME + r"[\w.\-]*[\"'`\]]*\s*[:=]{1,2}+>?+\s*(?:(?:bearer|basic)\s+)?+[\"'`]?+"
+ASSIGNED = ASSIGNMENT + r"((?<=\")[^\s\"]+|(?<=')[^\s']+|(?<=`)[^\s`]+|(?<![\"'`])\S+?(?=[,;\"'`]*$))(?=\S*$)"
 #: Documents from which labelled examples and dictionary words are taken.
 EXAMPLE_DOCUMENTS = 500
 DICTIONARY_WORDS = 150
@@ -26,7 +31,7 @@ DICTIONARY_WORDS = 150
 SECRET_WORDS = r"(?i)secret|token|passw|pwd|api.?key|access.?key|private.?key|credential|bearer|auth"
 HARMLESS_WORDS = r"(?i)commit|sha\d*\b|md5|checksum|digest|hash|etag|uuid|guid|revision|build|version|\bid\b"
 EXAMPLE_PATHS = r"(?i)(^|[/._-])(tests?|fixtures?|examples?|samples?|docs?|mocks?)([/._-]|$)"
-FEATURES = ("size", "digits", "capitals", "changes", "variety", "hexadecimal", "separators", "dictionary", "secret_words", "harmless_words", "example_path")
+FEATURES = ("size", "digits", "capitals", "changes", "variety", "hexadecimal", "separators", "signs", "vowels", "dictionary", "secret_words", "harmless_words", "example_path")
 
 
 def _share(text: Column, pattern: str) -> Column:
@@ -48,6 +53,8 @@ def features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
             "variety": F.size(F.array_distinct(F.split(value, ""))) / F.length(value),
             "hexadecimal": flag(value, "^([0-9a-f]+|[0-9A-F]+)$"),
             "separators": _share(value, "[-_/]"),
+            "signs": _share(value, r"[^A-Za-z0-9+/_=\-]"),
+            "vowels": _share(value, "(?i)[aeiou]"),
             "dictionary": 1 - F.length(F.regexp_replace(F.lower(value), known, "")) / F.length(value),
             "secret_words": flag(near, SECRET_WORDS),
             "harmless_words": flag(near, HARMLESS_WORDS),
@@ -115,7 +122,21 @@ def example_findings(docs: DataFrame, text_col: str = "text") -> DataFrame:
         add(value, "see", "src/settings", False)
     for value in (F.concat("plain", F.lit("-1")), F.lit("xxxxxxxxxxxxxxxxxxx1"), F.lit("0000000000000000000000")):
         add(value, "token =", "src/settings", False)
-    return base.select(F.inline(F.array(*rows))).where(F.length("value") >= 16)
+    letters = F.regexp_replace("b64", "[^A-Za-z]", "")
+    signed = F.concat(F.substring("b64", 3, 4), F.lit("&"), F.substring("b64", 9, 3), F.lit("!"))
+    for value in (F.concat(F.lit("AKIA"), F.upper(F.substring(letters, 1, 16))), F.lower(F.substring(letters, 1, 16)), F.substring("b64", 7, 8), signed):
+        for name in ("password =", "api_key:"):
+            add(value, name, "src/settings", True)
+        add(value, "token =", "tests/fixtures/settings", False)
+    add(F.concat(F.lit("AKIA"), F.upper(F.substring(letters, 1, 16))), "", "src/settings", True)
+    word = F.lower(F.substring_index("plain", "-", 1))
+    # fixed words stand for those that the dictionary lacks
+    for value in (word, F.lower("w2"), *map(F.lit, ("${PASSWORD}", "<your-password>", "None", "required", "string", "incorrect", "characters"))):
+        add(value, "password:", "src/settings", False)
+    joined = [F.translate("plain", "-", sign) for sign in ("-", "_", "/", "")]
+    for value in (*joined, *map(F.lit, ("internationalization", "configurationManager", "responsibilities", "requestedinformation"))):
+        add(value, "", "src/settings", False)
+    return base.select(F.inline(F.array(*rows))).where((F.length("value") >= 16) | (F.length("value") > 0) & F.col("before").rlike(ASSIGNMENT + "$"))
 
 
 def train(findings: DataFrame, dictionary: list[str]) -> PipelineModel:
@@ -129,17 +150,20 @@ def train(findings: DataFrame, dictionary: list[str]) -> PipelineModel:
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None) -> DataFrame:
     """(doc_id, word, value, before, after, path): each candidate with the words around it."""
     path = F.col(path_col).cast("string") if path_col else F.lit(None).cast("string")
-    words = F.split(F.col(text_col).cast("string"), r"\s+")
-    rows = docs.where(F.col(text_col).rlike(r"[A-Za-z0-9+/_\-]{16}")).select(F.col(id_col).alias("doc_id"), path.alias("path"), words.alias("words"))
-    places = F.filter(F.transform("words", lambda w, i: F.when((F.length(w) >= 16) & w.rlike("[0-9]"), i)), lambda i: i.isNotNull())
-    rows = rows.select("doc_id", "path", "words", F.explode(places).alias("word"))
+    text = F.col(text_col).cast("string")
+    named = text.rlike(ASSIGNMENT)
+    rows = docs.where(named | text.rlike(r"[A-Za-z0-9+/_\-]{16}")).select(F.col(id_col).alias("doc_id"), path.alias("path"), named.alias("named"), F.split(text, r"\s+").alias("words"))
+    # a name, its sign and its value may be up to four words: "authorization : bearer value"
+    context = lambda i: F.concat_ws(" ", *[F.get("words", i - back) for back in (3, 2, 1, 0)])
+    is_place = lambda w, i: (F.length(w) >= 16) & w.rlike(CANDIDATE) | F.col("named") & context(i).rlike(ASSIGNED)
+    places = F.filter(F.transform("words", lambda w, i: F.when(is_place(w, i), i)), lambda i: i.isNotNull())
+    rows = rows.select("doc_id", "path", "named", "words", F.explode(places).alias("word"))
     at = lambda offset: F.get("words", F.col("word") + offset)
-    own = at(0)
-    rows = rows.select(
-        "doc_id", "path", "word", F.explode(F.regexp_extract_all(own, F.lit(CANDIDATE), 0)).alias("value"),
-        F.concat_ws(" ", at(-3), at(-2), at(-1), F.regexp_extract(own, r"^(.*?)" + CANDIDATE, 1)).alias("before"), at(1).alias("after"),
-    )
-    return rows.where(F.col("value").rlike("[0-9]"))
+    assigned = F.when(F.col("named"), F.regexp_extract_all(context(F.col("word")), F.lit(ASSIGNED), 1)).otherwise(F.array().cast("array<string>"))
+    rows = rows.select("doc_id", "path", "word", at(0).alias("own"), F.concat_ws(" ", at(-3), at(-2), at(-1)).alias("left"), at(1).alias("after"), assigned.alias("assigned"))
+    runs = F.filter(F.regexp_extract_all("own", F.lit(CANDIDATE), 0), lambda run: ~F.exists("assigned", lambda value: F.contains(value, run)))
+    rows = rows.select("doc_id", "path", "word", "own", "left", "after", F.explode(F.concat("assigned", runs)).alias("value"))
+    return rows.select("doc_id", "word", "value", F.concat_ws(" ", "left", F.expr("substring_index(own, value, 1)")).alias("before"), "after", "path")
 
 
 def find_secrets(docs: DataFrame, model: PipelineModel, dictionary: list[str], id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None) -> DataFrame:
@@ -159,6 +183,9 @@ def redact(docs: DataFrame, model: PipelineModel, dictionary: list[str], id_col:
     found = find_secrets(docs, model, dictionary, id_col, text_col).where("is_secret")
     key, secrets = free_name(docs, "found_in"), free_name(docs, "secrets")
     found = found.groupBy(F.col(id_col).alias(key)).agg(F.sort_array(F.collect_set("value"), asc=False).alias(secrets))
-    clean = F.aggregate(secrets, F.col(text_col), lambda text, secret: F.replace(text, secret, F.lit(REDACTED)))
+    # a short secret may be part of other words, so it is removed only where a value is assigned
+    short = lambda secret: F.concat(F.lit("(" + ASSIGNMENT + ")"), F.regexp_replace(secret, r"([^\p{L}\p{N}])", r"\\$1"), F.lit(r"(?![\p{L}\p{N}])"))
+    remove = lambda text, secret: F.when(F.length(secret) >= 16, F.replace(text, secret, F.lit(REDACTED))).otherwise(F.regexp_replace(text, short(secret), F.lit("$1" + REDACTED)))
+    clean = F.aggregate(secrets, F.col(text_col), remove)
     # documents with secrets grow with the corpus, so they are merged and never broadcast
     return docs.join(found.hint("merge"), docs[id_col] == found[key], "left").withColumn(text_col, F.when(F.col(secrets).isNull(), F.col(text_col)).otherwise(clean)).select(*docs.columns)
