@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civic_analytics.llm import chat, decontamination, licenses, packing, quality, secret_scan, simhash, url_rules
+from civic_analytics.llm import chat, decontamination, licenses, packing, quality, resampling, search, secret_scan, simhash, url_rules
 
 #: Whole top-level domains and the languages that are (not) wanted from them.
 URL_RULES = [
@@ -69,3 +69,14 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every turn of the conversations, repaired and rendered for training."""
     return chat.repair(table(spark, data_dir, "conversations"))
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and a draw of 5 % that favours the likest."""
+    drawn = resampling.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")

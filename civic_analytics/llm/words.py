@@ -40,3 +40,13 @@ def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     for i in range(size):
         total = total * MULTIPLIER + hashes[i : len(hashes) - size + 1 + i]
     return mixed(total)
+
+
+_LETTERS_AND_DIGITS = b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256))
+#: Lower-cases A-Z and turns every other ASCII character but letters and digits into a space.
+_AS_WORDS = bytes(b if b in _LETTERS_AND_DIGITS else 32 for b in bytes(range(256)).lower())
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """The runs of letters, digits and non-ASCII characters of a UTF-8 text, with A-Z lower-cased."""
+    return text.translate(_AS_WORDS).split()
