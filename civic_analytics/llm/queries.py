@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civic_analytics.llm import chat, decontamination, licenses, packing, quality, resampling, search, secret_scan, simhash, url_rules
+from civic_analytics.llm import chat, decontamination, licenses, packing, quality, repeated_text, resampling, search, secret_scan, simhash, url_rules
 
 #: Whole top-level domains and the languages that are (not) wanted from them.
 URL_RULES = [
@@ -80,3 +80,9 @@ def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's likeness to the benchmark texts, and a draw of 5 % that favours the likest."""
     drawn = resampling.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
     return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere in the corpus, and the digest of the rest."""
+    kept = repeated_text.without_repeats(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
