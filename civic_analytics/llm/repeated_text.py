@@ -15,11 +15,12 @@ they tell for every start whether another one has the same ``MATCH`` bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -30,14 +31,16 @@ from civic_analytics.sources.sinks import staged
 #: Length of the shortest repeat that is removed.
 MATCH = 200
 #: A trigger lies fewer than this many bytes after the start of its string.
-SPAN = 100
+SPAN = 140
 #: Text from the trigger on that all strings of a phrase have in common.
 CORE = MATCH - SPAN + 1
-#: Dictionary entries that a task orders together, and entries that it hands over at once.
-BLOCK_ENTRIES, BATCH_ENTRIES = 20_000, 20_000
+#: Dictionary entries that a task orders together, and rows that it hands over at once.
+BLOCK_ENTRIES, BATCH_ROWS = 20_000, 50_000
 
-PARSE = "core long, doc long, place long"
-CONTEXTS = f"{PARSE}, context long, before int, n int, text binary"
+PACKED = "id long, doc long, checksum long, packed binary"
+PARSE = "core long, doc long, checksum long, start long"
+PLACES = "core long, context long, doc long, checksum long, start long"
+ENTRIES = "core long, context long, before int, n int, text binary"
 REPEATS = "core long, context long, first int, last int, string long, n long"
 
 
@@ -69,53 +72,77 @@ def _signed(values: list[int]) -> pa.Array:
     return pa.array(np.array(values, np.uint64).view(np.int64))
 
 
+def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, text) with the texts compressed, since they are shuffled, and the two numbers that name a text.
+
+    Rows that agree in ``doc`` and ``checksum`` are equal, but for NULL in place of 0 or an empty text.
+    """
+    squeeze = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        held = [(crc32(text), squeeze(text)) for text in texts(batch.column(1))]
+        checksums, squeezed = zip(*held) if held else ((), ())
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(0).fill_null(0), pa.array(checksums, pa.int64()), pa.array(squeezed, pa.binary())], names=["id", "doc", "checksum", "packed"])
+
+
 def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(core, doc, place) of each phrase of (doc, text); ``place`` holds the text's checksum and the phrase's start."""
+    """(core, doc, checksum, start) of each phrase of (id, text)."""
     for batch in batches:
-        cores, docs, places = [], [], []
-        for row, (doc, text) in enumerate(zip(batch.column(0).to_pylist(), texts(batch.column(1)))):
+        cores, found = [], []
+        for row, (doc, text) in enumerate(zip(batch.column(0).fill_null(0).to_pylist(), texts(batch.column(1)))):
             first, _, triggers = phrases(text)
             cores += _cores(text, triggers)
-            docs.append(np.full(len(first), doc, np.int64))
-            places.append(first.astype(np.uint64) | np.uint64(crc32(text) << 32))
-            if len(cores) >= 10 * BATCH_ENTRIES or row == batch.num_rows - 1:
-                columns = [_signed(cores), pa.array(np.concatenate(docs)), pa.array(np.concatenate(places).view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, names=["core", "doc", "place"])
-                cores, docs, places = [], [], []
+            found.append(np.array([np.full(len(first), doc), np.full(len(first), crc32(text)), first]))
+            if len(cores) >= BATCH_ROWS or row == batch.num_rows - 1:
+                yield pa.RecordBatch.from_arrays([_signed(cores), *map(pa.array, np.concatenate(found, axis=1))], names=["core", "doc", "checksum", "start"])
+                cores, found = [], []
+
+
+def _chosen(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """doc, checksum, text, and of the phrases that begin at one of the starts: first, last, trigger, core and a hash of all their text."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for doc, checksum, squeezed, wanted in zip(*(batch.column(i).to_pylist() for i in range(3)), batch.column(3)):
+        text = unpack(squeezed)
+        first, last, triggers = phrases(text)
+        chosen = np.isin(first, wanted.values.to_numpy())
+        first, last, triggers = first[chosen].tolist(), last[chosen].tolist(), triggers[chosen]
+        contexts = [xxh64_intdigest(text[a : b + MATCH]) for a, b in zip(first, last)]
+        yield doc, checksum, text, first, last, triggers.tolist(), _cores(text, triggers), contexts
+
+
+def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(core, context, doc, checksum, start) of the chosen phrases of each text."""
+    for batch in batches:
+        for doc, checksum, _, first, _, _, cores, contexts in _chosen(batch):
+            arrays = [_signed(cores), _signed(contexts), *(pa.array(np.full(len(first), x)) for x in (doc, checksum)), pa.array(first, pa.int64())]
+            yield pa.RecordBatch.from_arrays(arrays, names=["core", "context", "doc", "checksum", "start"])
 
 
-def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The phrases of (doc, text, starts) that begin at ``starts``, each with all text that its strings cover.
+def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The dictionary: each chosen phrase once, with the text before its trigger and the text after its core.
 
-    Of equal entries that are handed over together only the first has the text, and their number.
+    A task returns a phrase that it meets again a second time without its text, as a sign that it repeats.
     """
-    schema = pa.schema([(n, pa.int64()) for n in ("core", "doc", "place", "context")] + [("before", pa.int32()), ("n", pa.int32()), ("text", pa.binary())])
+    schema = pa.schema([("core", pa.int64()), ("context", pa.int64()), ("before", pa.int32()), ("n", pa.int32()), ("text", pa.binary())])
+    met: dict[int, bool] = {}
 
-    def handed_over(rows: list[list]) -> pa.RecordBatch:
-        columns = list(zip(*rows))
-        arrays = [_signed(columns[0]), pa.array(columns[1], pa.int64()), _signed(columns[2]), _signed(columns[3])]
-        return pa.RecordBatch.from_arrays([*arrays, *(pa.array(c, f.type) for c, f in zip(columns[4:], list(schema)[4:]))], schema=schema)
+    def handed_over(rows: list[tuple]) -> pa.RecordBatch:
+        cores, contexts, *others = zip(*rows)
+        return pa.RecordBatch.from_arrays([_signed(cores), _signed(contexts), *(pa.array(c, f.type) for c, f in zip(others, list(schema)[2:]))], schema=schema)
 
     for batch in batches:
-        rows, seen = [], {}
-        for doc, text, wanted in zip(batch.column(0).to_pylist(), texts(batch.column(1)), batch.column(2)):
-            first, last, triggers = phrases(text)
-            chosen = np.isin(first, wanted.values.to_numpy())
-            first, last, triggers = first[chosen], last[chosen], triggers[chosen]
-            checksum = crc32(text) << 32
-            for start, end, trigger, core in zip(first.tolist(), last.tolist(), triggers.tolist(), _cores(text, triggers)):
-                covered = text[start : end + MATCH]
-                key = core, xxh64_intdigest(covered)
-                known = seen.get(key)
-                if known is None:
-                    seen[key] = row = [core, doc, checksum | start, key[1], trigger - start, 1, covered]
-                    rows.append(row)
-                else:
-                    known[5] += 1
-                    rows.append([core, doc, checksum | start, key[1], trigger - start, 0, None])
-            if len(rows) >= BATCH_ENTRIES:
+        rows = []
+        for _, _, text, *found in _chosen(batch):
+            for start, last, trigger, core, context in zip(*found):
+                again = met.get(core ^ context)
+                if again is None:
+                    rows.append((core, context, trigger - start, 1, text[start:trigger] + text[trigger + CORE : last + MATCH]))
+                    met[core ^ context] = False
+                elif not again:
+                    rows.append((core, context, trigger - start, 1, None))
+                    met[core ^ context] = True
+            if len(rows) >= BATCH_ROWS:
                 yield handed_over(rows)
-                rows, seen = [], {}
+                rows = []
         if rows:
             yield handed_over(rows)
 
@@ -136,23 +163,23 @@ def _order(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return rank, common
 
 
-def repeated_starts(covered: list[bytes], before: np.ndarray, n: np.ndarray) -> np.ndarray:
+def repeated_starts(cores: Sequence[int], before: np.ndarray, n: np.ndarray, held: Sequence[bytes]) -> np.ndarray:
     """For each dictionary entry (row) and distance from start to trigger (column), whether that string occurs again.
 
     Two starts have the same string when they are equally far from their triggers, the texts before
-    the triggers agree that far back, and those from the triggers on agree to the strings' end. Both
-    hold for runs of neighbours in the two orders.
+    the triggers agree that far back, and the cores and the texts after them agree to the strings' end.
+    Both hold for runs of neighbours in the two orders.
     """
-    before_rank, before_common = _order([text[:b][::-1] for text, b in zip(covered, before.tolist())])
-    after_rank, after_common = _order([text[b:] for text, b in zip(covered, before.tolist())])
-    nearest = MATCH - np.array([len(text) for text in covered]) + before
-    repeated = np.zeros((len(covered), SPAN), bool)
+    before_rank, before_common = _order([text[:b][::-1] for text, b in zip(held, before.tolist())])
+    after_rank, after_common = _order([core.to_bytes(8, "big", signed=True) + text[b:] for core, text, b in zip(cores, held, before.tolist())])
+    nearest = SPAN - 1 - (np.array([len(text) for text in held]) - before)
+    repeated = np.zeros((len(held), SPAN), bool)
     for distance in range(SPAN):
         rows = np.flatnonzero((nearest <= distance) & (distance <= before))
         if len(rows):
             agree_before = np.cumsum(before_common < distance)[before_rank[rows]]
-            agree_after = np.cumsum(after_common < MATCH - distance)[after_rank[rows]]
-            _, string, sizes = np.unique(agree_before * (len(covered) + 1) + agree_after, return_inverse=True, return_counts=True)
+            agree_after = np.cumsum(after_common < 8 + SPAN - 1 - distance)[after_rank[rows]]
+            _, string, sizes = np.unique(agree_before * (len(held) + 1) + agree_after, return_inverse=True, return_counts=True)
             repeated[rows, distance] = (sizes[string] > 1) | (n[rows] > 1)
     return repeated
 
@@ -160,88 +187,89 @@ def repeated_starts(covered: list[bytes], before: np.ndarray, n: np.ndarray) ->
 def _found_repeats(block_entries: int):
     """Turns dictionary entries, sorted by core and context, into runs of repeated starts.
 
-    A core with more than ``block_entries`` different contexts doesn't have to fit a task: its
+    A core with more than ``block_entries`` different contexts doesn't have to fit a task's memory: its
     strings are returned one by one, to be counted by their hash.
     """
     names = ["core", "context", "first", "last", "string", "n"]
 
-    def runs(entries: list[list]) -> Iterator[pa.RecordBatch]:
-        if len(entries) > 1 or entries and entries[0][3] > 1:
-            cores, keys, before, n, covered = zip(*entries)
+    def runs(held: list[list]) -> Iterator[pa.RecordBatch]:
+        if len(held) > 1 or held and held[0][3] > 1:
+            cores, contexts, before, n, texts_held = zip(*held)
             before = np.array(before)
-            repeated = repeated_starts(covered, before, np.array(n))
+            repeated = repeated_starts(cores, before, np.array(n), texts_held)
             # starts come in the order of falling distance to the trigger
             edges = np.diff(repeated[:, ::-1].astype(np.int8), axis=1, prepend=0, append=0)
             rows, begins = np.nonzero(edges == 1)
             ends = np.nonzero(edges == -1)[1] - 1
             shift = before[rows] - SPAN + 1
-            none = np.zeros(len(rows), np.int64)
-            columns = [np.array(cores, np.int64)[rows], np.array(keys, np.int64)[rows], (begins + shift).astype(np.int32), (ends + shift).astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(none, mask=none == 0), pa.array(none, mask=none == 0)], names=names)
+            columns = [np.array(cores, np.int64)[rows], np.array(contexts, np.int64)[rows], (begins + shift).astype(np.int32), (ends + shift).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *[pa.nulls(len(rows), pa.int64())] * 2], names=names)
 
-    def one_by_one(entries: list[list]) -> Iterator[pa.RecordBatch]:
-        for at in range(0, len(entries), 1000):
+    def one_by_one(held: list[list]) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(held), 1000):
             rows = [
-                (core, key, i, i, xxh64_intdigest(text[i : i + MATCH]), n)
-                for core, key, _, n, text in entries[at : at + 1000]
-                for i in range(len(text) - MATCH + 1)
+                (core, context, i, i, xxh64_intdigest(text[i : i + SPAN - 1]) ^ (before - i), n)
+                for core, context, before, n, text in held[at : at + 1000]
+                for i in range(len(text) - SPAN + 2)
             ]
-            core, key, first, last, string, n = zip(*rows)
-            yield pa.RecordBatch.from_arrays([pa.array(core), pa.array(key), pa.array(first, pa.int32()), pa.array(last, pa.int32()), _signed(string), pa.array(n, pa.int64())], names=names)
+            core, context, first, last, string, n = zip(*rows)
+            yield pa.RecordBatch.from_arrays([pa.array(core), pa.array(context), pa.array(first, pa.int32()), pa.array(last, pa.int32()), _signed(string), pa.array(n, pa.int64())], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, core_at, large = [], 0, None
+        held, core_at, large = [], 0, False
         for batch in batches:
-            for entry in zip(*(c.to_pylist() for c in batch.columns)):
-                if held and held[-1][:2] == list(entry[:2]):
-                    held[-1][3] += entry[3]
+            for core, context, before, n, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if held and held[-1][0] == core and held[-1][1] == context:
+                    held[-1][3] += n
+                    held[-1][4] = held[-1][4] or text
                     continue
-                if held and held[-1][0] != entry[0]:
-                    if large is not None or len(held) >= block_entries:
-                        yield from one_by_one(held) if large is not None else runs(held)
-                        held, large = [], None
+                if held and held[-1][0] != core:
+                    if large or len(held) >= block_entries:
+                        yield from one_by_one(held) if large else runs(held)
+                        held, large = [], False
                     core_at = len(held)
                 elif len(held) - core_at >= block_entries:
                     yield from runs(held[:core_at])
-                    yield from one_by_one(held[core_at:-1])
-                    held, core_at, large = held[-1:], 0, entry[0]
-                held.append(list(entry))
-        yield from one_by_one(held) if large is not None else runs(held)
+                    yield from one_by_one(held[core_at:])
+                    held, core_at, large = [], 0, True
+                held.append([core, context, before, n, text])
+        if held:
+            yield from one_by_one(held) if large else runs(held)
 
     return run
 
 
-def repeats(docs: DataFrame, block_entries: int = BLOCK_ENTRIES) -> DataFrame:
-    """(doc, checksum, spans): the byte ranges of (doc, text) that repeated strings cover, as [start, end).
+def repeats(docs: DataFrame, shuffled: DataFrame, block_entries: int = BLOCK_ENTRIES) -> DataFrame:
+    """(doc, checksum, spans): the byte ranges that repeated strings cover, each as start * 2**32 + end.
 
-    A document is named by its number and its text's checksum. Rows equal in both share one result.
+    ``docs`` has (id, text), ``shuffled`` the same rows as :func:`packed` gives them.
     """
+    name = ["doc", "checksum"]
     parse = docs.mapInArrow(parsed, PARSE)
     again = parse.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-    checksum, start = F.shiftrightunsigned("place", 32).alias("checksum"), F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).alias("start")
-    wanted = parse.join(again.hint("merge"), "core", "left_semi").groupBy("doc", checksum).agg(F.collect_set(start).alias("starts"))
-    read = docs.withColumn("checksum", F.crc32(F.coalesce("text", F.lit("")).cast("binary"))).join(wanted.hint("merge"), ["doc", "checksum"])
-    found = staged(read.select("doc", "text", "starts").mapInArrow(contexts, CONTEXTS))
-    entries = found.where("text IS NOT NULL").select("core", "context", "before", "n", "text")
-    runs = staged(entries.repartition("core").sortWithinPartitions("core", "context").mapInArrow(_found_repeats(block_entries), REPEATS))
+    wanted = staged(parse.join(again.hint("merge"), "core", "left_semi").groupBy(*name).agg(F.collect_set("start").alias("starts")))
+    # with the same columns as the final join reads, so that both can use one shuffle
+    read = shuffled.join(wanted.hint("merge"), name).select(*name, "packed", "starts", "id")
+    dictionary = read.mapInArrow(entries, ENTRIES).repartition("core").sortWithinPartitions("core", "context")
+    runs = staged(dictionary.mapInArrow(_found_repeats(block_entries), REPEATS))
     single = runs.where("string IS NOT NULL")
     twice = single.groupBy("core", "string").agg(F.sum("n").alias("n")).where("n > 1").select("core", "string")
     runs = runs.where("string IS NULL").unionByName(single.join(twice.hint("merge"), ["core", "string"], "left_semi").select(runs.columns))
-    placed = found.select("doc", "place", "core", "context").join(runs.select("core", "context", "first", "last").hint("merge"), ["core", "context"])
-    span = F.struct((start + F.col("first")).alias("start"), (start + F.col("last") + MATCH).alias("end"))
-    return placed.groupBy("doc", checksum).agg(F.collect_set(span).alias("spans"))
+    placed = read.mapInArrow(places, PLACES).join(runs.select("core", "context", "first", "last").hint("merge"), ["core", "context"])
+    span = F.shiftleft(F.col("start") + F.col("first"), 32) + F.col("start") + F.col("last") + MATCH
+    return placed.groupBy(*name).agg(F.collect_set(span).alias("spans"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, text, spans) to (id, n_bytes, n_removed, n_spans, kept)."""
+    """(id, packed text, spans) to (id, n_bytes, n_removed, n_spans, kept)."""
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         rows = []
-        for text, spans in zip(texts(batch.column(1)), batch.column(2)):
-            kept, end, removed = [], 0, 0
+        for squeezed, spans in zip(batch.column(1).to_pylist(), batch.column(2)):
+            text, kept, end, removed = unpack(squeezed), [], 0, 0
             if spans.is_valid:
-                begins, ends = (spans.values.field(i).to_numpy() for i in (0, 1))
-                order = np.argsort(begins)
-                begins, ends = begins[order], np.maximum.accumulate(ends[order])
+                both = np.sort(spans.values.to_numpy())
+                begins, ends = both >> 32, np.maximum.accumulate(both & 0xFFFFFFFF)
                 new = np.append(True, begins[1:] > ends[:-1])
                 for begin, last in zip(begins[new].tolist(), ends[np.append(new[1:], True)].tolist()):
                     kept.append(text[end:begin])
@@ -262,9 +290,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     on its own. An empty table gives an empty result.
     """
     narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    # rows that share number and checksum are equal, so they can share a result too
-    numbered = narrow.select(F.coalesce("id", F.lit(0)).alias("doc"), "id", "text")
-    found = repeats(numbered.select("doc", "text"), block_entries)
-    checked = numbered.withColumn("checksum", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
-    cut = checked.join(found.hint("merge"), ["doc", "checksum"], "left").select("id", "text", "spans")
+    # always true, but an inner join would ask for it and then couldn't share a shuffle with an outer one
+    shuffled = narrow.mapInArrow(packed, PACKED).where("doc IS NOT NULL AND checksum IS NOT NULL")
+    cut = shuffled.join(repeats(narrow, shuffled, block_entries).hint("merge"), ["doc", "checksum"], "left").select("id", "packed", "spans")
     return cut.mapInArrow(_cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)
