@@ -164,9 +164,10 @@ class Settings:
     percentile_accuracy: int = 10000
     # A key with more rows than this is spread over as many tasks as it takes to stay below it.
     rows_per_task: int = 1_000_000
-    # A lookup side is broadcast only when its measured size is at most this (None: the session's
-    # autoBroadcastJoinThreshold).
+    # A lookup side is broadcast only when its measured size is at most this (None: the share below
+    # of the memory that driver and executors have, or the session's own threshold if that is more).
     broadcast_max_bytes: int | None = None
+    broadcast_memory_share: float = 0.05
 
 
 DEFAULT_SETTINGS = Settings()

@@ -15,11 +15,14 @@ from civic_analytics.config import DEFAULT_SETTINGS, SNAPSHOT_AS_OF, Settings
 from civic_analytics.functions.hashing import row_fingerprint
 from civic_analytics.functions.lifecycle import UNUSABLE_CREATED_LABELS
 from civic_analytics.operators.cleaning import clean_properties, clean_request_lifecycle
-from civic_analytics.operators.skew import broadcast_limit, lookup_join, mark_first_per_key, measured_bytes, with_row_id
+from civic_analytics.operators.skew import broadcast_limit, lookup_join, measured_bytes, with_row_id
 from civic_analytics.sources.sinks import staged
 
 ROW_ID = "_row_id"
 FINGERPRINT = "_fingerprint"
+COPIES = "_copies"
+# Columns that no published table has.
+WORK_COLUMNS = (ROW_ID, FINGERPRINT, COPIES)
 
 LOOKUP_COLUMNS = (
     "borough",
@@ -44,15 +47,6 @@ REPLACED_RAW = {
 }
 
 
-def prepare_raw_requests(raw: DataFrame, with_fingerprint: bool = False) -> DataFrame:
-    """Attach a recompute-stable row id (and, when asked, the fingerprint of the raw columns)."""
-    raw_columns = [c for c in raw.columns if c not in (ROW_ID, FINGERPRINT)]
-    df = raw if ROW_ID in raw.columns else with_row_id(raw, ROW_ID)
-    if with_fingerprint and FINGERPRINT not in df.columns:
-        df = df.withColumn(FINGERPRINT, row_fingerprint(raw_columns))
-    return df
-
-
 def raw_fingerprint(raw_columns: Sequence[str]):
     """Fingerprint of the raw values, as an expression over the field-cleaned frame (cleaned
     columns that replaced a raw column are read from its ``*_raw`` copy)."""
@@ -72,29 +66,31 @@ def tag_request_ids(
 
     Missing and invalid numbers are rejected by status. Among rows sharing a valid number, the
     row with the smallest raw fingerprint is accepted (``quality_reason`` NULL) and every other
-    row is a ``duplicate_request_id``; byte-identical copies are interchangeable.
+    row is a ``duplicate_request_id``; byte-identical copies are interchangeable. ``COPIES`` is the
+    number of rows that share a valid number.
 
-    Only numbers that occur more than once are ranked, and only their rows get a fingerprint. These
-    numbers come from a count over the narrow ``request_id`` projection and are broadcast when
-    their measured size allows, so that the wide rows of all other numbers are not shuffled.
+    The raw rows are read three times: the numbers alone, to find those that repeat; the rows of
+    these, of which equal ones are counted instead of kept; and all other rows. All is aggregated
+    before it is shuffled, so no number is too frequent for a task.
     """
     order = F.col(FINGERPRINT) if FINGERPRINT in fields.columns else raw_fingerprint(raw_columns)
     status = F.col("request_id_status")
     valid = fields.where(status == "valid")
-    repeated = staged(valid.groupBy("request_id").agg(F.count("*").alias("rows")).where("rows > 1"))
+    repeated = staged(valid.groupBy("request_id").agg(F.count("*").alias(COPIES)).where(F.col(COPIES) > 1))
     if measured_bytes(repeated) <= broadcast_limit(fields.sparkSession, settings):
         repeated = F.broadcast(repeated)
-    single = valid.join(repeated.select("request_id"), "request_id", "left_anti").withColumn("quality_reason", F.lit(None).cast("string"))
-    copies = mark_first_per_key(valid, "request_id", [order], ROW_ID, "_accepted", settings, counts=repeated)
-    copies = copies.withColumn("quality_reason", F.when(~F.col("_accepted"), "duplicate_request_id")).drop("_accepted")
-    reason = F.when(status == "missing", "missing_request_id").otherwise("invalid_request_id")
-    rejected = fields.where(status != "valid").withColumn("quality_reason", reason)
-    return single.unionByName(copies).unionByName(rejected)
-
-
-def request_copies(fields: DataFrame) -> DataFrame:
-    """Rows per valid request number, byte-identical repeats included."""
-    return fields.where(F.col("request_id_status") == "valid").groupBy("request_id").agg(F.count("*").alias("copies"))
+    equal = valid.join(repeated, "request_id").groupBy("request_id", COPIES, order.alias("_print"))
+    equal = staged(equal.agg(F.count("*").alias("_equal"), F.first(F.struct(*fields.columns)).alias("_row")))
+    least = equal.groupBy("request_id").agg(F.min("_print").alias("_least"))
+    each = equal.join(least, "request_id").select("_row", COPIES, "_print", "_least", F.explode(F.sequence(F.lit(1).cast("long"), "_equal")).alias("_at"))
+    accepted = (F.col("_print") == F.col("_least")) & (F.col("_at") == 1)
+    copies = each.select("_row.*", F.when(~accepted, "duplicate_request_id").alias("quality_reason"), COPIES)
+    # numbers that are missing or invalid repeat, so they are spread before a shuffle
+    number = F.when(status == "valid", F.col("request_id")).otherwise(F.concat(F.lit("-"), F.monotonically_increasing_id()))
+    others = fields.withColumn("_number", number).join(repeated.select(F.col("request_id").alias("_number")), "_number", "left_anti")
+    reason = F.when(status == "missing", "missing_request_id").when(status != "valid", "invalid_request_id")
+    others = others.drop("_number").withColumns({"quality_reason": reason, COPIES: F.when(status == "valid", F.lit(1).cast("long"))})
+    return others.unionByName(copies)
 
 
 def tag_lifecycle(accepted_ids: DataFrame, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
@@ -118,7 +114,7 @@ def lot_lookup_bound_bytes(lots: DataFrame) -> int:
             + F.lit(fixed)
         ).alias("b")
     )
-    return measured_bytes(bound)
+    return bound.agg(F.coalesce(F.sum("b"), F.lit(0))).first()[0]
 
 
 def tag_lots(lots: DataFrame, settings: Settings = DEFAULT_SETTINGS, broadcast: bool | None = None) -> DataFrame:

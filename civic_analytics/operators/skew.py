@@ -1,4 +1,4 @@
-"""Skew-safe building blocks: top-1 per key and lookup joins.
+"""Skew-safe lookup joins.
 
 A single key (one housing complex, one repeated request number, the NULL key) may hold a large
 share of all rows. These helpers count the rows of each key first and deal a key with more than
@@ -8,9 +8,10 @@ size has been measured against a byte limit.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,33 +36,6 @@ def with_row_id(df: DataFrame, name: str = "_row_id") -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
-def mark_first_per_key(
-    df: DataFrame,
-    key: str,
-    order_by: Sequence[Column],
-    row_id: str,
-    flag: str = "is_first",
-    settings: Settings = DEFAULT_SETTINGS,
-    counts: DataFrame | None = None,
-) -> DataFrame:
-    """Flag exactly one row per non-NULL ``key``: the smallest by ``order_by``, then ``row_id``.
-
-    Two windows in one chain. The first ranks the rows of a key within each of its salts, of which
-    a key has one for every ``rows_per_task`` rows. The second ranks the first rows of all salts.
-    ``counts`` may pass in the rows of each key as (key, rows).
-    """
-    if counts is None:
-        counts = df.groupBy(key).agg(F.count("*").alias("rows"))
-    salts = F.ceil(F.col("rows") / settings.rows_per_task)
-    names = [f"_ord{i}" for i in range(len(order_by))]
-    ranked = df.withColumns({n: e for e, n in zip(order_by, names)}).join(counts.select(key, salts.alias(SALTS)), key)
-    ranked = ranked.withColumn(SALT, F.pmod(F.col(row_id), F.col(SALTS)))
-    in_salt, best_of_salts = Window.partitionBy(key, SALT), Window.partitionBy(key, F.when(F.col("_rank") > 1, F.col(SALT)))
-    ranked = ranked.withColumn("_rank", F.row_number().over(in_salt.orderBy(*names, row_id)))
-    ranked = ranked.withColumn("_of_first", F.row_number().over(best_of_salts.orderBy(*names, row_id)))
-    return ranked.withColumn(flag, (F.col("_rank") == 1) & (F.col("_of_first") == 1)).drop(SALTS, SALT, "_rank", "_of_first", *names)
-
-
 def measured_bytes(df: DataFrame) -> int:
     """Exact payload size of ``df``: string and binary lengths plus 8 bytes per other value."""
     parts = []
@@ -77,16 +51,27 @@ def measured_bytes(df: DataFrame) -> int:
     return int(row["b"])
 
 
+def byte_size(text: str, plain_unit: int = 1) -> int:
+    """The bytes that a setting like ``6g`` or ``10485760b`` names; a number alone counts ``plain_unit`` each."""
+    number, unit = re.fullmatch(r"\s*(-?[\d.]+)\s*([kmgt]?b?)\s*", text.lower()).groups()
+    return int(float(number) * {"": plain_unit, "b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}[unit[:1]])
+
+
 def broadcast_limit(spark: SparkSession, settings: Settings) -> int:
+    """How large a lookup may be to be broadcast.
+
+    Unless the settings name a limit, it is a share of the memory of the smaller of driver and
+    executor, since each holds a copy, and never below the session's own threshold.
+    """
     if settings.broadcast_max_bytes is not None:
         return settings.broadcast_max_bytes
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    text = str(raw).strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if text.endswith(suffix):
-            return int(float(text[: -len(suffix)]) * units[suffix])
-    return int(text)
+    threshold = byte_size(str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")))
+    if threshold < 0:
+        return 0
+    conf = spark.sparkContext.getConf()
+    holders = ["spark.driver.memory"] if (spark.sparkContext.master or "").startswith("local") else ["spark.driver.memory", "spark.executor.memory"]
+    memory = min(byte_size(conf.get(name, "1g"), 1 << 20) for name in holders)
+    return max(threshold, int(memory * settings.broadcast_memory_share))
 
 
 def lookup_join(

@@ -19,14 +19,7 @@ def quarantine_request_ids(spark: SparkSession, data_dir: str, settings: Setting
 def dedupe_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per valid request number: its kept copy's raw dates and status, and its copies."""
     f = silver_frames(spark, data_dir, settings)
-    kept = f.accepted_ids.select(
-        "request_id",
-        "created_date",
-        "closed_date",
-        F.col("status").alias("status"),
-    )
-    copies = Q.request_copies(f.fields)
-    return kept.join(copies, "request_id", "inner").select("request_id", "copies", "created_date", "closed_date", "status")
+    return f.accepted_ids.select("request_id", F.col(Q.COPIES).alias("copies"), "created_date", "closed_date", "status")
 
 
 def quarantine_lifecycle(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

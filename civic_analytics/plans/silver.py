@@ -21,7 +21,7 @@ from civic_analytics.operators.cleaning import clean_request_fields, require_col
 from civic_analytics.sources import sinks
 from civic_analytics.sources.tables import read_lots, read_requests
 
-INTERNAL = (Q.ROW_ID, Q.FINGERPRINT, "quality_reason")
+INTERNAL = (*Q.WORK_COLUMNS, "quality_reason")
 
 # The columns of the cleaned request table that the summaries read.
 GOLD_BASE_COLUMNS = (
@@ -61,7 +61,7 @@ class SilverFrames:
 
     @cached_property
     def fields(self) -> DataFrame:
-        return clean_request_fields(Q.prepare_raw_requests(self.raw_requests))
+        return clean_request_fields(self.raw_requests)
 
     @cached_property
     def id_tagged(self) -> DataFrame:
@@ -154,8 +154,7 @@ def run_silver(
     require_columns(raw_requests, REQUIRED_LIFECYCLE_COLUMNS + ("unique_key",), "request export")
     require_columns(raw_lots, REQUIRED_LOT_COLUMNS, "lot register")
 
-    prepared = Q.prepare_raw_requests(raw_requests)
-    id_tagged_lazy = Q.tag_request_ids(clean_request_fields(prepared), settings, raw_requests.columns)
+    id_tagged_lazy = Q.tag_request_ids(clean_request_fields(raw_requests), settings, raw_requests.columns)
     sinks.write_table(id_tagged_lazy, os.path.join(stage, "request_ids"))
     id_tagged = sinks.read_back(spark, os.path.join(stage, "request_ids"))
 
@@ -175,9 +174,9 @@ def run_silver(
     gate = Q.assert_gate(Q.silver_gate(accepted, enriched))
 
     quarantine = {
-        "request_fields": id_tagged.where(F.col("quality_reason").isNotNull()).drop(Q.ROW_ID, Q.FINGERPRINT),
-        "request_lifecycle": lifecycle_tagged.where(F.col("quality_reason").isNotNull()).drop(Q.ROW_ID, Q.FINGERPRINT),
-        "lots": lots_tagged.where(F.col("quality_reason").isNotNull()).drop(Q.ROW_ID),
+        "request_fields": id_tagged.where(F.col("quality_reason").isNotNull()).drop(*Q.WORK_COLUMNS),
+        "request_lifecycle": lifecycle_tagged.where(F.col("quality_reason").isNotNull()).drop(*Q.WORK_COLUMNS),
+        "lots": lots_tagged.where(F.col("quality_reason").isNotNull()).drop(*Q.WORK_COLUMNS),
     }
     for name, df in quarantine.items():
         sinks.write_table(df, os.path.join(output_dir, QUARANTINE_TABLES[name]))

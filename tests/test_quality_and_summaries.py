@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from civic_analytics.config import DEFAULT_SETTINGS
 from civic_analytics.functions.numbers import half_up_quotient
 from civic_analytics.operators import summaries as G
-from civic_analytics.operators.quality import silver_gate
-from civic_analytics.operators.skew import lookup_join, mark_first_per_key, with_row_id
+from civic_analytics.operators.quality import lot_lookup_bound_bytes, silver_gate
+from civic_analytics.operators.skew import broadcast_limit, byte_size, lookup_join
 from civic_analytics.plans.silver import frames_from
 
 # Forces the salted and hot-key paths even on tiny inputs.
@@ -57,11 +57,17 @@ def test_lot_duplicates_and_matching(spark):
         assert gate["passed"] and gate["joined_rows"] == 5
 
 
-def test_mark_first_per_key_on_a_hot_key(spark):
-    df = spark.createDataFrame([("k", f"{i % 7:03d}") for i in range(200)] + [("c", "b"), ("c", "a")], "key string, v string")
-    marked = mark_first_per_key(with_row_id(df.repartition(5)), "key", [F.col("v")], "_row_id", "first", SKEWED)
-    firsts = sorted((r["key"], r["v"]) for r in marked.where("first").collect())
-    assert firsts == [("c", "a"), ("k", "000")]
+def test_lot_lookup_size_adds_up_the_rows(spark):
+    rows = [{"bbl": "3000010001", "landuse": "2", "bldgclass": "C0"}, {"bbl": None, "landuse": None, "bldgclass": "C"}] * 50
+    assert lot_lookup_bound_bytes(lots(spark, rows)) == 50 * (10 + 1 + 2 + 101) + 50 * (0 + 0 + 1 + 101)
+    assert lot_lookup_bound_bytes(lots(spark, rows).limit(0)) == 0
+
+
+def test_broadcast_limit_follows_the_memory(spark):
+    memory = byte_size(spark.sparkContext.getConf().get("spark.driver.memory", "1g"), 1 << 20)
+    shared = dataclasses.replace(DEFAULT_SETTINGS, broadcast_memory_share=0.25)
+    assert broadcast_limit(spark, shared) == memory // 4 and broadcast_limit(spark, SKEWED) == 0
+    assert [byte_size(t, 7) for t in ("6g", "10485760b", " 1.5MB ", "3", "-1")] == [6 << 30, 10485760, 3 << 19, 21, -7]
 
 
 def test_every_hot_key_is_salted(spark):
