@@ -65,6 +65,17 @@ def test_contract_scan_refuses_bad_headers(spark):
         csv_source.csv_raw_scan(spark, "")
 
 
+def test_inferred_types_with_different_headers(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    write(os.path.join(folder, "requests.csv"), ["Unique Key,Created Date,Incident Zip,BBL,Latitude,Note", "7,01/02/2024 03:04:05 PM,01234,3000010001,40.5,", "8,,11201,,41,"])
+    write(os.path.join(folder, "lots.csv"), ["BBL,borough,yearbuilt", "24,BX,1931", "3000010002,BK,19X0"])
+    found = csv_source.csv_inferred_scan(spark, folder)
+    types = {"unique_key": "bigint", "created_date": "timestamp", "incident_zip": "string", "bbl": "bigint", "latitude": "double", "note": "string", "borough": "string", "yearbuilt": "string"}
+    assert dict(found.dtypes) == types
+    rows = sorted(found.select("unique_key", "bbl", "borough", "yearbuilt", F.hour("created_date")).collect(), key=str)
+    assert [tuple(r) for r in rows] == [(7, 3000010001, None, None, 15), (8, None, None, None, None), (None, 24, "BX", "1931", None), (None, 3000010002, "BK", "19X0", None)]
+
+
 def test_wide_files_in_several_parts_keep_every_column_and_record(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     names = [f"Field {i}" for i in range(70)]
