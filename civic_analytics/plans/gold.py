@@ -47,21 +47,30 @@ RESOLUTION_TABLES = ["agency_complaint", "borough_month"]
 class GoldFrames:
     """The nine summary tables over one cleaned request table, declared lazily.
 
-    With ``keep``, each table is computed once and stored, as are the aggregates that several are built from.
+    With ``folder``, each table is computed once and written there, and the tables built from it read
+    it back. The aggregates that several tables share are stored too.
     """
 
-    def __init__(self, base: DataFrame, settings: Settings = DEFAULT_SETTINGS, keep: bool = False):
+    def __init__(self, base: DataFrame, settings: Settings = DEFAULT_SETTINGS, folder: str | None = None):
         self.base = base.select(*GOLD_BASE_COLUMNS)
         self.settings = settings
-        self.shared = sinks.staged if keep else lambda df: df
+        self.folder = folder
+        self.shared = sinks.staged if folder else lambda df: df
+
+    def written(self, name: str, df: DataFrame) -> DataFrame:
+        if self.folder is None:
+            return df
+        path = os.path.join(self.folder, name)
+        sinks.write_table(df, path, GOLD_TABLES[name])
+        return sinks.read_back(df.sparkSession, path).select(df.columns)
 
     @cached_property
     def demand_by_area_month(self) -> DataFrame:
-        return self.shared(G.demand_by_area_month(self.base))
+        return self.written("demand_by_area_month", G.demand_by_area_month(self.base))
 
     @cached_property
     def demand_by_complaint_borough(self) -> DataFrame:
-        return self.shared(G.demand_by_complaint_borough(self.base))
+        return self.written("demand_by_complaint_borough", G.demand_by_complaint_borough(self.base))
 
     @cached_property
     def resolution_moments(self) -> DataFrame:
@@ -69,11 +78,11 @@ class GoldFrames:
 
     @cached_property
     def resolution_by_agency_complaint(self) -> DataFrame:
-        return self.shared(G.resolution_table(self.resolution_moments, RESOLUTION_TABLES, "agency_complaint", self.settings))
+        return self.written("resolution_by_agency_complaint", G.resolution_table(self.resolution_moments, RESOLUTION_TABLES, "agency_complaint", self.settings))
 
     @cached_property
     def resolution_by_borough_month(self) -> DataFrame:
-        return self.shared(G.resolution_table(self.resolution_moments, RESOLUTION_TABLES, "borough_month", self.settings))
+        return self.written("resolution_by_borough_month", G.resolution_table(self.resolution_moments, RESOLUTION_TABLES, "borough_month", self.settings))
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -85,23 +94,23 @@ class GoldFrames:
 
     @cached_property
     def property_profile(self) -> DataFrame:
-        return self.shared(G.property_profile(self.matched, self.settings))
+        return self.written("property_profile", G.property_profile(self.matched, self.settings))
 
     @cached_property
     def property_repeat_problems(self) -> DataFrame:
-        return self.shared(G.property_repeat_problems(self.lot_activity, self.settings))
+        return self.written("property_repeat_problems", G.property_repeat_problems(self.lot_activity, self.settings))
 
     @cached_property
     def property_repeat_summary(self) -> DataFrame:
-        return self.shared(G.property_repeat_summary(self.property_repeat_problems, self.property_profile))
+        return self.written("property_repeat_summary", G.property_repeat_summary(self.property_repeat_problems, self.property_profile))
 
     @cached_property
     def property_peer_comparison(self) -> DataFrame:
-        return self.shared(G.property_peer_comparison(self.property_profile, self.settings))
+        return self.written("property_peer_comparison", G.property_peer_comparison(self.property_profile, self.settings))
 
     @cached_property
     def property_type_variety(self) -> DataFrame:
-        return self.shared(G.property_type_variety(self.lot_activity, self.settings))
+        return self.written("property_type_variety", G.property_type_variety(self.lot_activity, self.settings))
 
 
 def gold_frames(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> GoldFrames:
@@ -113,7 +122,7 @@ def gold_frames(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 @dataclass
 class GoldRun:
-    output_dir: str
+    version: str
     counts: dict[str, int]
 
 
@@ -132,21 +141,22 @@ def run_gold(
 ) -> GoldRun:
     """Build the nine summary tables from the cleaned request table and publish them.
 
-    Each table is computed once and stored. Only when every one has rows are they written to
-    ``output_dir``; otherwise the job raises and leaves earlier output as it is. ``sample_pct`` builds
-    them from a share of the requests for a quick look; the same requests are taken every time.
+    Each table is written once, into a new version of ``output_dir``. Readers see the version
+    (``sinks.published``) when every table is written and has rows; otherwise the job raises and they
+    keep the earlier one. ``sample_pct`` builds the tables from a share of the requests for a quick
+    look; the same requests are taken every time.
     """
-    frames = GoldFrames(load_gold_base(spark, silver_path, sample_pct), settings, keep=True)
-    assert_non_empty({name: getattr(frames, name).count() for name in GOLD_TABLES})
-    paths = {name: os.path.join(output_dir, name) for name in GOLD_TABLES}
-    for name, partition_by in GOLD_TABLES.items():
-        sinks.write_table(getattr(frames, name), paths[name], partition_by)
-    return GoldRun(output_dir, {name: sinks.read_back(spark, path).count() for name, path in paths.items()})
+    version = sinks.new_version(output_dir)
+    frames = GoldFrames(load_gold_base(spark, silver_path, sample_pct), settings, version)
+    counts = {name: getattr(frames, name).count() for name in GOLD_TABLES}
+    assert_non_empty(counts)
+    sinks.publish(spark, version)
+    return GoldRun(version, counts)
 
 
 def register_views(spark: SparkSession, gold_dir: str) -> dict[str, DataFrame]:
-    """Expose each published summary table to SQL under its own name."""
-    views = {}
+    """Expose each summary table that ``gold_dir`` published last to SQL under its own name."""
+    views, gold_dir = {}, sinks.published(spark, gold_dir)
     for name in GOLD_TABLES:
         df = spark.read.parquet(os.path.join(gold_dir, name))
         df.createOrReplaceTempView(name)

@@ -40,10 +40,8 @@ def build_silver_from_csv(
 def build_gold(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Publish Silver, then the nine summary tables; one row per summary table with its rows."""
     run_dir = sinks.new_run_dir(spark, "gold")
-    silver_layer.run_silver(spark, read_requests(spark, data_dir), read_lots(spark, data_dir), run_dir, settings)
-    run = gold_layer.run_gold(
-        spark, os.path.join(run_dir, silver_layer.SILVER_TABLE), os.path.join(run_dir, "gold"), settings
-    )
+    silver_run = silver_layer.run_silver(spark, read_requests(spark, data_dir), read_lots(spark, data_dir), run_dir, settings)
+    run = gold_layer.run_gold(spark, silver_run.path, os.path.join(run_dir, "gold"), settings)
     return gold_layer.table_counts(spark, run.counts)
 
 
@@ -51,12 +49,10 @@ def refresh(spark: SparkSession, raw_requests: DataFrame, raw_lots: DataFrame, o
             settings: Settings = DEFAULT_SETTINGS) -> list[tuple[str, str, int]]:
     """Rebuild Silver, then the summaries, in one run; summaries are skipped if Silver fails."""
     silver_run = silver_layer.run_silver(spark, raw_requests, raw_lots, output_dir, settings)
-    gold_run = gold_layer.run_gold(
-        spark, os.path.join(output_dir, silver_layer.SILVER_TABLE), os.path.join(output_dir, "gold"), settings
-    )
+    gold_run = gold_layer.run_gold(spark, silver_run.path, os.path.join(output_dir, "gold"), settings)
     rows = [("silver", "requests", silver_run.silver.count())]
     for name, rel in silver_layer.QUARANTINE_TABLES.items():
-        rows.append(("quarantine", name, sinks.read_back(spark, os.path.join(output_dir, rel)).count()))
+        rows.append(("quarantine", name, sinks.read_back(spark, os.path.join(silver_run.version, rel)).count()))
     rows.extend(("gold", name, n) for name, n in gold_run.counts.items())
     return rows
 
@@ -71,9 +67,7 @@ def gold_table_counts(spark: SparkSession, data_dir: str, settings: Settings = D
     """Rows of Silver and of every published summary table, read back; raises on an empty one."""
     run_dir = sinks.new_run_dir(spark, "counts")
     silver_run = silver_layer.run_silver(spark, read_requests(spark, data_dir), read_lots(spark, data_dir), run_dir, settings)
-    gold_run = gold_layer.run_gold(
-        spark, os.path.join(run_dir, silver_layer.SILVER_TABLE), os.path.join(run_dir, "gold"), settings
-    )
+    gold_run = gold_layer.run_gold(spark, silver_run.path, os.path.join(run_dir, "gold"), settings)
     counts = {"requests": silver_run.silver.count(), **gold_run.counts}
     gold_layer.assert_non_empty(counts)
     return gold_layer.table_counts(spark, counts)
@@ -82,9 +76,9 @@ def gold_table_counts(spark: SparkSession, data_dir: str, settings: Settings = D
 def gold_sql_views(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Publish the summaries, register them as views, and count each view through SQL."""
     run_dir = sinks.new_run_dir(spark, "views")
-    silver_layer.run_silver(spark, read_requests(spark, data_dir), read_lots(spark, data_dir), run_dir, settings)
+    silver_run = silver_layer.run_silver(spark, read_requests(spark, data_dir), read_lots(spark, data_dir), run_dir, settings)
     gold_dir = os.path.join(run_dir, "gold")
-    gold_layer.run_gold(spark, os.path.join(run_dir, silver_layer.SILVER_TABLE), gold_dir, settings)
+    gold_layer.run_gold(spark, silver_run.path, gold_dir, settings)
     gold_layer.register_views(spark, gold_dir)
     union = " UNION ALL ".join(
         f"SELECT '{name}' AS view_name, COUNT(*) AS rows FROM {name}" for name in gold_layer.GOLD_TABLES

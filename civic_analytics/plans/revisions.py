@@ -64,8 +64,8 @@ def refresh_from_reexports(
     sinks.write_table(V.unmatched_revisions(reexports, run.silver), os.path.join(output_dir, "rejected/revisions"))
 
     before, after = os.path.join(output_dir, "gold_before"), os.path.join(output_dir, "gold")
-    gold_layer.run_gold(spark, os.path.join(run.output_dir, silver_layer.SILVER_TABLE), before, settings)
-    gold_layer.run_gold(spark, merged_path, after, revised)
+    before = gold_layer.run_gold(spark, run.path, before, settings).version
+    after = gold_layer.run_gold(spark, merged_path, after, revised).version
     changes = None
     for name, keys in gold_layer.GOLD_KEYS.items():
         old, new = (sinks.read_back(spark, os.path.join(folder, name)).select(*keys) for folder in (before, after))

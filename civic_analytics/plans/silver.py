@@ -128,7 +128,8 @@ QUARANTINE_TABLES = {
 
 @dataclass
 class SilverRun:
-    output_dir: str
+    version: str
+    path: str
     silver: DataFrame
     gate: dict
     counts: dict[str, int]
@@ -143,14 +144,17 @@ def run_silver(
 ) -> SilverRun:
     """Clean, quarantine, join and publish the cleaned request table under ``output_dir``.
 
+    Each run writes a new version. Readers see its tables (``sinks.published``) all together once the
+    last one is written, and until then those of the run before.
+
     The id-tagged requests, the tagged lots and the lifecycle-tagged requests are written once to
     a staging folder and read back, so every split, the gate and the final write read those tables instead of recomputing the raw
     scan, the fingerprints and the deduplication window; this also cuts the lineage, so a lost
     executor recomputes from staged Parquet. The gate runs before
-    anything is published; a failure raises and leaves no Silver or quarantine table. Rerunning
-    replaces every output.
+    anything is written; a failure raises and leaves no Silver or quarantine table.
     """
-    stage = os.path.join(output_dir, "_staging")
+    version = sinks.new_version(output_dir)
+    stage = os.path.join(version, "_staging")
     require_columns(raw_requests, REQUIRED_LIFECYCLE_COLUMNS + ("unique_key",), "request export")
     require_columns(raw_lots, REQUIRED_LOT_COLUMNS, "lot register")
 
@@ -179,9 +183,8 @@ def run_silver(
         "lots": lots_tagged.where(F.col("quality_reason").isNotNull()).drop(*Q.WORK_COLUMNS),
     }
     for name, df in quarantine.items():
-        sinks.write_table(df, os.path.join(output_dir, QUARANTINE_TABLES[name]))
-    silver_path = os.path.join(output_dir, SILVER_TABLE)
+        sinks.write_table(df, os.path.join(version, QUARANTINE_TABLES[name]))
+    silver_path = os.path.join(version, SILVER_TABLE)
     sinks.write_table(enriched, silver_path)
-    silver = sinks.read_back(spark, silver_path)
-    counts = {"requests": gate["joined_rows"]}
-    return SilverRun(output_dir, silver, gate, counts)
+    sinks.publish(spark, version)
+    return SilverRun(version, silver_path, sinks.read_back(spark, silver_path), gate, {"requests": gate["joined_rows"]})

@@ -86,3 +86,47 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+# ------------------------------------------------------------------ published versions
+
+VERSIONS, MANIFESTS = "versions", "_published"
+
+
+def new_version(output_dir: str) -> str:
+    """The path of a new version of what ``output_dir`` publishes; nobody reads it until :func:`publish`."""
+    return os.path.join(output_dir, VERSIONS, uuid.uuid4().hex)
+
+
+def _manifests(spark: SparkSession, output_dir: str) -> list[str]:
+    """The numbers of all manifests as fixed-width text, oldest first."""
+    return sorted(name for name in list_children(spark, os.path.join(output_dir, MANIFESTS)) if name.isdigit())
+
+
+def publish(spark: SparkSession, version: str) -> None:
+    """Make a finished version the one that readers see, all its tables at once.
+
+    A manifest names the version. It is written under another name and then renamed to the next free
+    number, so readers find it whole or not at all. When two jobs end together, the later one takes the
+    next number. Earlier versions stay, for readers that still use them.
+    """
+    output_dir, name = os.path.dirname(os.path.dirname(version)), os.path.basename(version)
+    folder = os.path.join(output_dir, MANIFESTS)
+    fs, draft = _fs_path(spark, os.path.join(folder, f"draft-{name}"))
+    out = fs.create(draft)
+    out.write(bytearray(name, "ascii"))
+    out.close()
+    while True:
+        number = int((_manifests(spark, output_dir) or ["0"])[-1]) + 1
+        target = _fs_path(spark, os.path.join(folder, f"{number:012d}"))[1]
+        if not fs.exists(target) and fs.rename(draft, target):
+            return
+
+
+def published(spark: SparkSession, output_dir: str) -> str:
+    """The path of the version that was published last."""
+    manifests = _manifests(spark, output_dir)
+    if not manifests:
+        raise FileNotFoundError(f"nothing has been published in {output_dir}")
+    name = spark.read.text(os.path.join(output_dir, MANIFESTS, manifests[-1])).first()[0]
+    return os.path.join(output_dir, VERSIONS, name)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from civic_analytics.operators import quality as Q
 from civic_analytics.plans import gold, silver
+from civic_analytics.sources import sinks
 from civic_analytics.sources.sampling import hash_sample
 
 
@@ -26,7 +27,42 @@ def test_a_failed_gate_publishes_nothing(spark, monkeypatch):
     monkeypatch.setattr(Q, "enrich_requests", lambda *a, **b: join(*a, **b).withColumn("copy", F.explode(F.array(F.lit(1), F.lit(2)))))
     with pytest.raises(RuntimeError, match="gate"):
         silver.run_silver(spark, requests(spark, [{}]), lots(spark, [{}]), out)
-    assert not os.path.exists(os.path.join(out, "silver")) and not os.path.exists(os.path.join(out, "quarantine"))
+    with pytest.raises(FileNotFoundError):
+        sinks.published(spark, out)
+    (version,) = os.listdir(os.path.join(out, "versions"))
+    assert os.listdir(os.path.join(out, "versions", version)) == ["_staging"]
+
+
+def test_a_stopped_job_leaves_readers_on_the_run_before(spark, monkeypatch):
+    """Stops the Silver job before each of its last tables, and the summaries before theirs."""
+    run = tempfile.mkdtemp(prefix="stop-")
+    days = [f"{month:02d}/15/2024" for month in range(1, 7)]
+    changes = [{"unique_key": str(i), "created_date": f"{days[i % 6]} 08:00:00 AM", "closed_date": f"{days[i % 6]} 09:00:00 AM"} for i in range(12)]
+    first = silver.run_silver(spark, requests(spark, changes), lots(spark, [{}]), run)
+    summaries = gold.run_gold(spark, first.path, os.path.join(run, "gold"))
+    write = sinks.write_table
+
+    def stop_at(name):
+        def stopping(df, path, *args):
+            if path.endswith(name):
+                raise InterruptedError(name)
+            write(df, path, *args)
+
+        monkeypatch.setattr(sinks, "write_table", stopping)
+
+    for name in ("quarantine/lots", "silver/requests"):
+        stop_at(name)
+        with pytest.raises(InterruptedError):
+            silver.run_silver(spark, requests(spark, changes[:5]), lots(spark, [{}]), run)
+        assert sinks.published(spark, run) == first.version
+    stop_at("property_repeat_summary")
+    with pytest.raises(InterruptedError):
+        gold.run_gold(spark, first.path, os.path.join(run, "gold"))
+    assert sinks.published(spark, os.path.join(run, "gold")) == summaries.version
+    assert spark.read.parquet(os.path.join(summaries.version, "property_profile")).first()["total_requests"] == 12
+    monkeypatch.setattr(sinks, "write_table", write)
+    second = silver.run_silver(spark, requests(spark, changes[:5]), lots(spark, [{}]), run)
+    assert sinks.published(spark, run) == second.version != first.version and second.silver.count() == 5
 
 
 def test_reconciliation_raises_when_rows_are_lost(spark):
@@ -49,7 +85,8 @@ def test_empty_tables_stop_the_summaries(spark):
     table.write.mode("overwrite").parquet(path)
     with pytest.raises(RuntimeError, match="property_repeat_problems"):
         gold.run_gold(spark, path, out)
-    assert not os.path.exists(out)
+    with pytest.raises(FileNotFoundError):
+        sinks.published(spark, out)
 
 
 def test_summaries_of_a_sample_count_the_sampled_requests(spark):
@@ -58,6 +95,6 @@ def test_summaries_of_a_sample_count_the_sampled_requests(spark):
     changes = [{"unique_key": str(i), "created_date": f"{days[i % 6]} 08:00:00 AM", "closed_date": f"{days[i % 6]} 09:00:00 AM"} for i in range(60)]
     silver.frames_from(requests(spark, changes), lots(spark, [{}])).silver.write.parquet(os.path.join(run, "silver"))
     sampled = hash_sample(spark.read.parquet(os.path.join(run, "silver")), 50).count()
-    gold.run_gold(spark, os.path.join(run, "silver"), os.path.join(run, "gold"), sample_pct=50)
-    profile = spark.read.parquet(os.path.join(run, "gold/property_profile")).collect()
+    published = gold.run_gold(spark, os.path.join(run, "silver"), os.path.join(run, "gold"), sample_pct=50).version
+    profile = spark.read.parquet(os.path.join(published, "property_profile")).collect()
     assert 10 < sampled < 50 and [r["total_requests"] for r in profile] == [sampled]
