@@ -34,6 +34,8 @@ PRIOR_SYMBOLS = 100
 UPPER_QUANTILE, SPREAD = 0.9, 4.0
 #: Trusted texts are dealt into so many parts; each part is scored by a model of the others.
 FOLDS = 2
+#: The model of all parts.
+WHOLE = -1
 #: The distance between a language's quantiles counts as if so many documents with the usual distance were added.
 PRIOR_DOCUMENTS = 20
 
@@ -82,16 +84,18 @@ def _last(gram: str, symbols: int) -> Column:
 
 
 def _discounted(counts: DataFrame) -> DataFrame:
-    """(gram, n, context) with ``own``, the discounted share of the context's count, and ``backoff``, the share it frees."""
-    row = counts.agg(*[F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5)]).first()
-    n1, n2, n3, n4 = (max(1, row[f"n{i}"]) for i in range(1, 5))
-    y = n1 / (n1 + 2 * n2)
-    d1, d2, d3 = (min(i - 0.05, max(0.05, i - (i + 1) * y * b / a)) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
-    discount = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
+    """(model, gram, n) with ``own``, the discounted share of the context's count, and ``backoff``, the share it frees."""
+    discount = F.lit(None).cast("double")
+    # one row per model
+    for row in counts.groupBy("model").agg(*[F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5)]).collect():
+        n1, n2, n3, n4 = (max(1, row[f"n{i}"]) for i in range(1, 5))
+        y = n1 / (n1 + 2 * n2)
+        d1, d2, d3 = (min(i - 0.05, max(0.05, i - (i + 1) * y * b / a)) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
+        discount = F.when(F.col("model") == row["model"], F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)).otherwise(discount)
     counts = counts.withColumn("context", F.shiftrightunsigned("gram", SYMBOL_BITS))
-    of_context = counts.groupBy("context").agg(F.sum("n").alias("total"), F.sum(discount).alias("freed"))
-    return counts.join(of_context, "context").select(
-        "gram", "context", ((F.col("n") - discount) / F.col("total")).alias("own"), (F.col("freed") / F.col("total")).alias("backoff")
+    of_context = counts.groupBy("model", "context").agg(F.sum("n").alias("total"), F.sum(discount).alias("freed"))
+    return counts.join(of_context, ["model", "context"]).select(
+        "model", "gram", "context", ((F.col("n") - discount) / F.col("total")).alias("own"), (F.col("freed") / F.col("total")).alias("backoff")
     )
 
 
@@ -108,44 +112,47 @@ def gram_counts(trusted: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def train(trusted: DataFrame, text_col: str = "text") -> DataFrame:
-    """The model of all texts of ``trusted``, as :func:`model_of` gives it."""
-    return model_of(gram_counts(trusted, text_col))
+    """The models of the texts of ``trusted``, as :func:`models_of` gives them."""
+    return models_of(gram_counts(trusted, text_col))
 
 
-def model_of(counts: DataFrame) -> DataFrame:
-    """The model of counted n-grams (gram, n): (size, gram, log_p, log_backoff).
+def models_of(counts: DataFrame) -> DataFrame:
+    """The models of counted n-grams (fold, gram, n): (model, size, gram, log_p, log_backoff).
 
-    Rows with ``log_p`` hold an n-gram's probability after its own context, rows with
-    ``log_backoff`` the weight that a context leaves to the next shorter one. The lower orders
-    count in how many different contexts an n-gram occurs. Without any text the model is empty.
+    Model ``WHOLE`` knows all texts, model k all but those of fold k. They are trained together, so
+    their number adds no join. Rows with ``log_p`` hold an n-gram's probability after its own context,
+    rows with ``log_backoff`` the weight that a context leaves to the next shorter one. The lower
+    orders count in how many different contexts an n-gram occurs. Without any text there are no rows.
     """
-    orders = {ORDER: staged(counts.groupBy("gram").agg(F.sum("n").alias("n")))}
+    knows = F.explode(F.filter(F.array(*map(F.lit, range(WHOLE, FOLDS))), lambda model: model != F.col("fold")))
+    orders = {ORDER: staged(counts.select(knows.alias("model"), "gram", "n").groupBy("model", "gram").agg(F.sum("n").alias("n")))}
     for size in range(ORDER - 1, 0, -1):
-        orders[size] = orders[size + 1].groupBy(_last("gram", size).alias("gram")).agg(F.count("*").alias("n"))
-    model, shorter = None, None
+        orders[size] = orders[size + 1].groupBy("model", _last("gram", size).alias("gram")).agg(F.count("*").alias("n"))
+    models, shorter = None, None
     for size in range(1, ORDER + 1):
         shares = _discounted(orders[size])
         if shorter is None:
             full = shares.withColumn("p", F.col("own") + F.col("backoff") / (1 << SYMBOL_BITS))
         else:
-            lower = shorter.select(F.col("gram").alias("suffix"), F.col("p").alias("lower"))
-            full = shares.withColumn("suffix", _last("gram", size - 1)).join(lower, "suffix").withColumn("p", F.col("own") + F.col("backoff") * F.col("lower"))
-        full = shorter = staged(full.select("gram", "context", "backoff", "p"))
-        rows = full.select(F.lit(size).alias("size"), "gram", F.log("p").alias("log_p"), F.lit(None).cast("double").alias("log_backoff"))
-        contexts = full.groupBy("context").agg(F.log(F.max("backoff")).alias("log_backoff"))
-        rows = rows.unionByName(contexts.select(F.lit(size - 1).alias("size"), F.col("context").alias("gram"), F.lit(None).cast("double").alias("log_p"), "log_backoff"))
-        model = rows if model is None else model.unionByName(rows)
-    return model
+            lower = shorter.select("model", F.col("gram").alias("suffix"), F.col("p").alias("lower"))
+            full = shares.withColumn("suffix", _last("gram", size - 1)).join(lower, ["model", "suffix"]).withColumn("p", F.col("own") + F.col("backoff") * F.col("lower"))
+        full = shorter = staged(full.select("model", "gram", "context", "backoff", "p"))
+        none = F.lit(None).cast("double")
+        rows = full.select("model", F.lit(size).alias("size"), "gram", F.log("p").alias("log_p"), none.alias("log_backoff"))
+        contexts = full.groupBy("model", "context").agg(F.log(F.max("backoff")).alias("log_backoff"))
+        rows = rows.unionByName(contexts.select("model", F.lit(size - 1).alias("size"), F.col("context").alias("gram"), none.alias("log_p"), "log_backoff"))
+        models = rows if models is None else models.unionByName(rows)
+    return models
 
 
 class Shard:
-    """The part of a model whose n-grams have a given remainder in their last symbol but one.
+    """The part of one model whose n-grams have a given remainder in their last symbol but one.
 
     For one position of a text, all probabilities and back-off weights lie in the same shard.
     """
 
-    def __init__(self, rows: pa.Table, number: int, shards: int):
-        self.number, self.shards, self.tables = number, shards, {}
+    def __init__(self, rows: pa.Table):
+        self.tables = {}
         size, gram = np.asarray(rows["size"]), np.asarray(rows["gram"]).view(np.uint64)
         for column in ("log_p", "log_backoff"):
             values = np.asarray(rows[column].to_numpy(), np.float64)
@@ -175,51 +182,64 @@ class Shard:
         result[left] -= SYMBOL_BITS * np.log(2)
         return result
 
-    def of_texts(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of symbols and log probability, as far as this shard decides them."""
-        symbols, total = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
+
+class Shards:
+    """The same part of every model."""
+
+    def __init__(self, rows: pa.Table, number: int, shards: int):
+        self.number, self.shards = number, shards
+        self.models = {model: Shard(rows.filter(pc.equal(rows["model"], model))) for model in range(WHOLE, FOLDS)}
+
+    def of_texts(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's number of symbols and its log probability by the whole model and by that without its fold, as far as this part decides them."""
+        symbols, total, unseen = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows), np.zeros(batch.num_rows)
+        folds = np.asarray(batch.column(2))
         for grams, lengths, first in symbol_blocks(batch):
-            if len(grams):
-                codes, seen = pd.factorize(grams)
-                before_last = (seen >> np.uint64(SYMBOL_BITS)) & np.uint64(2**SYMBOL_BITS - 1)
-                mine = before_last % np.uint64(self.shards) == self.number
-                sums = np.concatenate([[0], np.cumsum(np.where(mine, self.log_p(seen), 0)[codes])])
-                counts = np.concatenate([[0], np.cumsum(mine[codes])])
-                ends = np.cumsum(lengths)
-                total[first : first + len(lengths)] = sums[ends] - sums[ends - lengths]
-                symbols[first : first + len(lengths)] = counts[ends] - counts[ends - lengths]
-        return symbols, total
-
-
-def log_probabilities(docs: DataFrame, model: DataFrame, id_col: str = "doc_id", text_col: str = "text", shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """(id, symbols, log_p) per id: its texts' length in symbols and their log probability."""
+            if not len(grams):
+                continue
+            codes, seen = pd.factorize(grams)
+            before_last = (seen >> np.uint64(SYMBOL_BITS)) & np.uint64(2**SYMBOL_BITS - 1)
+            mine = before_last % np.uint64(self.shards) == self.number
+            ends, rows = np.cumsum(lengths), slice(first, first + len(lengths))
+
+            def of_each(values: np.ndarray, codes=codes, ends=ends, lengths=lengths) -> np.ndarray:
+                sums = np.concatenate([[0], np.cumsum(values[codes])])
+                return sums[ends] - sums[ends - lengths]
+
+            symbols[rows] = of_each(mine)
+            for model, shard in self.models.items():
+                found = of_each(np.where(mine, shard.log_p(seen), 0))
+                if model == WHOLE:
+                    total[rows] = found
+                else:
+                    unseen[rows] = np.where(folds[rows] == model, found, unseen[rows])
+        return symbols, total, unseen
+
+
+def log_probabilities(docs: DataFrame, models: DataFrame, id_col: str = "doc_id", text_col: str = "text", shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """(id, symbols, log_p, unseen_log_p) per id: its texts' length in symbols and their log probability.
+
+    ``unseen_log_p`` comes from the model that no text of the same fold was trained into.
+    """
     context = docs.sparkSession.sparkContext
-    model = staged(model)
-    shards = max(1, -(-model.count() // shard_rows))
+    models = staged(models)
+    shards = max(1, -(-models.count() // shard_rows))
     before_last = F.when(F.col("log_p").isNotNull(), F.shiftrightunsigned("gram", SYMBOL_BITS)).otherwise(F.col("gram")).bitwiseAND(F.lit(2**SYMBOL_BITS - 1))
-    narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    text = F.col(text_col).cast("string")
+    narrow = docs.select(F.col(id_col).alias("id"), text.alias("text"), fold_of(text).alias("fold"))
     parts = None
     for number in range(shards):
         own = (before_last % shards == number) | (F.col("size") <= 1) & F.col("log_p").isNotNull() | (F.col("size") == 0)
-        shard = context.broadcast(Shard(model.where(own).toArrow(), number, shards))
+        shard = context.broadcast(Shards(models.where(own).toArrow(), number, shards))
 
         def run(batches: Iterator[pa.RecordBatch], shard=shard) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 arrays = [batch.column(0), *map(pa.array, shard.value.of_texts(batch))]
-                yield pa.RecordBatch.from_arrays(arrays, names=["id", "symbols", "log_p"])
-
-        part = narrow.mapInArrow(run, f"id {narrow.schema['id'].dataType.simpleString()}, symbols long, log_p double")
-        parts = part if parts is None else parts.unionByName(part)
-    return parts.groupBy("id").agg(F.sum("symbols").alias("symbols"), F.sum("log_p").alias("log_p"))
+                yield pa.RecordBatch.from_arrays(arrays, names=["id", "symbols", "log_p", "unseen_log_p"])
 
-
-def unseen_log_probabilities(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """(id, symbols, log_p) of ``docs`` (id, text), each text scored by a model of the other folds' trusted texts."""
-    parts = None
-    for fold in range(FOLDS):
-        part = log_probabilities(docs.where(fold_of(F.col("text").cast("string")) == fold), model_of(counts.where(F.col("fold") != fold)), "id")
+        part = narrow.mapInArrow(run, f"id {narrow.schema['id'].dataType.simpleString()}, symbols long, log_p double, unseen_log_p double")
         parts = part if parts is None else parts.unionByName(part)
-    return parts.groupBy("id").agg(F.sum("symbols").alias("symbols"), F.sum("log_p").alias("log_p"))
+    return parts.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("symbols", "log_p", "unseen_log_p")])
 
 
 def classify(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -239,12 +259,11 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", te
     """
     trusted_ids = trusted_ids.select(F.col(trusted_ids.columns[0]).alias("id")).where("id IS NOT NULL").distinct()
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("id IS NOT NULL")
-    counts = gram_counts(keep_ids(named, trusted_ids, "id"))
-    scored = log_probabilities(named, model_of(counts), "id")
+    scored = log_probabilities(named, train(keep_ids(named, trusted_ids, "id")), "id")
     languages = named.groupBy("id").agg(F.min("lang").alias("lang"))
     scored = staged(scored.join(languages, "id"))
-    base = unseen_log_probabilities(named, counts).join(trusted_ids, "id").where("symbols > 0")
-    base = staged(base.join(scored.select("id", "lang"), "id"))
+    base = scored.join(trusted_ids, "id").where("symbols > 0")
+    base = staged(base.select("id", "lang", "symbols", F.col("unseen_log_p").alias("log_p")))
     average = base.agg(-F.sum("log_p") / F.sum("symbols")).first()[0]
     entropy = (-F.col("log_p") + PRIOR_SYMBOLS * F.lit(average)) / (F.col("symbols") + PRIOR_SYMBOLS)
     quantiles = F.percentile_approx(entropy, [0.5, UPPER_QUANTILE], 10_000)
