@@ -1,10 +1,11 @@
 """Packing tokenised documents into sequences of bounded length.
 
 Documents longer than a sequence are cut into full pieces; what remains of each document is placed
-by best fit. Tasks first pack the remainders they hold and settle all nearly full bins. The bins
-with room left are then merged by ever fewer tasks, as items of another best-fit round, until one
-task has seen them all or a round brings no gain. A bin row carries its pieces, at most one per
-token, so no step needs to look anything up.
+by best fit. The pieces are dealt evenly over as many tasks as their number takes, so that each task
+has pieces of all sizes. Tasks pack what they hold and settle all nearly full bins. The bins with
+room left are then merged by ever fewer tasks, as items of another best-fit round, until one task has
+seen them all. A bin row carries its pieces, at most one per token, so no step needs to look anything
+up.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ END_OF_DOCUMENT = 2
 NEARLY_FULL = 0.99
 #: Items that are packed together; a task takes one such block after another.
 BLOCK_ITEMS = 50_000
-#: So many tasks' open bins meet in one task of the next round.
-FAN_IN = 8
+#: With more bins than one task packs, a round that merges less than this share of them is the last.
+LEAST_GAIN = 0.001
 
 PIECE = "struct<doc_id:long,piece:int,start:long,length:long,ids_crc32:long>"
 PIECE_TYPE = pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
@@ -147,7 +148,7 @@ def _merged(capacity: int):
         for batch in batches:
             waiting.append(batch)
             rows += batch.num_rows
-            if rows >= BLOCK_ITEMS:
+            if rows >= 2 * BLOCK_ITEMS:
                 yield pack(pa.Table.from_batches(waiting))
                 waiting, rows = [], 0
         if rows:
@@ -172,18 +173,17 @@ def pack(
     all_pieces = staged(pieces(docs, tokenizer_file, id_col, text_col, capacity))
     is_settled = F.col("fill") >= F.lit(int(capacity * NEARLY_FULL))
     settled, open_bins = [all_pieces.where(is_settled)], all_pieces.where(~is_settled)
-    tasks, before = max(1, open_bins.rdd.getNumPartitions()), open_bins.count()
-    while before:
-        packed = staged(open_bins.mapInArrow(_merged(capacity), schema))
+    left = open_bins.count()
+    while left:
+        tasks, before = -(-left // BLOCK_ITEMS), left
+        packed = staged(open_bins.repartition(tasks).mapInArrow(_merged(capacity), schema))
         settled.append(packed.where(is_settled))
         open_bins = packed.where(~is_settled)
         left = open_bins.count()
-        if tasks == 1 or left > 0.98 * before:
+        if tasks == 1 or left > (1 - LEAST_GAIN) * before:
+            # evenly dealt bins that fit nowhere in their own task fit nowhere in others either
             settled.append(open_bins)
             break
-        # fewer tasks each round, but never more open bins in one than it packs at once
-        tasks, before = max(-(-tasks // FAN_IN), -(-left // BLOCK_ITEMS)), left
-        open_bins = open_bins.repartition(tasks, F.xxhash64(F.col("pieces")[0]["doc_id"], F.col("pieces")[0]["piece"]))
     sequences = settled[0]
     for more in settled[1:]:
         sequences = sequences.unionByName(more)

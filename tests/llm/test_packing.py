@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from civic_analytics.llm import packing
@@ -52,8 +53,16 @@ def test_sequences_are_gapless_and_hold_every_token(spark, capacity):
             end += r["length"]
         assert end <= capacity
         total += end
-    # half-full bins of the five tasks may not fit together
-    assert len(by_sequence) <= -(-total // capacity) * 1.05 + 3
+    assert len(by_sequence) <= -(-total // capacity) * 1.02 + 1
+
+
+@pytest.mark.parametrize("lengths, tasks, most", [([20] * 40, 40, 1), ([600] * 400 + [400] * 400, 8, 400)])
+def test_pieces_of_different_tasks_meet(spark, lengths, tasks, most):
+    """Each text is as many tokens as asked for, the end mark included."""
+    docs = spark.createDataFrame([(i, " the" * (n - 1)) for i, n in enumerate(lengths)], "doc_id long, text string")
+    rows = packing.pack(docs.repartitionByRange(tasks, "doc_id"), VOCABULARY)
+    assert rows.agg(F.sum("length")).first()[0] == sum(lengths)
+    assert rows.select("sequence_id").distinct().count() == most
 
 
 def test_an_empty_table_has_no_sequences(spark):
