@@ -25,8 +25,9 @@ from civic_analytics.sources.sinks import staged
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
-#: 16 segments of 4 bits: each bit count fits the 3 bits that a grid cell's key gives it.
-SEGMENTS, SEGMENT_BITS, KEY_BITS = 16, 4, 3
+#: 32 segments of 2 bits: each bit count fits the 2 bits that a grid cell's key gives it. So fine a grid
+#: holds few unrelated fingerprints per cell, also with billions of them.
+SEGMENTS, SEGMENT_BITS, KEY_BITS = 32, 2, 2
 CENTRE, UP, DOWN = 0, 1, 2
 
 
@@ -86,7 +87,7 @@ def close_pairs(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFr
 
     Two grid places at Manhattan distance one meet when one side takes a step; at distance two they
     meet half way, when both take one. So the range join is an equality join on cells, in which each
-    fingerprint has at most 33 rows however many documents there are.
+    fingerprint has at most 65 rows however many documents there are.
     """
     if not 0 <= max_distance <= 2:
         raise ValueError("the grid join covers distances of up to two bits")
@@ -128,10 +129,10 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest id.
 
-    Columns stay as they are. Of rows that repeat an id one stays; rows without an id all stay.
+    Columns stay as they are. Of rows equal in id and text one stays; rows without an id all stay.
     """
     groups = near_duplicates(docs, id_col, text_col)
     kept = keep_ids(docs, groups.where(F.col(id_col) == F.col("component_id")).select(id_col), id_col)
     copy = free_name(docs, "copy")
-    kept = kept.withColumn(copy, F.row_number().over(Window.partitionBy(id_col).orderBy(id_col))).where(F.col(copy) == 1).drop(copy)
+    kept = kept.withColumn(copy, F.row_number().over(Window.partitionBy(id_col, F.xxhash64(text_col)).orderBy(id_col))).where(F.col(copy) == 1).drop(copy)
     return kept.unionByName(docs.where(F.col(id_col).isNull()))

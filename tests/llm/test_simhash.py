@@ -58,6 +58,11 @@ def test_grid_join_finds_every_close_pair(spark):
     assert {frozenset((r["a"] % 2**64, r["b"] % 2**64)) for r in found} == expected
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    docs = spark.createDataFrame([(4, "first text of the clashing id"), (4, "quite another text stands here too"), (4, "first text of the clashing id")], "doc_id long, text string")
+    assert simhash.drop_near_duplicates(docs).count() == 2
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(5, "same text here now", "x"), (3, "same text here now", "y"), (3, "same text here now", "y"), (None, "same text here now", "z"), (9, "another text of its own", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, copy string")
