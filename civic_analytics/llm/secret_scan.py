@@ -21,10 +21,12 @@ from civic_analytics.sources.sinks import staged
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}={0,2}"
 REDACTED = "[secret removed]"
 #: An assignment to a secret's name up to the value, and the value itself, which ends the text in hand or is quoted.
-NAME = r"(?i)(?:secret|token|passw|pwd|api.?key|access.?key|private.?key|credential|authorization)"
-ASSIGNMENT = NAME + r"[\w.\-]*[\"'`\]]*\s*[:=]{1,2}+>?+\s*(?:(?:bearer|basic)\s+)?+[\"'`]?+"
-ASSIGNED = ASSIGNMENT + r"((?<=\")[^\s\"]+|(?<=')[^\s']+|(?<=`)[^\s`]+|(?<![\"'`])\S+?(?=[,;\"'`]*$))(?=\S*$)"
-#: Documents from which labelled examples and dictionary words are taken.
+#: A name is tried once per word, at its first character, so that long words take no more than one look.
+NAMED = r"secret|token|passw|pwd|api[\w.\-]?key|access[\w.\-]?key|private[\w.\-]?key|credential|authorization"
+NAME = r"(?i)(?:(?<![\w.\-])(?=[\w.\-]*?(?:" + NAMED + r"))[\w.\-]++|(?:api|access|private)[^\w.\-]key[\w.\-]*+)"
+ASSIGNMENT = NAME + r"[\"'`\]]*+\s*+[:=]{1,2}+>?+\s*+(?:(?:bearer|basic)\s++)?+[\"'`]?+"
+ASSIGNED = ASSIGNMENT + r"((?<=\")[^\s\"]+|(?<=')[^\s']+|(?<=`)[^\s`]+|(?<![\"'`])\S*[^\s,;\"'`](?=[,;\"'`]*$))(?=\S*$)"
+#: Documents from which labelled examples are made, and words in the dictionary.
 EXAMPLE_DOCUMENTS = 500
 DICTIONARY_WORDS = 150
 #: Words that announce a secret, and words that announce a harmless string of the same looks.
@@ -70,14 +72,14 @@ def _example_documents(docs: DataFrame, text_col: str) -> DataFrame:
     as many texts as needed is sorted, so that no task gets more from a larger corpus.
     """
     share = min(1.0, 4 * EXAMPLE_DOCUMENTS / max(1, docs.count()))
-    hashed = docs.select(F.substring(text_col, 1, 4000).alias("text"), F.xxhash64(text_col).alias("seed"))
+    hashed = docs.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("seed"))
     chosen = hashed.where(F.col("text").isNotNull() & (F.col("seed") <= int(-(2**63) + share * (2**64 - 2**12))))
     return chosen.groupBy("seed").agg(F.min("text").alias("text")).orderBy("seed").limit(EXAMPLE_DOCUMENTS).select("seed", F.split("text", r"\s+").alias("words"))
 
 
 def dictionary_words(docs: DataFrame, text_col: str = "text") -> list[str]:
-    """The most frequent words of three or more letters in a bounded choice of documents, longest first."""
-    words = _example_documents(docs, text_col).select(F.explode("words").alias("w")).select(F.lower("w").alias("w")).where(r"w RLIKE '^[a-z]{3,}$'")
+    """The most frequent words of three or more letters in all texts, longest first."""
+    words = docs.select(F.explode(F.split(F.lower(text_col), r"\s+")).alias("w")).where(r"w RLIKE '^[a-z]{3,}$'")
     found = [r["w"] for r in words.groupBy("w").count().orderBy(F.desc("count"), "w").limit(DICTIONARY_WORDS).collect()]
     return sorted(found, key=lambda w: (-len(w), w))
 
