@@ -12,6 +12,7 @@ in whatever order they stand. Three steps find these documents:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,8 @@ from civic_analytics.llm.words import MULTIPLIER, shingle_hashes, texts, word_ha
 from civic_analytics.sources.sinks import staged
 
 SEED_WORDS = 5
+#: Shorter items are found in ordinary text by chance.
+SHORTEST_ITEM = 3
 MIN_COVERAGE = 0.6
 #: The bit map has 2 ** MAP_BITS bits (8 MB).
 MAP_BITS = 26
@@ -31,9 +34,17 @@ MAP_BITS = 26
 PLAIN = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
+#: Scripts that put no spaces between words (Thai to Khmer, kana, Han and its extensions), and their punctuation.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+WIDE_SIGNS = re.compile("[\u3000-\u303f\uff00-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+
+
 def tokens(text: bytes) -> list[bytes]:
-    """Words of a UTF-8 text without case and ASCII punctuation."""
-    return text.decode("utf-8", "replace").lower().encode().translate(PLAIN).split()
+    """Words of a UTF-8 text without case and punctuation; in scripts without spaces each character is one."""
+    decoded = text.decode("utf-8", "replace").lower()
+    if not decoded.isascii() and UNSPACED.search(decoded):
+        decoded = UNSPACED.sub(r" \g<0> ", WIDE_SIGNS.sub(" ", decoded))
+    return decoded.encode().translate(PLAIN).split()
 
 
 def running_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -90,16 +101,17 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 
 
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(item_id, seed) for each shingle of an item; items shorter than a seed have none."""
+    """(item_id, seed, size) for each shingle of an item; items shorter than a seed are one shingle of their own size."""
     for batch in batches:
-        ids, seeds = [], []
+        ids, seeds, sizes = [], [], []
         for item, text in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
             words = tokens(text)
-            if len(words) >= SEED_WORDS:
+            if len(words) >= SHORTEST_ITEM:
                 found = np.unique(shingle_hashes(word_hashes(words), SEED_WORDS)).view(np.int64).tolist()
                 ids += [item] * len(found)
                 seeds += found
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(seeds, pa.int64())], names=["item_id", "seed"])
+                sizes += [min(SEED_WORDS, len(words))] * len(found)
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(seeds, pa.int64()), pa.array(sizes, pa.int32())], names=["item_id", "seed", "size"])
 
 
 def _bit_map(seeds: DataFrame) -> np.ndarray:
@@ -111,25 +123,23 @@ def _bit_map(seeds: DataFrame) -> np.ndarray:
     return bits.view(np.uint8)
 
 
-def shared_runs(docs: DataFrame, bits: np.ndarray) -> DataFrame:
-    """(doc_id, words, seeds): the runs of words in ``docs`` (doc_id, text) whose shingles hit the bit map."""
+def shared_runs(docs: DataFrame, bits: np.ndarray, sizes: list[int]) -> DataFrame:
+    """(doc_id, words, seeds): the runs of words in ``docs`` (doc_id, text) whose shingles of these sizes hit the bit map."""
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, runs, seeds = [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
-                words = tokens(text)
-                if len(words) < SEED_WORDS:
-                    continue
-                hashes = word_hashes(words)
-                found = shingle_hashes(hashes, SEED_WORDS)
-                slots = _slots(found)
-                hits = np.flatnonzero(shared.value[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1)
-                for part in np.split(hits, np.flatnonzero(np.diff(hits) > 1) + 1) if len(hits) else ():
-                    ids.append(doc)
-                    runs.append(hashes[part[0] : part[-1] + SEED_WORDS].view(np.int64))
-                    seeds.append(found[part].view(np.int64))
+                hashes = word_hashes(tokens(text))
+                for size in sizes:
+                    found = shingle_hashes(hashes, size) if len(hashes) >= size else hashes[:0]
+                    slots = _slots(found)
+                    hits = np.flatnonzero(shared.value[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1)
+                    for part in np.split(hits, np.flatnonzero(np.diff(hits) > 1) + 1) if len(hits) else ():
+                        ids.append(doc)
+                        runs.append(hashes[part[0] : part[-1] + size].view(np.int64))
+                        seeds.append(found[part].view(np.int64))
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(runs, longs), pa.array(seeds, longs)], names=["doc_id", "words", "seeds"])
 
@@ -144,7 +154,7 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # a word of its own between two runs keeps passages from reaching over the gap
             gap = np.zeros(1, np.uint64)
             parts = [x for r in runs for x in (np.array(r, np.int64).view(np.uint64), gap)]
-            tiles = tiled(words, np.concatenate(parts))
+            tiles = tiled(words, np.concatenate(parts), min(SEED_WORDS, len(words)))
             rows.append({"doc_id": doc, "item_id": item, "tiles": len(tiles), "coverage": sum(t[2] for t in tiles) / len(words)})
         schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("tiles", pa.int32()), ("coverage", pa.float64())])
         yield pa.RecordBatch.from_pylist(rows, schema)
@@ -156,17 +166,19 @@ def contaminated(
     """(doc_id, item_id, tiles, coverage) of each document and test item that it gives away.
 
     ``benchmark`` has the columns item_id and text. ``coverage`` is the share of the item's words in
-    matching passages of ``SEED_WORDS`` words or more, and ``tiles`` is the number of passages.
+    matching passages of ``SEED_WORDS`` words or more, and ``tiles`` is the number of passages. A
+    shorter item must be there as a whole. Where a script has no spaces, characters count as words.
 
-    Empty and NULL texts match nothing, and neither do items of fewer than ``SEED_WORDS`` words,
+    Empty and NULL texts match nothing, and neither do items of fewer than ``SHORTEST_ITEM`` words,
     which ordinary text contains by chance. Rows without an id are left out. Rows that repeat an id
     count as one document or item. Equal items are reported each under its own id.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("item_id IS NOT NULL")
     items = items.groupBy("text").agg(F.min("item_id").alias("item_id"), F.collect_set("item_id").alias("equal_items")).where("text IS NOT NULL")
-    seeds = staged(items.select("item_id", "text").mapInArrow(_item_seeds, "item_id long, seed long").distinct())
+    seeds = staged(items.select("item_id", "text").mapInArrow(_item_seeds, "item_id long, seed long, size int").distinct())
+    sizes = sorted(r["size"] for r in seeds.select("size").distinct().collect())
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).where("doc_id IS NOT NULL")
-    runs = staged(shared_runs(narrow, _bit_map(seeds)))
+    runs = staged(shared_runs(narrow, _bit_map(seeds), sizes))
     pairs = runs.select("doc_id", F.explode("seeds").alias("seed")).join(seeds, "seed").select("doc_id", "item_id").distinct()
     passages = runs.groupBy("doc_id").agg(F.collect_list("words").alias("runs"))
     candidates = pairs.join(passages, "doc_id").join(items.select("item_id", "text"), "item_id").select("doc_id", "runs", "item_id", "text")

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 
 from civic_analytics.llm import decontamination as d
@@ -43,3 +45,33 @@ def test_whole_reordered_and_partial_passages(spark):
     kept = d.drop_contaminated(docs, items)
     assert kept.columns == docs.columns and sorted(str(r["doc_id"]) for r in kept.collect()) == ["3", "4", "5", "6", "None"]
     assert d.contaminated(docs, items.limit(0)).count() == 0 and d.contaminated(docs.limit(0), items).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    chinese = "哪一条河流从旧桥下流过，并在每年春天把船只带到北方的大海？"
+    items = [(1, chinese), (2, "Who wrote Hamlet ?"), (3, "แม่น้ำสายใดไหลผ่านสะพานเก่า"), (4, "too short")]
+    docs = [(i, f"{FILLER} {text} {FILLER}") for i, text in items]
+    docs += [(5, "他说：" + chinese[:20] + "。" + chinese[20:]), (6, "who wrote it? Hamlet did"), (7, "Who wrote Hamlet"), (8, chinese[:9])]
+    found = d.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(1, 1), (2, 2), (3, 3), (5, 1), (7, 2)}
+
+
+def test_pairs_equal_a_scan_of_all_pairs(spark):
+    """Every text is tiled against every item, without seeds."""
+    rng = random.Random(4)
+    vocabulary = [f"w{i}" for i in range(40)]
+    items = [(i, " ".join(rng.choices(vocabulary, k=rng.randint(3, 30)))) for i in range(25)]
+    docs = []
+    for i in range(120):
+        words = rng.choice(items)[1].split()
+        cut = rng.randint(0, len(words))
+        kept = words[cut:] + rng.choices(vocabulary, k=rng.randint(0, 4)) + words[: max(0, cut - rng.randint(0, 9))]
+        docs.append((i, " ".join(rng.choices(vocabulary, k=20) + kept + rng.choices(vocabulary, k=20))))
+    expected = set()
+    for doc, text in docs:
+        for item, wanted in items:
+            own, other = (d.word_hashes(d.tokens(t.encode())) for t in (wanted, text))
+            if sum(t[2] for t in d.tiled(own, other, min(5, len(own)))) >= 0.6 * len(own):
+                expected.add((doc, item))
+    found = d.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert len(expected) > 50 and {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
