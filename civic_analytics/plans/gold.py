@@ -94,7 +94,7 @@ class GoldFrames:
 
     @cached_property
     def property_profile(self) -> DataFrame:
-        return self.written("property_profile", G.property_profile(self.matched, self.settings))
+        return self.written("property_profile", G.property_profile(self.lot_activity, self.settings))
 
     @cached_property
     def property_repeat_problems(self) -> DataFrame:

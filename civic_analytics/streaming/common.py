@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,26 @@ from pyspark.sql import functions as F
 from civic_analytics.sources import sinks
 
 VERSION_PREFIX = "batch_id="
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their keys on the executors' disks instead of in their memory.
+
+    For streams that never forget a key. A store that the session chose itself stays, and a stream that
+    resumes keeps the store it began with.
+    """
+    chosen = spark.conf.get(STATE_STORE)
+    if not chosen.endswith("HDFSBackedStateStoreProvider"):
+        yield
+        return
+    spark.conf.set(STATE_STORE, DISK_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, chosen)
 
 
 def batch_path(base: str, batch_id: int) -> str:

@@ -21,7 +21,7 @@ from civic_analytics.functions.lifecycle import UNUSABLE_CREATED_LABELS
 from civic_analytics.operators import quality as Q
 from civic_analytics.operators import summaries as G
 from civic_analytics.operators.cleaning import clean_request_fields, clean_request_lifecycle
-from civic_analytics.streaming.common import ChangeLog
+from civic_analytics.streaming.common import ChangeLog, state_on_disk
 
 DEMAND_FIELDS = ("borough", "community_board", "request_year", "request_month", "complaint_type", "bbl")
 
@@ -53,14 +53,15 @@ def start_demand_stream(
     max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-    return (
-        best_copies(stream, as_of)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(ChangeLog(output_dir, "request_id").write)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_on_disk(spark):
+        return (
+            best_copies(stream, as_of)
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint_dir)
+            .foreachBatch(ChangeLog(output_dir, "request_id").write)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def read_current_demand(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from civic_analytics.config import REVISIONS_AS_OF
 from civic_analytics.functions.requests import borough
 from civic_analytics.operators import summaries as G
 from civic_analytics.operators.cleaning import clean_request_lifecycle
-from civic_analytics.streaming.common import ChangeLog
+from civic_analytics.streaming.common import ChangeLog, state_on_disk
 from civic_analytics.streaming.demand import best_copies
 from civic_analytics.streaming.revisions import latest_state_stream
 
@@ -44,14 +44,15 @@ def start_resolution_streams(
         "requests": (best_copies(read(requests_dir, requests_schema), fields=("created_date", "closed_date", "status_raw", "borough_raw")), "request_id"),
         "reexports": (latest_state_stream(read(reexports_dir, reexports_schema), REEXPORTED), "unique_key"),
     }
-    return [
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", os.path.join(checkpoint_dir, name))
-        .foreachBatch(ChangeLog(os.path.join(output_dir, name), key).write)
-        .trigger(availableNow=True)
-        .start()
-        for name, (state, key) in states.items()
-    ]
+    with state_on_disk(spark):
+        return [
+            state.writeStream.outputMode("update")
+            .option("checkpointLocation", os.path.join(checkpoint_dir, name))
+            .foreachBatch(ChangeLog(os.path.join(output_dir, name), key).write)
+            .trigger(availableNow=True)
+            .start()
+            for name, (state, key) in states.items()
+        ]
 
 
 def read_current_resolution(spark: SparkSession, output_dir: str, as_of: str = REVISIONS_AS_OF) -> DataFrame:

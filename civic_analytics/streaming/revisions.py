@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from civic_analytics.functions.lifecycle import normalize_status
 from civic_analytics.functions.text import trimmed
 from civic_analytics.functions.timestamps import parse_request_time
-from civic_analytics.streaming.common import ChangeLog
+from civic_analytics.streaming.common import ChangeLog, state_on_disk
 
 REVISION_SCHEMA = T.StructType(
     [
@@ -60,14 +60,15 @@ def start_latest_revisions(
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source_dir)
     )
-    return (
-        latest_state_stream(stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(ChangeLog(output_dir, "unique_key").write)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_on_disk(spark):
+        return (
+            latest_state_stream(stream)
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint_dir)
+            .foreachBatch(ChangeLog(output_dir, "unique_key").write)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def read_latest_revisions(spark: SparkSession, output_dir: str) -> DataFrame:

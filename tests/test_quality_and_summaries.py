@@ -139,27 +139,27 @@ def test_repeat_problem_span_and_share(spark):
     m = matched(spark, rows)
     repeats = G.property_repeat_problems(G.lot_activity(m)).collect()
     assert [(r["bbl"], r["request_count"], r["active_months"], r["span_days"]) for r in repeats] == [("L1", 3, 2, 1)]
-    summary = G.property_repeat_summary(G.property_repeat_problems(G.lot_activity(m)), G.property_profile(m)).collect()[0]
+    summary = G.property_repeat_summary(G.property_repeat_problems(G.lot_activity(m)), G.property_profile(G.lot_activity(m))).collect()[0]
     assert summary["repeat_share"] == 75.0 and summary["top_repeated_type"] == "Noise"
 
 
 def test_peer_flags(spark):
     t = dt.datetime(2024, 1, 1)
     rows = [req(f"q{i}", f"L{i}", t) for i in range(9)] + [req(f"b{j}", "BUSY", t) for j in range(10)]
-    peers = G.property_peer_comparison(G.property_profile(matched(spark, rows))).collect()
+    peers = G.property_peer_comparison(G.property_profile(G.lot_activity(matched(spark, rows)))).collect()
     busy = [r for r in peers if r["bbl"] == "BUSY"][0]
     assert (busy["peer_median_requests"], busy["peer_p90_requests"], busy["peer_avg_requests"]) == (1, 1, 1.9)
     assert busy["is_unusually_high"] and busy["activity_ratio"] == 10.0 and busy["peer_percentile"] == 100.0
     assert sum(r["is_unusually_high"] for r in peers) == 1
     fewer = [x for x in rows if x[1] != "L0"]
-    assert not any(r["is_unusually_high"] for r in G.property_peer_comparison(G.property_profile(matched(spark, fewer))).collect())
+    assert not any(r["is_unusually_high"] for r in G.property_peer_comparison(G.property_profile(G.lot_activity(matched(spark, fewer)))).collect())
 
 
 def test_unit_bands_and_variety_nulls(spark):
     t = dt.datetime(2024, 1, 1)
     units = [None, 0, 2, 3, 10, 11, 50, 51]
     rows = [req(i, f"L{i}", t, units=u) for i, u in enumerate(units)] + [req(99, "LN", t, land_use=None)]
-    prof = G.property_profile(matched(spark, rows))
+    prof = G.property_profile(G.lot_activity(matched(spark, rows)))
     bands = {r["bbl"]: r["unit_band"] for r in prof.collect()}
     assert [bands[f"L{i}"] for i in range(8)] == ["unknown", "0 (non-res)", "1-2", "3-10", "3-10", "11-50", "11-50", "51+"]
     variety = G.property_type_variety(G.lot_activity(matched(spark, rows))).collect()
@@ -171,7 +171,7 @@ def test_unit_bands_and_variety_nulls(spark):
 def test_profile_borough_is_earliest_with_a_borough(spark):
     rows = [req(2, "L", dt.datetime(2024, 1, 1), borough=None), req(3, "L", dt.datetime(2024, 1, 2), borough="QUEENS"),
             req(1, "L", dt.datetime(2024, 1, 2), borough="BRONX")]
-    assert G.property_profile(matched(spark, rows)).collect()[0]["borough"] == "BRONX"
+    assert G.property_profile(G.lot_activity(matched(spark, rows))).collect()[0]["borough"] == "BRONX"
 
 
 def test_no_python_udfs_or_cartesian_products(spark, sf001):

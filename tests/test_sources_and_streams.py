@@ -18,7 +18,7 @@ from civic_analytics.streaming import demand as demand_stream
 from civic_analytics.streaming import ingest as ingest_stream
 from civic_analytics.streaming import resolution as resolution_stream
 from civic_analytics.streaming import revisions as revision_stream
-from civic_analytics.streaming.common import ChangeLog
+from civic_analytics.streaming.common import STATE_STORE, ChangeLog
 
 
 def write(path, lines):
@@ -162,6 +162,10 @@ def test_revision_stream_resumes_and_keeps_latest(spark):
     got = {r["unique_key"]: r for r in revision_stream.read_latest_revisions(spark, out).collect()}
     assert got["k1"]["revision_id"] == 2 and got["k1"]["status"] == "Closed" and got["k1"]["revisions"] == 3
     assert got["k2"]["revision_id"] == 5 and got["k2"]["revisions"] == 2
+    # the keys were kept in a store on disk, whose versions are zip files, and the session's own choice is back
+    stored = {os.path.splitext(name)[1] for _, _, names in os.walk(os.path.join(ck, "state")) for name in names}
+    assert ".zip" in stored and ".delta" not in stored
+    assert spark.conf.get(STATE_STORE).endswith("HDFSBackedStateStoreProvider")
 
 
 def test_demand_stream_equals_batch(spark):
