@@ -21,6 +21,11 @@ def trimmed(c: ColumnLike) -> Column:
     return F.nullif(F.trim(col(c)), F.lit(""))
 
 
+def single_spaced(c: ColumnLike) -> Column:
+    """Trimmed text with each run of spaces cut to one; NULL when nothing is left."""
+    return trimmed(F.regexp_replace(col(c), " +", " "))
+
+
 def is_blank(c: ColumnLike) -> Column:
     """True for NULL or spaces-only text; never NULL."""
     return trimmed(c).isNull()

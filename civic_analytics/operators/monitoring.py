@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civic_analytics.config import EARLIEST_VALID_TIME, SNAPSHOT_AS_OF
+from civic_analytics.config import DEFAULT_SETTINGS, EARLIEST_VALID_TIME, SNAPSHOT_AS_OF, Settings
 from civic_analytics.functions.lifecycle import UNUSABLE_CREATED_LABELS
 from civic_analytics.functions.numbers import half_up_quotient
 from civic_analytics.functions.requests import lot_key
+from civic_analytics.functions.text import single_spaced
 from civic_analytics.functions.timestamps import parse_request_time
 from civic_analytics.operators.cleaning import clean_request_lifecycle
+from civic_analytics.operators.skew import lookup_join
+from civic_analytics.sources.sinks import staged
 
 
 def quarantine_reasons_by_month(id_tagged: DataFrame, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
@@ -27,6 +30,29 @@ def unmatched_lot_keys(accepted: DataFrame, lots: DataFrame) -> DataFrame:
     return asked.join(lots.select(lot_key("bbl").alias("bbl")).distinct(), "bbl", "left_anti")
 
 
+def suggest_missing_lot_keys(accepted: DataFrame, lots_tagged: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The lot at the address of each accepted request without a usable lot key.
+
+    Address and borough must agree; case and extra spaces don't count. ``outcome`` tells whether the
+    request has an address, and whether no lot, one or several lots of the register have it too. Only
+    lots whose key is valid and unique are suggested.
+    """
+    place = ["_address", "borough"]
+    lots = lots_tagged.where("quality_reason IS NULL").select("bbl", "borough", F.upper(single_spaced("address")).alias("_address"))
+    found = lots.dropna(subset=place).groupBy(*place).agg(F.count("*").alias("_lots"), F.min("bbl").alias("_bbl"))
+    asked = accepted.where("bbl IS NULL").select("request_id", "borough", F.upper(single_spaced("incident_address")).alias("_address"))
+    # both are measured before they are joined
+    joined = lookup_join(staged(asked), staged(found), place, salt_by=["request_id"], settings=settings)
+    candidates = F.coalesce("_lots", F.lit(0).cast("long"))
+    outcome = (
+        F.when(F.col("_address").isNull(), "no_address")
+        .when(candidates == 0, "no_lot")
+        .when(candidates == 1, "suggested")
+        .otherwise("ambiguous")
+    )
+    return joined.select("request_id", outcome.alias("outcome"), candidates.alias("candidates"), F.when(candidates == 1, F.col("_bbl")).alias("suggested_bbl"))
+
+
 def _is_unresolved():
     return F.coalesce(F.col("status") != "Closed", F.lit(False))
 

@@ -12,6 +12,7 @@ from civic_analytics.functions.hashing import row_fingerprint
 from civic_analytics.functions.numbers import half_up_quotient
 from civic_analytics.operators import monitoring as M
 from civic_analytics.operators import quality as Q
+from civic_analytics.operators.incidents import incidents
 from civic_analytics.plans.silver import frames_from, silver_frames
 from civic_analytics.sources.sinks import staged
 
@@ -27,6 +28,17 @@ def unmatched_lot_keys(spark: SparkSession, data_dir: str, settings: Settings =
     return M.unmatched_lot_keys(f.accepted, f.raw_lots)
 
 
+def suggest_missing_lot_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """A lot, by address, for requests that are missing from every property summary for want of a lot key."""
+    f = silver_frames(spark, data_dir, settings)
+    return M.suggest_missing_lot_keys(f.accepted, f.lots_tagged, settings)
+
+
+def incidents_from_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """How many problems stand behind the calls: requests merged into incidents."""
+    return incidents(silver_frames(spark, data_dir, settings).silver.where("lot_match_status = 'matched'"))
+
+
 def backlog_by_agency_month(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """How each agency's open requests grow or shrink."""
     return M.backlog_by_agency_month(silver_frames(spark, data_dir, settings).accepted, settings.as_of)

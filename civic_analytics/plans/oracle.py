@@ -1039,6 +1039,37 @@ JOB_SQL = {
 
 _UNUSABLE = "('missing_created_at', 'invalid_created_at', 'created_at_before_1900', 'future_created_at')"
 
+
+def _place(address: str) -> str:
+    return f"NULLIF(TRIM(UPPER(regexp_replace({address}, ' +', ' ', 'g')), ' '), '')"
+
+
+def _cleaned_fields(source: str) -> str:
+    """The request field rules over another source of raw requests, as CTEs h_fields0 .. h_fields."""
+    chain = FIELDS_CTE[: FIELDS_CTE.index("lc0 AS (")].strip().rstrip(",")
+    chain = chain.replace("FROM service_requests r", f"FROM {source} r").replace(_fingerprint() + " AS fp", "NULL AS fp")
+    for name in ("fields0", "fields1", "fields"):
+        chain = chain.replace(f"{name} AS (", f"h_{name} AS (").replace(f"FROM {name}\n", f"FROM h_{name}\n")
+    return chain
+
+
+REQUEST_STATE_HISTORY = _with(
+    f""", exported AS (SELECT *, NULL AS incident_zip, NULL AS problem_detail, NULLIF(TRIM(status, ' '), '') AS status_raw
+  FROM request_reexports QUALIFY row_number() OVER (PARTITION BY TRIM(unique_key, ' '), exported_at ORDER BY revision_id DESC) = 1),
+{_cleaned_fields('exported')},
+later AS (SELECT request_id, exported_at, {STATUS_CASE} AS status, {_parse("NULLIF(TRIM(closed_date, ' '), '')")} AS closed,
+  agency_c, complaint_type, borough_c, community_board_c, bbl_c FROM h_fields),
+states AS (SELECT request_id, NULL::TIMESTAMP AS valid_from, status_c AS status, closed_at, agency_c AS agency, complaint_type,
+    borough_c AS borough, community_board_c AS community_board, bbl_c AS bbl FROM accepted
+  UNION ALL SELECT request_id, exported_at, status, CASE WHEN closed >= TIMESTAMP '1900-01-01' THEN closed END, agency_c, complaint_type,
+    borough_c, community_board_c, bbl_c FROM later WHERE request_id IN (SELECT request_id FROM accepted)),
+coded AS (SELECT *, concat_ws('|', COALESCE(status, chr(30)), COALESCE(closed_at::VARCHAR, chr(30)), COALESCE(agency, chr(30)),
+    COALESCE(complaint_type, chr(30)), COALESCE(borough, chr(30)), COALESCE(community_board, chr(30)), COALESCE(bbl, chr(30))) AS code FROM states),
+changed AS (SELECT * FROM coded QUALIFY code IS DISTINCT FROM lag(code) OVER (PARTITION BY request_id ORDER BY valid_from NULLS FIRST))
+SELECT request_id, valid_from, lead(valid_from) OVER (PARTITION BY request_id ORDER BY valid_from NULLS FIRST) AS valid_to,
+  status, closed_at, agency, complaint_type, borough, community_board, bbl FROM changed"""
+)
+
 MONITORING_SQL = {
     "resolution_by_agency_month": _with(
         f""", agg AS (SELECT agency, request_year, request_month, {RESOLUTION_MEASURES} FROM silver
@@ -1057,6 +1088,26 @@ SELECT quality_reason, request_year, request_month, count(*) AS rows FROM reason
         """SELECT bbl, count(*) AS requests FROM silver
 WHERE bbl IS NOT NULL AND bbl NOT IN (SELECT lot_bbl FROM lots_tagged WHERE lot_bbl IS NOT NULL) GROUP BY bbl"""
     ),
+    "suggest_missing_lot_keys": _with(
+        f""", places AS (SELECT {_place('address')} AS place, lot_borough, count(*) AS lots, min(lot_bbl) AS lot_bbl
+  FROM lots_tagged WHERE quality_reason IS NULL GROUP BY ALL)
+SELECT request_id, COALESCE(lots, 0) AS candidates, CASE WHEN lots = 1 THEN lot_bbl END AS suggested_bbl,
+  CASE WHEN {_place('incident_address')} IS NULL THEN 'no_address' WHEN lots IS NULL THEN 'no_lot'
+       WHEN lots = 1 THEN 'suggested' ELSE 'ambiguous' END AS outcome
+FROM accepted LEFT JOIN places ON {_place('incident_address')} = place AND borough_c = lot_borough WHERE bbl_c IS NULL"""
+    ),
+    "incidents_from_requests": _with(
+        """, spans AS (SELECT bbl, complaint_type, created_at, status, CASE WHEN resolution_hours IS NOT NULL THEN closed_at END AS closed
+  FROM matched WHERE complaint_type IS NOT NULL),
+reached AS (SELECT *, max(COALESCE(closed, created_at)) OVER (PARTITION BY bbl, complaint_type ORDER BY created_at
+  RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS reach FROM spans),
+numbered AS (SELECT *, count(DISTINCT CASE WHEN reach IS NULL OR created_at > reach THEN created_at END)
+  OVER (PARTITION BY bbl, complaint_type ORDER BY created_at) AS incident FROM reached)
+SELECT bbl, complaint_type, min(created_at) AS started_at, max(created_at) AS last_request, max(closed) AS ended_at,
+  count(*) AS requests, count(*) FILTER (WHERE status <> 'Closed') AS num_unresolved
+FROM numbered GROUP BY bbl, complaint_type, incident"""
+    ),
+    "request_state_history": REQUEST_STATE_HISTORY,
     "backlog_by_agency_month": _with(
         """, counted AS (SELECT agency, date_trunc('month', created_at) AS opened,
     CASE WHEN resolution_hours IS NOT NULL THEN date_trunc('month', closed_at) END AS resolved

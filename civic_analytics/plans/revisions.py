@@ -12,6 +12,7 @@ from civic_analytics.config import DEFAULT_SETTINGS, REVISIONS_AS_OF, Settings
 from civic_analytics.operators import quality as Q
 from civic_analytics.operators import revisions as V
 from civic_analytics.operators.cleaning import clean_request_fields, clean_request_lifecycle
+from civic_analytics.operators.histories import state_history
 from civic_analytics.plans import gold as gold_layer
 from civic_analytics.plans import silver as silver_layer
 from civic_analytics.sources import sinks
@@ -82,3 +83,8 @@ def refresh_gold_from_revisions(spark: SparkSession, data_dir: str, settings: Se
     requests, lots = read_requests(spark, data_dir), read_lots(spark, data_dir)
     run = silver_layer.run_silver(spark, requests, lots, run_dir, settings)
     return refresh_from_reexports(spark, run, requests.columns, lots, read_reexports(spark, data_dir), run_dir, settings)
+
+
+def request_state_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Every request's successive states, for reports as things stood on any past date."""
+    return state_history(silver_layer.silver_frames(spark, data_dir, settings).accepted, read_reexports(spark, data_dir))

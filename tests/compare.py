@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("service_requests", "tax_lots", "request_revisions", "export_lines")
+TABLES = ("service_requests", "tax_lots", "request_revisions", "request_reexports", "export_lines")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
