@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civic_analytics.config import DEFAULT_SETTINGS, Settings
 from civic_analytics.operators import summaries as G
@@ -154,6 +155,27 @@ def run_gold(
     return GoldRun(version, counts)
 
 
+def summary_changes(spark: SparkSession, before: str, after: str) -> DataFrame:
+    """What a refresh did to each summary, from the versions before and after it.
+
+    One row per summary: its rows, the keys only in the new or only in the earlier version, and the sum
+    of the requests that it counts.
+    """
+    changes = []
+    for name, keys in GOLD_KEYS.items():
+        old, new = (spark.read.parquet(os.path.join(folder, name)) for folder in (before, after))
+        counted = F.col("total_requests" if "total_requests" in new.columns else "request_count")
+        old = old.select(*keys, F.lit(-1).alias("side"), F.lit(0).cast("long").alias("requests"))
+        sides = old.unionByName(new.select(*keys, F.lit(1).alias("side"), counted.alias("requests"))).groupBy(*keys)
+        sides = sides.agg(F.sum("side").alias("side"), F.max("side").alias("last"), F.sum("requests").alias("requests"))
+        row = sides.agg(
+            F.count_if(F.col("last") == 1).alias("rows"), F.count_if(F.col("side") == 1).alias("keys_added"),
+            F.count_if(F.col("side") == -1).alias("keys_removed"), F.sum("requests").alias("requests"),
+        )
+        changes.append(row.select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, changes)
+
+
 def register_views(spark: SparkSession, gold_dir: str) -> dict[str, DataFrame]:
     """Expose each summary table that ``gold_dir`` published last to SQL under its own name."""
     views, gold_dir = {}, sinks.published(spark, gold_dir)

@@ -6,7 +6,6 @@ import dataclasses
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from civic_analytics.config import DEFAULT_SETTINGS, REVISIONS_AS_OF, Settings
 from civic_analytics.operators import quality as Q
@@ -67,14 +66,7 @@ def refresh_from_reexports(
     before, after = os.path.join(output_dir, "gold_before"), os.path.join(output_dir, "gold")
     before = gold_layer.run_gold(spark, run.path, before, settings).version
     after = gold_layer.run_gold(spark, merged_path, after, revised).version
-    changes = None
-    for name, keys in gold_layer.GOLD_KEYS.items():
-        old, new = (sinks.read_back(spark, os.path.join(folder, name)).select(*keys) for folder in (before, after))
-        sides = old.withColumn("side", F.lit(-1)).unionByName(new.withColumn("side", F.lit(1))).groupBy(*keys).agg(F.sum("side").alias("side"), F.max("side").alias("last"))
-        row = sides.agg(F.count_if(F.col("last") == 1).alias("rows"), F.count_if(F.col("side") == 1).alias("keys_added"), F.count_if(F.col("side") == -1).alias("keys_removed"))
-        row = row.select(F.lit(name).alias("table_name"), "*")
-        changes = row if changes is None else changes.unionByName(row)
-    return changes
+    return gold_layer.summary_changes(spark, before, after).drop("requests")
 
 
 def refresh_gold_from_revisions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
