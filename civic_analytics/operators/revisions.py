@@ -12,6 +12,7 @@ from civic_analytics.functions import requests as R
 from civic_analytics.functions.text import trimmed
 from civic_analytics.operators.cleaning import clean_request_lifecycle
 from civic_analytics.operators.quality import REPLACED_RAW
+from civic_analytics.operators.skew import update_join
 
 REVISED_FIELDS = ("status", "closed_date", "resolution_description", "resolution_action_updated_date", "agency")
 
@@ -48,12 +49,11 @@ def apply_revisions(silver: DataFrame, latest: DataFrame, as_of: str = REVISIONS
     row is recomputed against ``as_of``; rerunning with the same revisions gives the same rows.
     """
     rev = latest.select(
-        F.col("key").alias("_key"),
+        F.col("key").alias("request_id"),
         F.col("revision_id").alias("applied_revision_id"),
         *[F.col(c).alias(f"_rev_{c}") for c in REVISED_FIELDS],
     )
-    base = silver.drop("applied_revision_id")
-    joined = base.join(rev, base["request_id"] == rev["_key"], "left").drop("_key")
+    joined = update_join(silver.drop("applied_revision_id"), rev, "request_id")
     has = F.col("applied_revision_id").isNotNull()
     replaced = {
         "status": F.when(has, F.col("_rev_status")).otherwise(F.col("status_raw")),
@@ -86,4 +86,4 @@ def reexported_requests(silver: DataFrame, latest: DataFrame, raw_columns: Seque
     rows = silver.select(F.col("request_id").alias("_key"), *[F.col(originals.get(c, c)).alias(c) for c in raw_columns])
     new = latest.select(F.col("key").alias("_key"), F.struct(*REEXPORTED_FIELDS).alias("_new"))
     merged = {c: F.when(F.col("_new").isNull(), F.col(c)).otherwise(F.col("_new")[c]) for c in REEXPORTED_FIELDS}
-    return rows.join(new, "_key", "left").withColumns(merged).drop("_key", "_new")
+    return update_join(rows, new, "_key").withColumns(merged).drop("_key", "_new")

@@ -31,7 +31,7 @@ UPSERT_COLUMNS = (
 def run_upsert(spark: SparkSession, silver: DataFrame, revisions: DataFrame, output_dir: str,
                as_of: str = REVISIONS_AS_OF) -> DataFrame:
     """Write the merged request table and the revisions that name no request; return the merge."""
-    merged = V.apply_revisions(silver, V.latest_revisions(revisions), as_of)
+    merged = V.apply_revisions(silver, sinks.staged(V.latest_revisions(revisions)), as_of)
     merged_path = os.path.join(output_dir, "silver/requests_revised")
     sinks.write_table(merged, merged_path)
     sinks.write_table(V.unmatched_revisions(revisions, silver), os.path.join(output_dir, "rejected/revisions"))
@@ -55,7 +55,7 @@ def refresh_from_reexports(
     and how many keys are new or gone, as against the summaries of the Silver table before the merge.
     """
     revised = dataclasses.replace(settings, as_of=REVISIONS_AS_OF)
-    latest = V.latest_revisions(reexports, V.REEXPORTED_FIELDS)
+    latest = sinks.staged(V.latest_revisions(reexports, V.REEXPORTED_FIELDS))
     raw = V.reexported_requests(run.silver, latest, raw_columns)
     cleaned = clean_request_lifecycle(clean_request_fields(raw), revised.as_of)
     frames = silver_layer.frames_from(raw, lots, revised)

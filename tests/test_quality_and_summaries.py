@@ -1,6 +1,7 @@
 """Quarantine, deduplication, the lot join and the summary rules on hand-built rows."""
 
 import dataclasses
+import os
 
 import pytest
 import datetime as dt
@@ -12,8 +13,8 @@ from civic_analytics.config import DEFAULT_SETTINGS
 from civic_analytics.functions.numbers import half_up_quotient
 from civic_analytics.operators import summaries as G
 from civic_analytics.operators.quality import lot_lookup_bound_bytes, silver_gate
-from civic_analytics.operators.skew import broadcast_limit, byte_size, lookup_join
-from civic_analytics.plans.silver import frames_from
+from civic_analytics.operators.skew import broadcast_limit, byte_size, lookup_join, update_join
+from civic_analytics.plans.silver import QUARANTINE_TABLES, frames_from, run_silver
 
 # Forces the salted and hot-key paths even on tiny inputs.
 SKEWED = dataclasses.replace(DEFAULT_SETTINGS, rows_per_task=2, broadcast_max_bytes=0)
@@ -100,6 +101,22 @@ def resolution_rows(spark):
                                  "agency string, complaint_type string, resolution_hours double, status string")
 
 
+def test_only_updated_rows_are_shuffled(spark):
+    table = spark.range(9).selectExpr("CAST(id AS string) AS k", "id")
+    updates = spark.createDataFrame([("3", "a"), ("4", None), ("77", "b")], "k string, new string")
+    for limit in (0, 1000):
+        joined = update_join(table, updates, "k", dataclasses.replace(DEFAULT_SETTINGS, broadcast_max_bytes=limit))
+        assert sorted(map(tuple, joined.select("k", "id", "new").collect())) == [(str(i), i, "a" if i == 3 else None) for i in range(9)]
+    assert "LeftAnti, BuildRight" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_requests_are_written_once(spark, tmp_path):
+    run = run_silver(spark, requests(spark, [{}, {"unique_key": "x"}, {"unique_key": "7", "created_date": "soon"}]), lots(spark, [{}]), str(tmp_path))
+    assert os.listdir(f"{run.version}/_staging") == ["lots"] and run.silver.count() == 1
+    rejected = {name: [r["quality_reason"] for r in spark.read.parquet(f"{run.version}/{path}").collect()] for name, path in QUARANTINE_TABLES.items()}
+    assert rejected == {"request_fields": ["invalid_request_id"], "request_lifecycle": ["invalid_created_at"], "lots": []}
+
+
 def test_resolution_measures(spark):
     r = G.resolution_by(resolution_rows(spark), "agency_complaint").collect()[0]
     assert (r["total_requests"], r["closed_with_valid_time"], r["num_unresolved"]) == (6, 4, 1)
