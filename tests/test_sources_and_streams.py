@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from civic_analytics.config import REQUEST_EXPORT_HEADER
 from civic_analytics.operators import summaries as G
+from civic_analytics.operators import quality as Q
 from civic_analytics.plans import jobs
 from civic_analytics.plans.silver import frames_from
 from civic_analytics.sources import csv as csv_source
@@ -115,6 +116,17 @@ def test_csv_files_give_the_same_silver_as_tables_and_as_a_stream(spark):
     assert sorted(map(str, ingest_stream.read_published(spark, os.path.join(run, "stream")).select(*columns).collect())) == expected
 
 
+def test_a_stream_judges_the_lot_register_once(spark, monkeypatch):
+    run, judged, tag = tempfile.mkdtemp(prefix="register-"), [], Q.tag_lots
+    monkeypatch.setattr(Q, "tag_lots", lambda *args, **named: judged.append(1) or tag(*args, **named))
+    os.makedirs(os.path.join(run, "in"))
+    for i in range(2):
+        export_file(os.path.join(run, "in", f"{i}.csv"), [{"unique_key": str(i)}])
+    ingest_stream.start_ingest(spark, os.path.join(run, "in"), lots(spark, [{}]), os.path.join(run, "out"), os.path.join(run, "progress")).awaitTermination()
+    found = ingest_stream.read_published(spark, os.path.join(run, "out")).select("request_id", "lot_match_status").collect()
+    assert sorted(map(tuple, found)) == [("0", "matched"), ("1", "matched")] and len(judged) == 1
+
+
 def test_samples(spark):
     df = spark.range(2000).select(F.col("id").cast("string").alias("request_id"))
     ten = {r["request_id"] for r in hash_sample(df, 10).collect()}
