@@ -1,6 +1,7 @@
 """Request, lifecycle and lot cleaning rules on hand-built edge cases."""
 
 import datetime as dt
+import re
 
 import pytest
 from builders import lots, requests
@@ -166,3 +167,10 @@ def test_lot_rules(spark):
 def test_lot_rules_require_columns(spark):
     with pytest.raises(ValueError):
         clean_properties(lots(spark, [{}]).drop("yearbuilt"))
+
+
+def test_cleaning_is_compiled_in_methods_that_the_jvm_compiles(spark, capsys):
+    """The JVM only interprets methods of more than 8,000 bytes."""
+    clean_request_lifecycle(clean_request_fields(requests(spark, [{}]))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
