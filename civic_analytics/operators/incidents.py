@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civic_analytics.sources.sinks import staged
+
 PROBLEM = ("bbl", "complaint_type")
 
 
@@ -17,6 +19,7 @@ def incidents(matched: DataFrame) -> DataFrame:
     Requests created in the same second are counted together first, and overlaps are then found day by
     day, so a task sorts at most the seconds of one day however busy the lot is. Each day learns from a
     small table how far the incidents of earlier days reach, and the parts of an incident are added up.
+    The parts of the days are stored, since that table is made of them too and the requests are read once.
     """
     closed = F.when(F.col("resolution_hours").isNotNull(), F.col("closed_at"))
     instants = (
@@ -29,10 +32,10 @@ def incidents(matched: DataFrame) -> DataFrame:
     before = F.max("reach").over(in_day.rowsBetween(Window.unboundedPreceding, -1))
     numbered = instants.withColumn("_opens", before.isNull() | (F.col("created_at") > before))
     numbered = numbered.withColumn("_part", F.count_if("_opens").over(in_day))
-    parts = numbered.groupBy(*PROBLEM, "day", "_part").agg(
+    parts = staged(numbered.groupBy(*PROBLEM, "day", "_part").agg(
         F.min("created_at").alias("started_at"), F.max("created_at").alias("last_request"), F.max("ended_at").alias("ended_at"),
         F.max("reach").alias("reach"), F.sum("requests").alias("requests"), F.sum("num_unresolved").alias("num_unresolved"),
-    )
+    ))
 
     # Only the first parts of a day can belong to an earlier incident, so its last part tells whether one opens that day.
     earlier_days = Window.partitionBy(*PROBLEM).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)

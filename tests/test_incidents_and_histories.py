@@ -117,3 +117,9 @@ def test_lots_are_suggested_by_address_and_borough(spark):
             "1": ("suggested", 1, "3000010001"), "2": ("ambiguous", 2, None), "3": ("no_lot", 0, None), "4": ("no_address", 0, None),
             "5": ("no_address", 0, None), "6": ("no_lot", 0, None), "7": ("no_lot", 0, None),
         }
+
+
+def test_incidents_read_the_requests_once(spark, tmp_path):
+    spark.createDataFrame([span(0, 5), span(3, 9)], SPAN_SCHEMA).write.parquet(str(tmp_path / "requests"))
+    found = incidents(spark.read.parquet(str(tmp_path / "requests")))
+    assert not found.inputFiles() and [r["requests"] for r in found.collect()] == [2]
