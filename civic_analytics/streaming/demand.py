@@ -21,7 +21,7 @@ from civic_analytics.functions.lifecycle import UNUSABLE_CREATED_LABELS
 from civic_analytics.operators import quality as Q
 from civic_analytics.operators import summaries as G
 from civic_analytics.operators.cleaning import clean_request_fields, clean_request_lifecycle
-from civic_analytics.streaming.common import ChangeLog, state_on_disk
+from civic_analytics.streaming.common import ChangeLog, parquet_stream, state_on_disk
 
 DEMAND_FIELDS = ("borough", "community_board", "request_year", "request_month", "complaint_type", "bbl")
 
@@ -50,9 +50,9 @@ def start_demand_stream(
     output_dir: str,
     checkpoint_dir: str,
     as_of: str = SNAPSHOT_AS_OF,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    stream = parquet_stream(spark, source_dir, schema, max_files_per_trigger)
     with state_on_disk(spark):
         return (
             best_copies(stream, as_of)

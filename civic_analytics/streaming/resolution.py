@@ -18,7 +18,7 @@ from civic_analytics.config import REVISIONS_AS_OF
 from civic_analytics.functions.requests import borough
 from civic_analytics.operators import summaries as G
 from civic_analytics.operators.cleaning import clean_request_lifecycle
-from civic_analytics.streaming.common import ChangeLog, state_on_disk
+from civic_analytics.streaming.common import ChangeLog, parquet_stream, state_on_disk
 from civic_analytics.streaming.demand import best_copies
 from civic_analytics.streaming.revisions import latest_state_stream
 
@@ -33,13 +33,10 @@ def start_resolution_streams(
     reexports_schema: T.StructType,
     output_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Start both streams over folders of Parquet files; they run until the files available now are processed."""
-
-    def read(folder: str, schema: T.StructType) -> DataFrame:
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
-
+    read = lambda folder, schema: parquet_stream(spark, folder, schema, max_files_per_trigger)
     states = {
         "requests": (best_copies(read(requests_dir, requests_schema), fields=("created_date", "closed_date", "status_raw", "borough_raw")), "request_id"),
         "reexports": (latest_state_stream(read(reexports_dir, reexports_schema), REEXPORTED), "unique_key"),

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from civic_analytics.functions.lifecycle import normalize_status
 from civic_analytics.functions.text import trimmed
 from civic_analytics.functions.timestamps import parse_request_time
-from civic_analytics.streaming.common import ChangeLog, state_on_disk
+from civic_analytics.streaming.common import ChangeLog, parquet_stream, state_on_disk
 
 REVISION_SCHEMA = T.StructType(
     [
@@ -51,15 +51,11 @@ def start_latest_revisions(
     source_dir: str,
     output_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the stream over Parquet revision files landing in ``source_dir``; runs until the
     files available now are processed."""
-    stream = (
-        spark.readStream.schema(REVISION_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+    stream = parquet_stream(spark, source_dir, REVISION_SCHEMA, max_files_per_trigger)
     with state_on_disk(spark):
         return (
             latest_state_stream(stream)

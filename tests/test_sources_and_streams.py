@@ -192,7 +192,7 @@ def test_demand_stream_equals_batch(spark):
         requests(spark, b).coalesce(1).write.parquet(os.path.join(src, f"b{i}"))
     schema = requests(spark, [{}]).schema
     out, ck = os.path.join(run, "out"), os.path.join(run, "ck")
-    demand_stream.start_demand_stream(spark, src + "/*", schema, out, ck).awaitTermination()
+    demand_stream.start_demand_stream(spark, src + "/*", schema, out, ck, max_files_per_trigger=1).awaitTermination()
     got = sorted(tuple(r) for r in demand_stream.read_current_demand(spark, out).collect())
     all_rows = requests(spark, [r for b in batches for r in b])
     frames = frames_from(all_rows, spark.createDataFrame([], "bbl string"))
@@ -200,6 +200,16 @@ def test_demand_stream_equals_batch(spark):
     assert got == batch
 
 
+def test_a_batch_of_the_demand_stream_has_a_file_for_every_core(spark):
+    run, cores = tempfile.mkdtemp(prefix="batches-"), spark.sparkContext.defaultParallelism
+    for i in range(cores + 1):
+        requests(spark, [{"unique_key": str(i)}]).coalesce(1).write.parquet(os.path.join(run, f"in/{i}"))
+    demand_stream.start_demand_stream(spark, run + "/in/*", requests(spark, [{}]).schema, run + "/out", run + "/progress").awaitTermination()
+    rows = [spark.read.parquet(f"{run}/out/changes/batch_id={b}").count() for b in range(2)]
+    assert rows == [cores, 1]
+    assert demand_stream.read_current_demand(spark, run + "/out").agg(F.sum("total_requests")).first()[0] == cores + 1
+
+
 def test_resolution_streams_take_the_latest_reexport_whichever_comes_first(spark):
     run = tempfile.mkdtemp(prefix="resolution-")
     schema = "revision_id long, unique_key string, exported_at timestamp, status string, closed_date string, borough string"
