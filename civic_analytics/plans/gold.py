@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -49,13 +50,17 @@ class GoldFrames:
     """The nine summary tables over one cleaned request table, declared lazily.
 
     With ``folder``, each table is computed once and written there, and the tables built from it read
-    it back. The aggregates that several tables share are stored too.
+    it back. The aggregates that several tables share are stored too. ``resolution_tables`` names the
+    resolution tables that will be asked for, since all of them are aggregated together.
     """
 
-    def __init__(self, base: DataFrame, settings: Settings = DEFAULT_SETTINGS, folder: str | None = None):
+    def __init__(
+        self, base: DataFrame, settings: Settings = DEFAULT_SETTINGS, folder: str | None = None, resolution_tables: Sequence[str] = RESOLUTION_TABLES
+    ):
         self.base = base.select(*GOLD_BASE_COLUMNS)
         self.settings = settings
         self.folder = folder
+        self.resolution_tables = resolution_tables
         self.shared = sinks.staged if folder else lambda df: df
 
     def written(self, name: str, df: DataFrame) -> DataFrame:
@@ -75,15 +80,15 @@ class GoldFrames:
 
     @cached_property
     def resolution_moments(self) -> DataFrame:
-        return self.shared(G.resolution_moments(self.base, RESOLUTION_TABLES))
+        return self.shared(G.resolution_moments(self.base, self.resolution_tables))
 
     @cached_property
     def resolution_by_agency_complaint(self) -> DataFrame:
-        return self.written("resolution_by_agency_complaint", G.resolution_table(self.resolution_moments, RESOLUTION_TABLES, "agency_complaint", self.settings))
+        return self.written("resolution_by_agency_complaint", G.resolution_table(self.resolution_moments, self.resolution_tables, "agency_complaint", self.settings))
 
     @cached_property
     def resolution_by_borough_month(self) -> DataFrame:
-        return self.written("resolution_by_borough_month", G.resolution_table(self.resolution_moments, RESOLUTION_TABLES, "borough_month", self.settings))
+        return self.written("resolution_by_borough_month", G.resolution_table(self.resolution_moments, self.resolution_tables, "borough_month", self.settings))
 
     @cached_property
     def matched(self) -> DataFrame:

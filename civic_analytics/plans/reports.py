@@ -79,7 +79,7 @@ def property_risk_watchlist(spark: SparkSession, data_dir: str, settings: Settin
 
 def borough_service_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     # four summaries read the requests, so these are cleaned once and stored
-    g = GoldFrames(sinks.staged(summaries.base(spark, data_dir, settings)), settings, sinks.new_run_dir(spark, "scorecard"))
+    g = GoldFrames(sinks.staged(summaries.base(spark, data_dir, settings)), settings, sinks.new_run_dir(spark, "scorecard"), ["borough_month"])
     return R.borough_service_scorecard(
         R.requests_per_borough(g.demand_by_area_month),
         R.borough_resolution_summary(g.resolution_by_borough_month),

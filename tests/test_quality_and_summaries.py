@@ -14,6 +14,7 @@ from civic_analytics.functions.numbers import half_up_quotient
 from civic_analytics.operators import summaries as G
 from civic_analytics.operators.quality import lot_lookup_bound_bytes, silver_gate
 from civic_analytics.operators.skew import broadcast_limit, byte_size, lookup_join, update_join
+from civic_analytics.plans import reports
 from civic_analytics.plans.silver import QUARANTINE_TABLES, frames_from, run_silver
 
 # Forces the salted and hot-key paths even on tiny inputs.
@@ -246,3 +247,12 @@ def test_reexports_move_requests_between_groups(spark, tmp_path):
     assert (merged["3"]["borough"], merged["3"]["bbl"], merged["3"]["lot_match_status"], merged["3"]["resolution_hours"]) == ("QUEENS", None, "unmatched", 25.0)
     assert merged["0"]["lot_match_status"] == "matched" and len(merged) == 4
     assert [r["unique_key"] for r in spark.read.parquet(str(tmp_path / "new/rejected/revisions")).collect()] == ["77"]
+
+
+def test_the_scorecard_aggregates_only_the_resolution_table_that_it_reads(spark, tmp_path, monkeypatch):
+    asked, moments = [], G.resolution_moments
+    monkeypatch.setattr(G, "resolution_moments", lambda base, tables: asked.append(list(tables)) or moments(base, tables))
+    requests(spark, [{"unique_key": str(i)} for i in range(30)]).write.parquet(str(tmp_path / "service_requests.parquet"))
+    lots(spark, [{}]).write.parquet(str(tmp_path / "tax_lots.parquet"))
+    rows = reports.borough_service_scorecard(spark, str(tmp_path)).collect()
+    assert [(r["requests"], r["avg_monthly_median_hours"]) for r in rows] == [(30, 2.5)] and asked == [["borough_month"]]
