@@ -192,6 +192,17 @@ def test_profile_borough_is_earliest_with_a_borough(spark):
     assert G.property_profile(G.lot_activity(matched(spark, rows))).collect()[0]["borough"] == "BRONX"
 
 
+def test_property_tables_share_one_row_per_lot_and_complaint_type(spark):
+    months = [dt.datetime(2024, m, 1) for m in (1, 2, 2, 3)]
+    rows = [req(i, "L", t) for i, t in enumerate(months)] + [req(9, "L", months[0], "Heat"), req(10, "L", dt.datetime(2023, 1, 1), None)]
+    activity = G.lot_activity(matched(spark, rows))
+    assert sorted((r["complaint_type"] or "", r["requests"], len(r["months"])) for r in activity.collect()) == [("", 1, 1), ("Heat", 1, 1), ("Noise", 4, 3)]
+    profile = G.property_profile(activity).first()
+    assert (profile["unique_complaint_types"], profile["unique_agencies"], profile["active_months"]) == (2, 1, 4)
+    variety = G.property_type_variety(activity).first()
+    assert (variety["properties"], variety["total_requests"], variety["avg_types_per_property"], variety["avg_agencies_per_property"]) == (1, 6, 2.0, 1.0)
+
+
 def test_no_python_udfs_or_cartesian_products(spark, sf001):
     from civic_analytics.plans.gold import gold_frames
 
