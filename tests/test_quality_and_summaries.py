@@ -203,6 +203,13 @@ def test_property_tables_share_one_row_per_lot_and_complaint_type(spark):
     assert (variety["properties"], variety["total_requests"], variety["avg_types_per_property"], variety["avg_agencies_per_property"]) == (1, 6, 2.0, 1.0)
 
 
+def test_no_filter_parses_creation_times(spark, capsys):
+    """Filters would parse the text once for each flag that they check."""
+    frames_from(requests(spark, [{}]), lots(spark, [{}])).accepted.explain()
+    steps = capsys.readouterr().out.splitlines()
+    assert any("gettimestamp" in x for x in steps) and not any("gettimestamp" in x for x in steps if "Filter" in x)
+
+
 def test_no_python_udfs_or_cartesian_products(spark, sf001):
     from civic_analytics.plans.gold import gold_frames
 
